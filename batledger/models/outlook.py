@@ -24,14 +24,17 @@ FORM_SPANS = {"season_form": 1, "recent_form": 3, "career_form": 30}
 # Form is pulled toward the league's level as if by this many average at-bats.
 FORM_PRIOR_AT_BATS = 300
 
+PEAK_AGE = 27
+LAST_PRIME_AGE = 29
 USUAL_WEIGHT = 185.0
 
 
 def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
     """Each season with what was known at its end, and the outcomes `next_slg` and `was_last`.
 
-    Form is slugging above that year's overall level. A player has at most one row per year, which
-    bounds the windows.
+    Form is slugging above that year's overall level, and playing time is measured against that
+    year's too, since seasons have grown longer. A player has at most one row per year, which bounds
+    the windows.
     """
     rated = seasons.withColumns(
         {
@@ -41,7 +44,7 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
         }
     )
     level = pooled(F.col("sound_slg") * F.col("at_bats"), "at_bats").alias("level")
-    levels = materialize(rated.groupBy("yearid").agg(level))
+    levels = materialize(rated.groupBy("yearid").agg(level, F.avg("at_bats").alias("usual_at_bats")))
 
     career = Window.partitionBy("playerid").orderBy(wide("yearid"))
     surplus = (F.col("sound_slg") - F.col("level")) * F.col("at_bats")
@@ -52,6 +55,8 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
         at_bats = F.sum(rated_at_bats).over(span) + FORM_PRIOR_AT_BATS
         return or_zero(F.sum(surplus).over(span) / at_bats)
 
+    # Pitchers and substitutes keep their jobs with few at-bats.
+    seldom_bats = F.sum("at_bats").over(career) < 2 * or_zero(F.sum("games").over(career))
     regular_slg = F.when(F.col("ab") >= REGULAR_AT_BATS, F.col("slg"))
     weight = F.when(F.col("weight").between(100, 350), F.col("weight")).otherwise(USUAL_WEIGHT)
     return materialize(
@@ -60,13 +65,11 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
         .select(
             *SEASON_KEY,
             "level",
-            "at_bats",
-            or_zero(clamp("games", 0, 200)).alias("games"),
+            or_zero(F.try_divide("at_bats", "usual_at_bats")).alias("playing_time"),
+            seldom_bats.cast("int").alias("seldom_bats"),
             modelling_age().alias("age"),
             weight.alias("weight"),
             *(form(years).alias(name) for name, years in FORM_SPANS.items()),
-            F.count("*").over(career).alias("experience"),
-            F.avg("at_bats").over(career).alias("usual_at_bats"),
             regular_slg.alias("slg"),
             F.max(regular_slg).over(career.rangeBetween(1, 1)).alias("next_slg"),
             F.lead("yearid").over(career).isNull().alias("was_last"),
@@ -74,20 +77,15 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _shared_features() -> list[Column]:
-    past_peak = F.col("age") - 27
-    return [*map(F.col, FORM_SPANS), past_peak, past_peak * past_peak, F.col("at_bats")]
-
-
 def forecast_slugging(
     seasons: DataFrame, people: DataFrame, first_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """For each regular's season, a `forecast` of next year's slugging beside the true `next_slg`."""
     regulars = track_records(seasons, people).filter(F.col("slg").isNotNull())
     train = regulars.filter((F.col("yearid") < first_year) & F.col("next_slg").isNotNull())
-    above_level = fit_linear(
-        train, [*_shared_features(), F.col("weight")], clamp("next_slg", 0, 1) - F.col("level")
-    )
+    past_peak = F.col("age") - PEAK_AGE
+    features = [*map(F.col, [*FORM_SPANS, "playing_time", "weight"]), past_peak, past_peak**2]
+    above_level = fit_linear(train, features, clamp("next_slg", 0, 1) - F.col("level"))
     return regulars.filter(F.col("yearid") >= first_year).select(
         *SEASON_KEY, "slg", "next_slg", (F.col("level") + above_level).alias("forecast")
     )
@@ -105,14 +103,8 @@ def retirement_risks(
     """
     latest_year = seasons.agg(F.max(wide("yearid"))).scalar()
     settled = track_records(seasons, people).filter(F.col("yearid") <= latest_year - years_to_return)
-    features = [
-        *_shared_features(),
-        F.log1p("at_bats"),
-        F.col("games"),
-        F.col("usual_at_bats"),
-        F.log("experience"),
-        F.greatest(F.col("age") - 29, F.lit(0)),
-    ]
+    past_prime = F.greatest(F.col("age") - LAST_PRIME_AGE, F.lit(0))
+    features = [*map(F.col, ["playing_time", "seldom_bats", "career_form"]), past_prime]
     risk = fit_logistic(settled.filter(F.col("yearid") < first_year), features, F.col("was_last"))
     return settled.filter(F.col("yearid") >= first_year).select(
         *SEASON_KEY, "was_last", risk.alias("risk")

@@ -1,6 +1,6 @@
 """Career profiles of established batters, and who resembles whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batledger.operators.clustering import k_means
@@ -17,24 +17,22 @@ def career_profiles(seasons: DataFrame) -> DataFrame:
 
     Only seasons with all the counts take part. A rate that is the same for everyone becomes 0.
     """
-    rates = ((F.try_divide(F.sum(name), F.sum("ab"))).alias(name) for name in PROFILE_COUNTS)
+    rates = (F.try_divide(F.sum(name), F.sum("ab")).alias(name) for name in PROFILE_COUNTS)
     careers = snapshot(
         seasons.dropna(subset=["ab", *PROFILE_COUNTS])
         .groupBy(F.col("playerid").alias("id"))
         .agg(F.sum("ab").alias("ab"), *rates)
         .filter(F.col("ab") >= ESTABLISHED_AT_BATS),
-        **{f"mean_{name}": F.avg(name) for name in PROFILE_COUNTS},
-        **{f"spread_{name}": F.stddev_pop(name) for name in PROFILE_COUNTS},
-        **{f"varies_{name}": F.min(name) < F.max(name) for name in PROFILE_COUNTS},
+        means=F.array(*map(F.avg, PROFILE_COUNTS)),
+        scales=F.array(*map(_scale, PROFILE_COUNTS)),
     )
-    measured = careers.measured
-    standardized = (
-        (F.col(name) - measured[f"mean_{name}"]) / measured[f"spread_{name}"]
-        if measured[f"varies_{name}"]
-        else F.lit(0.0)
-        for name in PROFILE_COUNTS
-    )
-    return careers.rows.select("id", "ab", F.array(*standardized).alias("vector"))
+    axes = zip(PROFILE_COUNTS, careers.measured["means"], careers.measured["scales"])
+    vector = F.array(*((F.col(name) - mean) * scale for name, mean, scale in axes))
+    return careers.rows.select("id", "ab", vector.alias("vector"))
+
+
+def _scale(rate: str) -> Column:
+    return F.when(F.min(rate) < F.max(rate), 1 / F.stddev_pop(rate)).otherwise(0.0)
 
 
 def closest_careers(seasons: DataFrame, count: int = 5) -> DataFrame:

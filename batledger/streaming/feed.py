@@ -100,6 +100,11 @@ def follow_revision_activity(
     return [start(warehouse, REVISION_ACTIVITY.name, weeks, store, interval)]
 
 
+def revision_activity(warehouse: Warehouse) -> DataFrame:
+    """The weekly figures as of the last batch."""
+    return warehouse.ensure_table(REVISION_ACTIVITY).scan()
+
+
 def stream_enriched_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batting record exactly once, with names and average, after all have streamed in."""
     data = Datasets(spark, data_dir)
@@ -114,4 +119,4 @@ def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     records = replay(Datasets(spark, data_dir).records, "delivered_at")
     await_all(follow_revision_activity(warehouse, records))
-    return warehouse.ensure_table(REVISION_ACTIVITY).scan()
+    return revision_activity(warehouse)

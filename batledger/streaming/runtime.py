@@ -1,6 +1,7 @@
 """What all streaming jobs share: file sources, starting and awaiting queries, keyed state."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -69,7 +72,7 @@ def start(
         .option("checkpointLocation", (warehouse.location / "streams" / name).path)
         .trigger(**trigger)
     )
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
+    with _STARTING, _defaults(rows.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 

@@ -80,7 +80,7 @@ class SeasonTotals:
         return stored.join(changes, SEASON_KEY, "full").withColumns(columns).withColumns(self._rates)
 
 
-def season_rate_totals(warehouse: Warehouse) -> SeasonTotals:
+def _season_rate_totals(warehouse: Warehouse) -> SeasonTotals:
     """The table `season_rates`: stints, at-bats, hits, and each rate with its two sums."""
     amounts = {"stints": F.lit(1), "ab": F.col("ab"), "hits": F.col("hits")}
     rates = {}
@@ -95,11 +95,17 @@ def follow_season_rates(
     warehouse: Warehouse, records: DataFrame, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep every season's totals and rates current from a stream of batting records."""
-    totals = season_rate_totals(warehouse)
+    totals = _season_rate_totals(warehouse)
     versions = totals.versions_of(records)
     return [start(warehouse, "season_rates", versions, totals.add_batch, interval)]
 
 
+def season_rates(warehouse: Warehouse) -> DataFrame:
+    """Every season's totals and rates as of the last batch."""
+    totals = _season_rate_totals(warehouse).table.scan()
+    return totals.select(*SEASON_KEY, "stints", "ab", "hits", *RATE_NAMES)
+
+
 def follow_home_run_leaders(
     warehouse: Warehouse, records: DataFrame, interval: str | None = None, places: int = 10
 ) -> list[StreamingQuery]:
@@ -122,13 +128,17 @@ def follow_home_run_leaders(
     return [start(warehouse, "home_run_leaders", totals.versions_of(records), publish, interval)]
 
 
+def home_run_board(warehouse: Warehouse) -> DataFrame:
+    """The board as of the last batch."""
+    return warehouse.ensure_table(HOME_RUN_BOARD).scan()
+
+
 def stream_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's totals and rates after all batting records have streamed in."""
     warehouse = Warehouse.temporary(spark)
     records = replay(Datasets(spark, data_dir).records, "delivered_at")
     await_all(follow_season_rates(warehouse, records))
-    totals = season_rate_totals(warehouse).table.scan()
-    return totals.select(*SEASON_KEY, "stints", "ab", "hits", *RATE_NAMES)
+    return season_rates(warehouse)
 
 
 def stream_home_run_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +146,4 @@ def stream_home_run_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     records = replay(Datasets(spark, data_dir).records, "delivered_at")
     await_all(follow_home_run_leaders(warehouse, records))
-    return warehouse.ensure_table(HOME_RUN_BOARD).scan()
+    return home_run_board(warehouse)

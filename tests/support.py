@@ -1,16 +1,19 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from batledger.sources.locations import Location
 from batledger.sql_definitions import sql_definition
 
 
@@ -39,6 +42,42 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just `after`, the given call of a method."""
+    original, calls = getattr(owner, method), []
+
+    def interrupted(*args, **kwargs):
+        calls.append(args)
+        if len(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(owner, method, interrupted)
+        yield
+
+
+def local_path(location: Location) -> Path:
+    """The folder behind a location on the local disk."""
+    return Path(location.path.removeprefix("file:"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with each dataset of the folder as a view."""
     with duckdb.connect() as connection:
