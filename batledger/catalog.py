@@ -41,6 +41,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "upsert_columns": merging.upsert_columns,
     "reload_stale_rates": merging.reload_stale_rates,
     "player_profile_export": export.player_profile_export,
+    "batting_csv_export": export.batting_csv_export,
     "stint_revision_history": history.stint_revision_history,
     "incremental_rates_refresh": refresh.incremental_rates_refresh,
     "stint_collapse_loss": conventions.stint_collapse_loss,

@@ -62,7 +62,8 @@ def _load_people(args: Arguments) -> None:
 
 def _check(args: Arguments) -> None:
     """Quarantine and count the CSV lines that a load would reject, loading nothing."""
-    loading.check_lines(_warehouse(args), *_release(args)).groupBy("source", "reason").count().show()
+    rejects = loading.check_lines(_warehouse(args), *_release(args))
+    rejects.groupBy("source", "reason").count().show()
 
 
 def _build(args: Arguments) -> None:
@@ -91,12 +92,17 @@ def _report(args: Arguments) -> None:
     report.write_report(_warehouse(args).seasons.scan(), args.output)
 
 
-def _export(args: Arguments) -> None:
+def _export_profiles(args: Arguments) -> None:
     """Write one JSON document per player."""
     warehouse = _warehouse(args)
     export.export_profiles(warehouse.people.scan(), warehouse.seasons.scan(), args.output)
 
 
+def _export_csv(args: Arguments) -> None:
+    """Write both tables as CSV files that load back unchanged."""
+    export.export_csv(_warehouse(args), args.output)
+
+
 def _merge(args: Arguments) -> None:
     """Upsert Parquet batting records, and count what they changed."""
     records = _spark(args).read.schema(schemas.STINT_RECORD).parquet(args.records)
@@ -121,6 +127,11 @@ def _history(args: Arguments) -> None:
     history.write_history(records, args.output)
 
 
+def _enqueue(args: Arguments) -> None:
+    """Add CSV files, as numbered lines, to the inbox of the batting-load stream."""
+    _lines(args, args.csv).write.mode("append").parquet(args.inbox)
+
+
 def _stream(args: Arguments) -> None:
     """Run or resume a streaming job over the Parquet files that land in a folder."""
     schema, follow = STREAMS[args.job]
@@ -224,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     command("ops", _ops, [], tables)
     command("backfill", _backfill, ["output"], tables)
     command("report", _report, ["output"], tables)
-    command("export", _export, ["output"], tables)
+    command("export-profiles", _export_profiles, ["output"], tables)
+    command("export-csv", _export_csv, ["output"], tables)
     command("merge", _merge, ["records"], tables, load).add_argument(
         "--keep-rates", action="store_true", help="leave the rates of changed seasons in place"
     )
@@ -233,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
         "--until", type=_instant, help="stop before this ISO time (UTC unless it names a zone)"
     )
     command("history", _history, ["records", "output"])
+    command("enqueue", _enqueue, ["csv", "inbox"])
     streaming = command("stream", _stream, ["job", "inbox"], tables, stream)
     streaming.epilog = f"jobs: {', '.join(STREAMS)}"
     command("enrich", _enrich, ["inbox", "teams"], tables, stream)

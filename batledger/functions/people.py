@@ -29,7 +29,7 @@ def season_age() -> Column:
 
 
 def modelling_age() -> Column:
-    """An age from 20 to 40 for every season, guessed from the debut where the birth year is no use."""
+    """An age from 20 to 40 for every season, guessed from the debut without a usable birth year."""
     debut_year = F.min("yearid").over(Window.partitionBy("playerid").orderBy(wide("yearid")))
     guessed = wide("yearid") - debut_year + USUAL_DEBUT_AGE
     age = F.when(season_age().between(15, 60), season_age()).otherwise(guessed)

@@ -121,8 +121,11 @@ def row_rates(prefix: str = "") -> dict[str, Column]:
 
 def rate_terms() -> dict[str, tuple[Column, Column]]:
     """Each rate's numerator and denominator."""
-    terms = (wide("hits"), wide("ab")), (total_bases(), wide("ab")), (times_on_base(), plate_trips())
-    return dict(zip(RATE_NAMES, terms))
+    return {
+        "batting_avg": (wide("hits"), wide("ab")),
+        "slg": (total_bases(), wide("ab")),
+        "obp": (times_on_base(), plate_trips()),
+    }
 
 
 def pooled(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -1,12 +1,16 @@
-"""One JSON document per player, for services that look players up by id."""
+"""Exports: JSON profiles for services that look players up, and CSV files for other loaders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from batledger.schemas import DATE, INT, TEXT, layout
+from batledger.schemas import BATTING, DATE, INT, TEXT, layout
+from batledger.sources.csv_files import read_csv_lines, write_csv_files
+from batledger.sources.csv_records import BATTING_CSV, PEOPLE_CSV, accepted, parse_lines
 from batledger.sources.datasets import Datasets
+from batledger.sources.journal import DEFAULT_ENTRY
 from batledger.sources.scratch import scratch_folder
+from batledger.sources.warehouse import Warehouse
 
 PROFILE_SEASON = layout((INT, "yearid"), (TEXT, "teamid"), (INT, "ab hits hr"))
 PROFILE = layout(
@@ -38,9 +42,26 @@ def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, schema=PROFILE, mode="FAILFAST")
 
 
+def export_csv(warehouse: Warehouse, folder: str) -> None:
+    """Write both tables to `batting` and `people` in `folder`; quarantine what CSV cannot hold."""
+    for table, kind in ((warehouse.seasons, BATTING_CSV), (warehouse.people, PEOPLE_CSV)):
+        left_out = write_csv_files(table.scan(), kind, f"{folder}/{kind.name}")
+        warehouse.quarantine(f"{kind.name}_export").write(DEFAULT_ENTRY, left_out)
+
+
 def player_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all profiles and return them as read back."""
     data = Datasets(spark, data_dir)
     folder = scratch_folder(spark, "profiles").path
     export_profiles(data.people, data.seasons, folder)
     return read_profiles(spark, folder)
+
+
+def batting_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored seasons as loaded back from a CSV export, and those that CSV cannot hold."""
+    folder = scratch_folder(spark, "csv").path
+    left_out = write_csv_files(Datasets(spark, data_dir).seasons, BATTING_CSV, folder)
+    loaded = accepted(parse_lines(read_csv_lines(spark, folder), BATTING_CSV))
+    return loaded.select(*BATTING.names, F.lit(True).alias("is_exported")).unionByName(
+        left_out.withColumn("is_exported", F.lit(False))
+    )

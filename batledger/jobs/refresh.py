@@ -16,7 +16,6 @@ from batledger.operators.patches import (
     invalid_patches,
     winning_patches,
 )
-from batledger.operators.upsert import upsert_rows
 from batledger.schemas import CELL_KEY, SEASON_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import snapshot
@@ -94,7 +93,7 @@ def incremental_rates_refresh(
     data_dir: str,
     first_run_until: datetime = datetime(2018, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Refresh the stored seasons up to a cut-off, then again, and show what the second run moved."""
+    """Refresh the stored seasons up to a cut-off, then again; show what the second run moved."""
     data = Datasets(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.seasons)
     refresh_rates(warehouse, data.patches, first_run_until)

@@ -99,7 +99,7 @@ def _with_player_factor(rows: DataFrame) -> DataFrame:
             for part in _evidence(name)
         )
         expected = F.col(_expected(name)) * seen / foreseen
-        # Anscombe's transform gives a Poisson count unit variance; doubt about the player adds more.
+        # Anscombe's transform gives a Poisson count variance 1; doubt about the player adds more.
         distance = 2 * (F.sqrt(F.abs(F.col(name) + 0.375)) - F.sqrt(expected + 0.375))
         columns |= {
             _expected(name): expected,

@@ -33,7 +33,8 @@ def estimate_sacrifice_flies(seasons: DataFrame) -> DataFrame:
 
     counts = [clamp(name, 0, MAX_PLAUSIBLE_COUNT) for name in PREDICTORS]
     usual = train.agg(*(pooled(count, "ab") for count in counts)).first()
-    features = [F.coalesce(count, F.col("ab") * (rate or 0.0)) for count, rate in zip(counts, usual)]
+    stand_ins = (F.col("ab") * (rate or 0.0) for rate in usual)
+    features = list(map(F.coalesce, counts, stand_ins))
     estimate = F.greatest(fit_linear(train, features, F.col("sf")), F.lit(0.0))
 
     flies = F.when(F.col("split") == "unknown", F.col("sf_estimate")).otherwise(F.col("sf"))

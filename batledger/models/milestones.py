@@ -25,6 +25,9 @@ HINDSIGHT_YEARS = 15
 # The players of the same age weigh as much as this many of the same age and pace.
 FILL_IN_PLAYERS = 10
 
+_PEER_GROUP = ["stat", "age", "tier"]
+
+# What is left of a career is counted in quarters of a season at the present pace.
 _STEPS_PER_SEASON = 4
 _MAX_SEASONS = 30
 
@@ -50,12 +53,10 @@ def milestone_odds(
     needed_steps = F.try_divide(missing, pace) * _STEPS_PER_SEASON
 
     def reached(fate: Column) -> Column:
-        # A step that the need falls into counts in part.
-        return F.aggregate(
-            fate.spread,
-            F.lit(0.0),
-            lambda sum_, bar: sum_ + bar.weight * or_zero(clamp(bar.step + 1 - needed_steps, 0, 1)),
-        )
+        step = F.floor(clamp(needed_steps, 0, _MAX_SEASONS * _STEPS_PER_SEASON + 1)).cast("int")
+        at_step, beyond = (or_zero(F.get(fate.lasting, place)) for place in (step, step + 1))
+        # The step that the need falls into counts in part.
+        return or_zero(at_step + (beyond - at_step) * (needed_steps - step))
 
     def blended(of_peers: Column, of_same_age: Column) -> Column:
         fill_in = FILL_IN_PLAYERS * (pace + 1)
@@ -66,7 +67,7 @@ def milestone_odds(
     to_come = pace * blended(F.col("peers.worth"), F.col("fate.worth"))
     return (
         standings.filter(F.col("yearid") == latest_year)
-        .join(peers, ["stat", "age", "tier"], "left")
+        .join(peers, _PEER_GROUP, "left")
         .join(same_age, ["stat", "age"], "left")
         .withColumn("milestone", F.explode(targets[F.col("stat")]))
         .select(
@@ -85,7 +86,10 @@ def milestone_odds(
 def _standings(seasons: DataFrame, people: DataFrame, stats: list[str]) -> DataFrame:
     """After each season: the player's age and, per count, the total, the pace and what followed."""
     career = Window.partitionBy("playerid").orderBy(wide("yearid"))
-    later = career.rowsBetween(1, Window.unboundedFollowing)
+    whole = career.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def later(total: Column) -> Column:
+        return or_zero(total.over(whole)) - or_zero(total.over(career))
 
     def standing(stat: str) -> Column:
         count = clamp(stat, 0, MAX_PLAUSIBLE_COUNT)
@@ -93,31 +97,32 @@ def _standings(seasons: DataFrame, people: DataFrame, stats: list[str]) -> DataF
             F.lit(stat).alias("stat"),
             or_zero(F.sum(stat).over(career)).alias("career_total"),
             or_zero(F.avg(count).over(career.rangeBetween(-2, 0))).alias("pace"),
-            or_zero(F.sum(count).over(later)).alias("remaining"),
+            later(F.sum(count)).alias("remaining"),
         )
 
     return seasons.join(people, "playerid", "left").select(
         "playerid",
         "yearid",
         modelling_age().alias("age"),
-        F.count("*").over(later).alias("seasons_left"),
+        later(F.count("*")).alias("seasons_left"),
         F.array(*map(standing, stats)).alias("counts"),
     )
 
 
 def _fates(examples: DataFrame) -> DataFrame:
-    """Per count, age and tier of pace (null for all tiers), a histogram of what followed.
+    """Per count, age and tier of pace (null for all tiers), sums over what followed.
 
+    `lasting[n]` is the weight of the examples that had at least n steps' worth left in them.
     Examples are weighted by their pace: the ratios of marginal players are mostly noise.
     """
     worth = F.least(F.col("remaining") / F.col("pace"), F.lit(_MAX_SEASONS))
+    # Players who added nothing get a step of their own, below every need.
+    step = F.when(F.col("remaining") > 0, F.floor(worth * _STEPS_PER_SEASON)).otherwise(-1)
     sums = ["weight", "worth", "seasons"]
     group = ["stat", "age", "step"]
     bars = (
         examples.filter(F.col("pace") > 0)
-        .withColumn("step", F.floor(worth * _STEPS_PER_SEASON))
-        # Players who added nothing get a step of their own, below every need.
-        .withColumn("step", F.when(F.col("remaining") > 0, F.col("step")).otherwise(-1))
+        .withColumn("step", step)
         .groupingSets([[*group, "tier"], group], *group, "tier")
         .agg(
             F.sum("pace").alias("weight"),
@@ -125,11 +130,12 @@ def _fates(examples: DataFrame) -> DataFrame:
             F.sum(F.col("pace") * F.col("seasons_left")).alias("seasons"),
         )
     )
-    fate = F.struct(
-        *(F.sum(name).alias(name) for name in sums),
-        F.collect_list(F.struct("step", "weight")).alias("spread"),
-    )
-    return bars.groupBy("stat", "age", "tier").agg(fate.alias("fate"))
+    downwards = Window.partitionBy(*_PEER_GROUP).orderBy(F.desc("step"))
+    steps_covered = (F.col("step") - F.lead("step", 1, -1).over(downwards)).cast("int")
+    stretch = F.array_repeat(F.sum("weight").over(downwards), steps_covered)
+    lasting = F.flatten(F.sort_array(F.collect_list(F.struct("step", "stretch"))).stretch)
+    fate = F.struct(*(F.sum(name).alias(name) for name in sums), lasting.alias("lasting"))
+    return bars.withColumn("stretch", stretch).groupBy(*_PEER_GROUP).agg(fate.alias("fate"))
 
 
 def career_milestone_odds(spark: SparkSession, data_dir: str) -> DataFrame:

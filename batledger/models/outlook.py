@@ -43,8 +43,10 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
             "at_bats": or_zero(clamp("ab", 0, MAX_PLAUSIBLE_COUNT)),
         }
     )
-    level = pooled(F.col("sound_slg") * F.col("at_bats"), "at_bats").alias("level")
-    levels = materialize(rated.groupBy("yearid").agg(level, F.avg("at_bats").alias("usual_at_bats")))
+    years = rated.groupBy("yearid").agg(
+        pooled(F.col("sound_slg") * F.col("at_bats"), "at_bats").alias("level"),
+        F.avg("at_bats").alias("usual_at_bats"),
+    )
 
     career = Window.partitionBy("playerid").orderBy(wide("yearid"))
     surplus = (F.col("sound_slg") - F.col("level")) * F.col("at_bats")
@@ -60,7 +62,7 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
     regular_slg = F.when(F.col("ab") >= REGULAR_AT_BATS, F.col("slg"))
     weight = F.when(F.col("weight").between(100, 350), F.col("weight")).otherwise(USUAL_WEIGHT)
     return materialize(
-        rated.join(levels, "yearid")
+        rated.join(materialize(years), "yearid")
         .join(people, "playerid", "left")
         .select(
             *SEASON_KEY,
@@ -80,7 +82,7 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
 def forecast_slugging(
     seasons: DataFrame, people: DataFrame, first_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
-    """For each regular's season, a `forecast` of next year's slugging beside the true `next_slg`."""
+    """For each regular's season, a `forecast` of next year's slugging beside the true value."""
     regulars = track_records(seasons, people).filter(F.col("slg").isNotNull())
     train = regulars.filter((F.col("yearid") < first_year) & F.col("next_slg").isNotNull())
     past_peak = F.col("age") - PEAK_AGE
@@ -102,7 +104,8 @@ def retirement_risks(
     The latest `years_to_return` years are left out, since their players may yet come back.
     """
     latest_year = seasons.agg(F.max(wide("yearid"))).scalar()
-    settled = track_records(seasons, people).filter(F.col("yearid") <= latest_year - years_to_return)
+    is_settled = F.col("yearid") <= latest_year - years_to_return
+    settled = track_records(seasons, people).filter(is_settled)
     past_prime = F.greatest(F.col("age") - LAST_PRIME_AGE, F.lit(0))
     features = [*map(F.col, ["playing_time", "seldom_bats", "career_form"]), past_prime]
     risk = fit_logistic(settled.filter(F.col("yearid") < first_year), features, F.col("was_last"))

@@ -1,6 +1,7 @@
 """Regressions fitted by MLlib and handed back as plain column expressions."""
 
 from collections.abc import Sequence
+from operator import mul
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -40,6 +41,6 @@ def _fitted_score(
     estimator: Estimator, train: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    model = estimator.fit(train.select(vector.alias("features"), label.cast("double").alias("label")))
-    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
-    return sum(terms, F.lit(model.intercept))
+    model = estimator.fit(train.select(vector, label.cast("double")).toDF("features", "label"))
+    weights = model.coefficients.toArray().tolist()
+    return sum(map(mul, features, weights), F.lit(model.intercept))

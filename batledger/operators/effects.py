@@ -40,7 +40,8 @@ def group_effects(
             F.sum("weighted_value").alias("member_value"),
         )
     )
-    cells = cells.join(members, member).withColumn("share", F.col("weight") / F.col("member_weight"))
+    share = F.col("weight") / F.col("member_weight")
+    cells = cells.join(members, member).withColumn("share", share)
     groups = snapshot(
         cells.groupBy(*group).agg(
             (F.sum("weight") + penalty).alias("diagonal"),
@@ -93,6 +94,7 @@ def _solve_iteratively(
     """Conjugate gradients, preconditioned by the diagonal."""
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     diagonal, image = F.col("diagonal"), F.col("image")
+    product = diagonal * direction - F.col("absorbed")
     error = F.sum(residual * residual / diagonal)
 
     start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
@@ -103,9 +105,9 @@ def _solve_iteratively(
         pull = F.sum(F.col("weight") * direction).alias("pull")
         with state, snapshot(cells.join(aimed, group).groupBy(member).agg(pull)) as pulls:
             absorbed = F.sum(F.col("share") * F.col("pull")).alias("absorbed")
-            coupled = cells.join(pulls.rows, member).groupBy(*group).agg(absorbed).join(aimed, group)
+            coupled = cells.join(pulls.rows, member).groupBy(*group).agg(absorbed)
             applied = snapshot(
-                coupled.withColumn("image", diagonal * direction - F.col("absorbed")),
+                aimed.join(coupled, group).withColumn("image", product),
                 curvature=F.sum(direction * image),
             )
         with applied:

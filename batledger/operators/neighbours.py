@@ -24,7 +24,7 @@ CELL_POINTS = 50_000
 _LEAF_POINTS = 256
 _SAMPLE_PER_CELL = 16
 _MAX_CELLS = 2**15
-_DISTANCES_AT_ONCE = 2**20
+_DISTANCES_AT_ONCE = 2**16
 
 # Keeps rounding from hiding a neighbour that lies exactly on the radius.
 _SLACK = 1 + 1e-9
@@ -52,7 +52,7 @@ class _Tree:
         return cls(cuts)
 
     def reach(self, points: np.ndarray, radius: np.ndarray | None = None) -> dict[int, np.ndarray]:
-        """Per leaf, the indexes of the points that lie in it or, given a radius, that near to it."""
+        """Per leaf, the indexes of the points that lie in it or within their `radius` of it."""
         found, pending = {}, [(0, np.arange(len(points)), np.zeros_like(points))]
         while pending:
             node, who, gaps = pending.pop()
@@ -94,27 +94,36 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int | None = None
         return pd.Series(cell)
 
     def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(residents["vector"])
-        seekers = vectors[residents["place"] == 1]
-        radius = _search_radius(seekers, vectors, wanted)
+        seekers = residents.loc[residents["place"] == 1, ["id", "vector"]]
+        vectors = np.stack(seekers["vector"])
+        radius = _search_radius(vectors, np.stack(residents["vector"]), wanted)
         return pd.concat(
-            pd.DataFrame({"cell": leaf, "vector": list(seekers[who]), "radius": radius[who]})
-            for leaf, who in cells.reach(seekers, radius).items()
+            seekers.iloc[who].assign(cell=leaf, radius=radius[who])
+            for leaf, who in cells.reach(vectors, radius).items()
         )
 
-    placed = targets.rows.withColumn("cell", cell_of("vector")).groupBy("cell")
-    visits = placed.applyInPandas(plan_visits, "cell int, vector array<double>, radius double")
+    # A cell's work is large for its bytes, so its tasks must not be merged by size.
+    tasks = len(cells.cuts) + 1
+    homes = targets.rows.withColumn("cell", cell_of("vector")).repartition(tasks, "cell")
+    visits = homes.groupBy("cell").applyInPandas(
+        plan_visits, "id string, vector array<double>, cell int, radius double"
+    )
     candidates = (
-        visits.groupBy("cell")
-        .cogroup(placed)
+        visits.repartition(tasks, "cell")
+        .groupBy("cell")
+        .cogroup(homes.groupBy("cell"))
         .applyInPandas(
             lambda visitors, residents: _search_cell(visitors, residents, wanted),
-            "vector array<double>, neighbour string, distance double",
+            "seeker string, neighbour string, distance double",
         )
     )
     order = ["distance", "neighbour"]
-    nearest = materialize(top_rows(candidates, ["vector"], order, wanted).drop("place"))
-    others = points.join(nearest, "vector").filter(F.col("id") != F.col("neighbour"))
+    nearest = materialize(top_rows(candidates, ["seeker"], order, wanted).drop("place"))
+    others = (
+        points.join(distinct.select(F.col("id").alias("seeker"), "vector"), "vector")
+        .join(nearest, "seeker")
+        .filter(F.col("id") != F.col("neighbour"))
+    )
     return top_rows(others, ["id"], order, k).select("id", "place", "neighbour", "distance")
 
 
@@ -135,8 +144,8 @@ def _search_radius(seekers: np.ndarray, residents: np.ndarray, wanted: int) -> n
     leaves = tree.reach(residents)
     for leaf, who in tree.reach(seekers).items():
         near = residents[leaves[leaf]] if len(leaves[leaf]) >= wanted else residents
-        for some, distances in _distances(seekers, who, near):
-            radius[some] = np.partition(distances, wanted - 1)[:, wanted - 1]
+        for some, squares, error in _rough_squares(seekers, who, near):
+            radius[some] = np.sqrt(np.partition(squares, wanted - 1)[:, wanted - 1] + error)
     return radius
 
 
@@ -150,26 +159,32 @@ def _search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -
     tree = _Tree.grow(homes, _LEAF_POINTS)
     leaves, hits = tree.reach(homes), []
     for leaf, who in tree.reach(seekers, radius).items():
-        for some, distances in _distances(seekers, who, homes[leaves[leaf]]):
-            row, column = np.nonzero(distances <= radius[some, None] * _SLACK)
-            hits.append((some[row], distances[row, column], leaves[leaf][column]))
-    found = pd.DataFrame(dict(zip(["seeker", "distance", "home"], map(np.concatenate, zip(*hits)))))
-    best = found.sort_values(["seeker", "distance", "home"]).groupby("seeker").head(wanted)
-    return pd.DataFrame(
-        {
-            "vector": visitors["vector"].to_numpy()[best["seeker"]],
-            "neighbour": residents["id"].to_numpy()[best["home"]],
-            "distance": best["distance"].to_numpy(),
-        }
+        for some, squares, error in _rough_squares(seekers, who, homes[leaves[leaf]]):
+            within = np.flatnonzero(squares <= (radius[some] ** 2 + error)[:, None])
+            row, column = np.divmod(within, squares.shape[1])
+            hits.append([some[row], leaves[leaf][column]])
+    seeker, home = np.hstack(hits)
+    distance = np.linalg.norm(seekers[seeker] - homes[home], axis=1)
+    found = pd.DataFrame({"seeker": seeker, "neighbour": home, "distance": distance})
+    best = found.iloc[np.lexsort((home, distance))].groupby("seeker").head(wanted)
+    return best.assign(
+        seeker=visitors["id"].to_numpy()[best["seeker"]],
+        neighbour=residents["id"].to_numpy()[best["neighbour"]],
     )
 
 
-def _distances(
+def _rough_squares(
     points: np.ndarray, who: np.ndarray, others: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distances from `points[who]` to `others`, a bounded slice of `who` at a time."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For bounded slices of `who`: squared distances to `others`, and a bound on each row's error.
+
+    They come from one matrix product, which is fast but loses digits.
+    """
+    norms = (others**2).sum(axis=1)
+    columns = np.vstack([-2 * others.T, norms, np.ones(len(others))])
     step = max(1, _DISTANCES_AT_ONCE // len(others))
     for start in range(0, len(who), step):
         some = who[start : start + step]
-        squares = (np.subtract.outer(x, y) ** 2 for x, y in zip(points[some].T, others.T))
-        yield some, np.sqrt(sum(squares))
+        own = (points[some] ** 2).sum(axis=1)
+        rows = np.column_stack([points[some], np.ones(len(some)), own])
+        yield some, rows @ columns, 1e-13 * (own + norms.max())

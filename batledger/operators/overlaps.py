@@ -1,67 +1,75 @@
 """Pairs of members that share many groups: an exact set-overlap join with prefix filtering.
 
-Order all groups by size. Two members with k groups in common must share one that is not among
-the k - 1 largest of either (Chaudhuri, Ganti and Kaushik, ICDE 2006). So members meet only in
-their smaller groups, members with fewer than k groups never meet at all, and the largest groups
-are merely looked up for the pairs that did meet.
+Rank all groups by size. If two members have k groups in common, the lowest-ranked of those is not
+among the k - 1 highest of either (Chaudhuri, Ganti and Kaushik, ICDE 2006). So members need to
+meet only in their smaller groups, and those with fewer than k groups never meet at all. Each
+brings its list of groups along, so a pair is judged on the spot and only true matches leave the
+join. The few members whose lists are too long to carry are matched by counting instead.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batledger.operators.keys import top_rows
 from batledger.operators.tiling import tiled_join
-from batledger.sources.scratch import materialize
+from batledger.sources.scratch import materialize, snapshot
+
+LONGEST_LIST = 256
 
 
 def shared_groups(memberships: DataFrame, member: str, group: list[str], k: int) -> DataFrame:
-    """For each pair `first` < `second` with at least `k` groups in common, one row per such group."""
-    spots = materialize(
-        memberships.select(F.col(member).alias("member"), F.struct(*group).alias("group")).distinct()
+    """For each pair `first` < `second` with `k` or more groups in common, a row per such group."""
+    unique = materialize(memberships.select(F.col(member).alias("member"), *group).distinct())
+    groups = materialize(
+        unique.groupBy(*group)
+        .agg(F.count("*").alias("size"))
+        .orderBy("size")
+        .withColumn("rank", F.monotonically_increasing_id())
     )
-    sizes = materialize(spots.groupBy("group").agg(F.count("*").alias("size")))
-    ranked = spots.join(sizes, "group").withColumn("rank", F.struct("size", "group"))
-    members = materialize(_prefix_bounds(ranked, k))
-    prefixes = (
-        ranked.join(members, "member")
-        .filter(F.col("rank") <= F.col("bound"))
-        .select("group", "size", F.struct("bound", "member").alias("who"))
+    spots = unique.join(groups, group).select("member", "rank", "size")
+    counts = unique.groupBy("member").count()
+    hubs = snapshot(counts.filter(F.col("count") > LONGEST_LIST), found=F.count("*"))
+
+    shared = _by_lists(spots.join(hubs.rows, "member", "left_anti"), k)
+    if hubs.measured["found"]:
+        shared = shared.unionByName(_by_counting(spots, hubs.rows, k))
+    return shared.join(groups, "rank").select(
+        F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), *group
     )
 
-    # `a` is the member whose prefix ends first. Up to there the join finds every shared group,
-    # which leaves only the k - 1 groups of its suffix to check.
-    met = materialize(
-        tiled_join(
-            prefixes.withColumnRenamed("who", "a"),
-            prefixes.withColumnRenamed("who", "b"),
-            ["group"],
-            "size",
+
+def _by_lists(spots: DataFrame, k: int) -> DataFrame:
+    prefixes = (
+        spots.groupBy("member")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("groups"))
+        .filter(F.size("groups") >= k)
+        .select(
+            "member",
+            F.col("groups.rank").alias("ranks"),
+            F.inline(F.slice("groups", 1, F.size("groups") - k + 1)),
         )
-        .filter(F.col("a") < F.col("b"))
-        .select(F.col("a.member").alias("a"), F.col("b.member").alias("b"), "group")
     )
-    in_suffix = (
-        met.select("a", "b")
-        .distinct()
-        .join(members.select(F.col("member").alias("a"), "suffix"), "a")
-        .select("a", "b", F.explode("suffix").alias("group"))
-        .join(spots.withColumnRenamed("member", "b"), ["b", "group"], "left_semi")
-    )
-    shared = materialize(met.unionByName(in_suffix))
-    enough = shared.groupBy("a", "b").count().filter(F.col("count") >= k)
-    return shared.join(materialize(enough), ["a", "b"], "left_semi").select(
-        F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "group.*"
+    left, right = (prefixes.toDF(side, f"{side}_ranks", "rank", "size") for side in "ab")
+    common = F.col("common")
+    return (
+        tiled_join(left, right, ["rank"], "size")
+        .filter(F.col("a") < F.col("b"))
+        # Filters cannot be pushed through a generator, so the lists are intersected only once.
+        .withColumn("common", F.explode(F.array(F.array_intersect("a_ranks", "b_ranks"))))
+        # A pair may meet several times; it counts where it meets first.
+        .filter((F.size(common) >= k) & (F.array_min(common) == F.col("rank")))
+        .select("a", "b", F.explode(common).alias("rank"))
     )
 
 
-def _prefix_bounds(ranked: DataFrame, k: int) -> DataFrame:
-    """Per member with `k` groups: the k - 1 largest (`suffix`) and the rank of the next (`bound`)."""
-    return (
-        top_rows(ranked, ["member"], [F.desc("rank")], k)
-        .groupBy("member")
-        .agg(
-            F.max(F.when(F.col("place") == k, F.col("rank"))).alias("bound"),
-            F.collect_list(F.when(F.col("place") < k, F.col("group"))).alias("suffix"),
-        )
-        .filter(F.col("bound").isNotNull())
+def _by_counting(spots: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
+    marked = spots.join(hubs, "member", "left").select(
+        "member", "rank", "size", F.col("count").isNotNull().alias("is_hub")
+    )
+    of_hubs = spots.join(hubs, "member", "left_semi").withColumnRenamed("member", "a")
+    met = materialize(
+        tiled_join(of_hubs, marked.withColumnRenamed("member", "b"), ["rank"], "size")
+        .filter(~F.col("is_hub") | (F.col("a") < F.col("b")))
+        .select("a", "b", "rank")
     )
+    enough = met.groupBy("a", "b").count().filter(F.col("count") >= k)
+    return met.join(materialize(enough), ["a", "b"], "left_semi")

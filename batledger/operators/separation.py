@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batledger.sources.scratch import materialize, scratch_folder
+from batledger.sources.scratch import materialize, scratch_folder, snapshot
 
 
 def nearest_sources(
@@ -18,23 +18,23 @@ def nearest_sources(
     step writes only the members it reached, and runs until none is left to reach.
     """
     spots = materialize(memberships.select(member, *group))
+    starts = sources.select(member, F.col(member).alias("nearest_source")).distinct()
     layers = scratch_folder(spots.sparkSession, "layers")
-    layer = sources.select(member, F.col(member).alias("nearest_source")).distinct()
-    schema = layer.schema
-    earlier = layer.limit(0)
-    for degrees in count():
-        folder, observed = layers / f"degrees={degrees}", Observation()
-        layer.observe(observed, F.count("*").alias("members")).write.parquet(folder.path)
-        if not observed.get["members"]:
-            return layers.read_parquet(schema).select(member, "degrees", "nearest_source")
-        frontier = folder.read_parquet(schema)
-        nearest = F.min("nearest_source").alias("nearest_source")
-        groups = spots.join(frontier, member).groupBy(*group).agg(nearest)
-        # Links run both ways, so a neighbour is either new or in one of the last two layers.
-        layer = (
-            spots.join(groups, group)
-            .join(frontier.union(earlier), member, "left_anti")
-            .groupBy(member)
-            .agg(nearest)
-        )
-        earlier = frontier
+    nearest = F.min("nearest_source").alias("nearest_source")
+
+    def keep(layer: DataFrame, degrees: int) -> DataFrame:
+        folder = layers / f"degrees={degrees}"
+        layer.write.parquet(folder.path)
+        return folder.read_parquet(starts.schema)
+
+    earlier, frontier = starts.limit(0), keep(starts, 0)
+    for degrees in count(1):
+        joined = spots.join(frontier, member).groupBy(*group).agg(nearest)
+        with snapshot(joined, found=F.count("*")) as groups:
+            if not groups.measured["found"]:
+                break
+            # Links run both ways, so a neighbour is either new or in one of the last two layers.
+            neighbours = spots.join(groups.rows, group).groupBy(member).agg(nearest)
+            new = neighbours.join(frontier.union(earlier), member, "left_anti")
+            earlier, frontier = frontier, keep(new, degrees)
+    return layers.read_parquet(starts.schema).select(member, "degrees", "nearest_source")

@@ -5,7 +5,7 @@ table. Here long sequences are cut into blocks by a range shuffle. Each block is
 own, and what it needs from the other blocks arrives as one carried value.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,86 +17,90 @@ from batledger.sources.scratch import materialize, snapshot
 # Sequences with more rows than this are spread over tasks.
 LONG_SEQUENCE = 100_000
 
+_SAMPLED_PER_LONG_SEQUENCE = 200
 _BLOCK = "_block"
 
 
 @dataclass(frozen=True)
 class _Sum:
-    amount: Column
-    backwards: bool
+    value: Column
+    looks_ahead: bool
 
     def within(self, window: WindowSpec) -> Column:
-        return F.sum(self.amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return self.value + self.carried(self.value, window)
 
     def handed_on(self, position: Column) -> Column:
-        return F.sum(self.amount)
+        return F.sum(self.value)
 
-    def carried(self, handed_on: Column, blocks: WindowSpec) -> Column:
-        return F.sum(handed_on).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    def carried(self, handed_on: Column, window: WindowSpec) -> Column:
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        so_far = F.sum(handed_on).over(window.rowsBetween(start, 0))
+        if self.looks_ahead:
+            # Spark would sum a frame that runs to the end anew for every row.
+            return F.sum(handed_on).over(window.rowsBetween(start, end)) - so_far
+        return so_far - handed_on
 
     def combined(self, within: Column, carried: Column) -> Column:
-        return within + or_zero(carried)
+        return within + carried
 
 
 @dataclass(frozen=True)
 class _Neighbour:
-    values: Column
-    backwards: bool
+    value: Column
+    looks_ahead: bool
 
     def within(self, window: WindowSpec) -> Column:
-        return F.lag(self.values).over(window)
+        return self.carried(self.value, window)
 
     def handed_on(self, position: Column) -> Column:
-        return (F.min_by if self.backwards else F.max_by)(self.values, position)
+        return (F.min_by if self.looks_ahead else F.max_by)(self.value, position)
 
-    def carried(self, handed_on: Column, blocks: WindowSpec) -> Column:
-        return F.lag(handed_on).over(blocks)
+    def carried(self, handed_on: Column, window: WindowSpec) -> Column:
+        return (F.lead if self.looks_ahead else F.lag)(handed_on).over(window)
 
     def combined(self, within: Column, carried: Column) -> Column:
         return F.coalesce(within, carried)
 
 
+# A measure is computed `within` a block. Each block has a summary that is `handed_on`; from those
+# of the other blocks follows what is `carried` into it, and the two parts are then `combined`.
 Measure = _Sum | _Neighbour
 
 
 def running_sum(amount: ColumnOrName) -> Measure:
     """The sum over this and all earlier rows, nulls counting as 0."""
-    return _Sum(or_zero(as_column(amount)), backwards=False)
+    return _Sum(or_zero(as_column(amount)), looks_ahead=False)
 
 
 def remaining_sum(amount: ColumnOrName) -> Measure:
     """The sum over this and all later rows, nulls counting as 0."""
-    return _Sum(or_zero(as_column(amount)), backwards=True)
+    return _Sum(or_zero(as_column(amount)), looks_ahead=True)
 
 
 def previous(*columns: str) -> Measure:
     """A struct of the columns of the row before; null on the first row."""
-    return _Neighbour(F.struct(*columns), backwards=False)
+    return _Neighbour(F.struct(*columns), looks_ahead=False)
 
 
 def following(*columns: str) -> Measure:
     """A struct of the columns of the row after; null on the last row."""
-    return _Neighbour(F.struct(*columns), backwards=True)
+    return _Neighbour(F.struct(*columns), looks_ahead=True)
 
 
 class Sequences:
     """The sequences formed by a non-null `key`, each in an `order` without ties.
 
-    Which of them are long is found once, by counting the rows of `sized_by` per key. Any frame
-    with about as many rows per key as those to be measured will do; results don't depend on it.
+    Which of them are long is estimated once, from a sample of `sized_by`. Any frame with about as
+    many rows per key as those to be measured will do: the estimate picks the method for each
+    sequence and has no bearing on the result.
     """
 
-    def __init__(
-        self,
-        key: list[str],
-        order: list[str],
-        sized_by: DataFrame,
-        long_sequence: int | None = None,
-    ):
+    def __init__(self, key: list[str], order: list[str], sized_by: DataFrame):
         self.key, self.order = key, order
-        sizes = sized_by.groupBy(*key).count()
-        long_ones = sizes.filter(F.col("count") > (long_sequence or LONG_SEQUENCE))
-        self._long = snapshot(long_ones.select(*key), found=F.count("*"))
+        share = min(1.0, _SAMPLED_PER_LONG_SEQUENCE / LONG_SEQUENCE)
+        sizes = sized_by.select(*key).sample(share, seed=0).groupBy(*key).count()
+        long_ones = sizes.filter(F.col("count") > share * LONG_SEQUENCE).select(*key).dropna()
+        self._long = snapshot(long_ones, found=F.count("*"))
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
@@ -114,20 +118,11 @@ def along_all_rows(rows: DataFrame, order: list[str], **measures: Measure) -> Da
     return _blockwise(rows, [], order, measures)
 
 
-def _window(key: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    direction = F.desc if backwards else F.asc
-    return Window.partitionBy(*key).orderBy(*map(direction, order))
-
-
 def _windowed(
     rows: DataFrame, key: list[str], order: list[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    return rows.withColumns(
-        {
-            name: measure.within(_window(key, order, measure.backwards))
-            for name, measure in measures.items()
-        }
-    )
+    window = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
 
 def _blockwise(
@@ -143,7 +138,7 @@ def _blockwise(
         *(measure.handed_on(F.struct(*order)).alias(name) for name, measure in measures.items())
     )
     carried = (
-        measure.carried(F.col(name), _window(key, [_BLOCK], measure.backwards)).alias(name)
+        measure.carried(F.col(name), Window.partitionBy(*key).orderBy(_BLOCK)).alias(name)
         for name, measure in measures.items()
     )
     carries = summaries.select(*piece, F.struct(*carried).alias("_carried"))

@@ -13,6 +13,9 @@ from batledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 
+# Comparing the texts of a block this small costs less than computing their signatures.
+SMALL_BLOCK = 64
+
 # Texts with more characters than this are indexed by their pieces.
 SHORT_TEXT = 16
 
@@ -24,12 +27,12 @@ def similar_spellings(rows: DataFrame, id_column: str, text: str, block: list[st
             F.col(id_column).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text")
         )
     )
-    crowded = entries.groupBy("block").count().filter(F.col("count") > 1)
+    sizes = entries.groupBy("block").agg(F.count("*").alias("block_size"))
     # Equal texts are compared once, however many rows hold them.
     spellings = materialize(
         entries.groupBy("block", "text")
         .agg(F.count("*").alias("holders"))
-        .join(materialize(crowded), "block", "left_semi")
+        .join(materialize(sizes.filter(F.col("block_size") > 1)), "block")
     )
     left = materialize(_close_spellings(spellings)).join(
         entries.toDF("other_id", "block", "other_text"), ["block", "other_text"]
@@ -49,11 +52,14 @@ def similar_spellings(rows: DataFrame, id_column: str, text: str, block: list[st
 
 def _close_spellings(spellings: DataFrame) -> DataFrame:
     """Each pair `text` <= `other_text` of one block that is within the allowed edits."""
-    text = F.col("text")
-    indexed = spellings.withColumn("signature", F.explode(_own_signatures(text)))
-    probes = spellings.select(
-        "block", text.alias("other_text"), F.explode(_partner_signatures(text)).alias("signature")
-    )
+    text, is_small = F.col("text"), F.col("block_size") <= SMALL_BLOCK
+
+    def each(signatures: Column) -> Column:
+        chosen = F.when(is_small, F.array(F.lit(0))).otherwise(signatures)
+        return F.explode(chosen).alias("signature")
+
+    indexed = spellings.select("block", "text", "holders", each(_own_signatures(text)))
+    probes = spellings.select("block", text.alias("other_text"), each(_partner_signatures(text)))
     return (
         indexed.join(probes, ["block", "signature"])
         .filter(text <= F.col("other_text"))

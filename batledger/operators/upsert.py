@@ -36,15 +36,18 @@ def upsert_cells(
 
     The `derived` columns are recomputed afterwards, on the touched rows only.
     """
+    # A null is a value too, so a bit per column tells which cells were written.
+    bits = {name: 1 << place for place, name in enumerate(columns)}
+    stat_bit = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in bits.items())
     packed = cells.groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct("stat", "new_value"))).alias("_cells")
+        F.expr(f"bit_or(CASE stat {stat_bit} END) AS _written"),
+        *(F.expr(f"max(if(stat = '{name}', new_value, NULL)) AS _{name}") for name in columns),
     )
     written = {
-        name: F.expr(f"if(map_contains_key(_cells, '{name}'), _cells['{name}'], {name})")
-        for name in columns
+        name: F.expr(f"if(_written & {bit} != 0, _{name}, {name})") for name, bit in bits.items()
     }
     refreshed = {
-        name: F.when(F.col("_cells").isNull(), F.col(name)).otherwise(value)
+        name: F.when(F.col("_written").isNull(), F.col(name)).otherwise(value)
         for name, value in (derived or {}).items()
     }
     merged = _side_by_side(stored, packed, key).withColumns(written).withColumns(refreshed)

@@ -11,19 +11,19 @@ from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
 
-def _with_previous_team(stints: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+def _with_previous_team(stints: DataFrame, sequences: Sequences) -> DataFrame:
     """Each stint's team as `to_team`, and that of the stint before it as `from_team`."""
-    sequences = Sequences(within, order, sized_by=stints)
     return sequences.measure(stints.select(*STINT_KEY, "teamid"), before=previous("teamid")).select(
         *SEASON_KEY, F.col("before.teamid").alias("from_team"), F.col("teamid").alias("to_team")
     )
 
 
-def franchise_moves(stints: DataFrame, teams: DataFrame) -> DataFrame:
+def franchise_moves(records: DataFrame, teams: DataFrame) -> DataFrame:
     """Changes of team within a season, counted per pair of franchises; null is an unknown one."""
+    seasons = Sequences(SEASON_KEY, ["stint"], sized_by=records)
     owners = teams.select("yearid", "teamid", "franchid")
     return (
-        _with_previous_team(stints, SEASON_KEY, ["stint"])
+        _with_previous_team(current_stints(records), seasons)
         .filter(F.col("from_team") != F.col("to_team"))
         .join(owners.toDF("yearid", "from_team", "from_franchid"), ["yearid", "from_team"], "left")
         .join(owners.toDF("yearid", "to_team", "to_franchid"), ["yearid", "to_team"], "left")
@@ -37,12 +37,13 @@ def franchise_moves(stints: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def team_pull(stints: DataFrame) -> DataFrame:
+def team_pull(records: DataFrame) -> DataFrame:
     """Each team's moves in and out, and its PageRank in the network that the moves form."""
-    with_team = stints.filter(F.col("teamid").isNotNull())
+    careers = Sequences(["playerid"], ["yearid", "stint"], sized_by=records)
+    with_team = current_stints(records).filter(F.col("teamid").isNotNull())
     # Stints that are no move stay in, with weight 0, so that every team is a node.
     flows = materialize(
-        _with_previous_team(with_team, ["playerid"], ["yearid", "stint"])
+        _with_previous_team(with_team, careers)
         .groupBy(F.col("from_team").alias("src"), F.col("to_team").alias("dst"))
         .agg(F.count_if(F.col("from_team") != F.col("to_team")).alias("weight"))
     )
@@ -60,9 +61,9 @@ def team_pull(stints: DataFrame) -> DataFrame:
 def midseason_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players moved between each pair of franchises during a season."""
     data = Datasets(spark, data_dir)
-    return franchise_moves(current_stints(data.records), data.teams)
+    return franchise_moves(data.records, data.teams)
 
 
 def team_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams ranked by their pull on players."""
-    return team_pull(current_stints(Datasets(spark, data_dir).records))
+    return team_pull(Datasets(spark, data_dir).records)

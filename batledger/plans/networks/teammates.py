@@ -48,7 +48,7 @@ def circuits(stints: DataFrame) -> DataFrame:
 
 
 def degrees_of_separation(seasons: DataFrame) -> DataFrame:
-    """Each player's fewest teammate links to a player of the latest year, and the first such one."""
+    """Each player's fewest teammate links to a player of the latest year, and who that is."""
     latest_year = seasons.agg(F.max("yearid")).scalar()
     sources = seasons.filter(F.col("yearid") == latest_year).select("playerid")
     reached = nearest_sources(_roster_spots(seasons), "playerid", ROSTER, sources)

@@ -21,19 +21,16 @@ REGISTERS = ["retroid", "bbrefid"]
 
 
 def probable_duplicates(people: DataFrame) -> DataFrame:
-    """Pairs with the same birth date and first initial whose last names are two edits apart or less.
+    """Pairs with one birth date and first initial whose last names are within two edits.
 
     Case, outer spaces and the Unicode form of accents are ignored.
     """
-    cleaned = (
-        people.filter(all_present(BIRTH_DATE))
-        .select(
-            "playerid",
-            *BIRTH_DATE,
-            F.substring(_clean("namefirst"), 1, 1).alias("initial"),
-            _clean("namelast").alias("surname"),
-        )
-        .filter(all_present([trimmed_or_null("namefirst"), trimmed_or_null("namelast")]))
+    needed = [*BIRTH_DATE, trimmed_or_null("namefirst"), trimmed_or_null("namelast")]
+    cleaned = people.filter(all_present(needed)).select(
+        "playerid",
+        *BIRTH_DATE,
+        F.substring(_clean("namefirst"), 1, 1).alias("initial"),
+        _clean("namelast").alias("surname"),
     )
     pairs = similar_spellings(cleaned, "playerid", "surname", [*BIRTH_DATE, "initial"])
     return pairs.toDF("player_a", "player_b", "distance")

@@ -27,7 +27,7 @@ def league_levels(batting: DataFrame) -> DataFrame:
 
 
 def league_subtotals(stints: DataFrame) -> DataFrame:
-    """Players, counts and rates by league and season; `level` tells a subtotal from a null league."""
+    """Players, counts and rates by league and year; `level` tells subtotals from null leagues."""
     cube = stints.cube(*LEAGUE_SEASON_KEY).agg(
         F.lit(LEVELS)[F.grouping_id().cast("int")].alias("level"),
         F.countDistinct("playerid").alias("players"),

@@ -49,11 +49,11 @@ def career_lines(stints: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def running_careers(stints: DataFrame) -> DataFrame:
+def running_careers(records: DataFrame) -> DataFrame:
     """Each player's at-bats, hits, home runs and average as they stood after every stint."""
-    careers = Sequences(["playerid"], ["yearid", "stint"], sized_by=stints)
+    careers = Sequences(["playerid"], ["yearid", "stint"], sized_by=records)
     sums = {f"career_{name}": running_sum(name) for name in ("ab", "hits", "hr")}
-    narrow = stints.select(*STINT_KEY, "ab", "hits", "hr")
+    narrow = current_stints(records).select(*STINT_KEY, "ab", "hits", "hr")
     return careers.measure(narrow, stint_no=running_sum(F.lit(1)), **sums).select(
         *STINT_KEY, "stint_no", *sums, batting_avg("career_hits", "career_ab").alias("career_avg")
     )
@@ -100,7 +100,7 @@ def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's running career totals after each stint."""
-    return running_careers(current_stints(Datasets(spark, data_dir).records))
+    return running_careers(Datasets(spark, data_dir).records)
 
 
 def park_adjusted_ops_plus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,7 @@ class OwnFolder(Location):
         for target in (self / first, self) if first else (self,):
             system, path = target._resolve()
             system.delete(path, True)
+            system.cancelDeleteOnExit(path)
 
     def remove_on_exit(self) -> None:
         """Have the folder deleted when the application ends."""

@@ -6,6 +6,9 @@ it, which it cannot do when a side of the join ends in an aggregation.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,14 +16,33 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from batledger.sources.locations import Location, OwnFolder
 
+_SCOPE: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """Create a folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """Create a folder under `spark.checkpoint.dir`.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    """
     folder = Location(spark, _shared_root(spark)).new_subfolder(f"batledger-{label}")
     folder.remove_on_exit()
+    _SCOPE.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders created within a block. Write results out before it ends."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

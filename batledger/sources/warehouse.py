@@ -1,5 +1,7 @@
 """A namespace with the season table, the biography table and the journals kept about them."""
 
+import atexit
+from contextlib import suppress
 from dataclasses import replace
 from uuid import uuid4
 
@@ -40,6 +42,8 @@ class Warehouse:
         """A warehouse in scratch space, for trying a job on copies of already keyed tables."""
         folder = scratch_folder(spark, "warehouse")
         warehouse = cls(spark, f"batledger_{uuid4().hex}", folder.path).ensure()
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._leave_catalog)
         if seasons is not None:
             warehouse.seasons.fill(seasons)
         if people is not None:
@@ -80,3 +84,8 @@ class Warehouse:
     def _ensure_namespace(self) -> None:
         name = identifier(self.namespace)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {location_clause(self.location)}")
+
+    def _leave_catalog(self) -> None:
+        # The session may have been stopped already, and then the catalog is out of reach.
+        with suppress(Exception):
+            self.spark.sql(f"DROP DATABASE IF EXISTS {identifier(self.namespace)} CASCADE")

@@ -14,6 +14,7 @@ from batledger.operators.patches import (
 )
 from batledger.schemas import CELL_KEY, PATCH, SEASON_KEY
 from batledger.sources.datasets import Datasets
+from batledger.sources.scratch import materialize
 from batledger.sources.warehouse import Warehouse
 from batledger.streaming.runtime import await_all, latest_so_far, replay, start
 
@@ -64,7 +65,8 @@ def follow_patch_conflicts(
 
     def alert(batch_id: int, batch: DataFrame) -> None:
         arrived = seen.write(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("long")))
-        rivals = seen.read(arrived.schema).join(arrived.select(*CELL_KEY), CELL_KEY, "left_semi")
+        touched = materialize(arrived.select(*CELL_KEY).distinct())
+        rivals = seen.read(arrived.schema).join(touched, CELL_KEY, "left_semi")
         conflicts = new_conflicts(rivals, is_new=F.col("batch") == batch_id)
         warehouse.journal(_CONFLICTS).write(batch_id, conflicts)
 

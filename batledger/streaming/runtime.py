@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from batledger.operators.shaping import no_rows
-from batledger.sources.scratch import scratch_folder
+from batledger.sources.scratch import scratch_folder, scratch_scope
 from batledger.sources.warehouse import Warehouse
 
 # Without a watermark state is never evicted, so it belongs on disk rather than on the heap.
@@ -63,7 +63,9 @@ def start(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution, and with it the splitting of hot
         # join keys, switched off. The union moves the batch into the warehouse's session.
-        write_batch(batch_id, no_rows(warehouse.spark, batch.schema).union(batch))
+        adaptive = no_rows(warehouse.spark, batch.schema).union(batch)
+        with scratch_scope():
+            write_batch(batch_id, adaptive)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batledger.functions.columns import all_present, or_zero, wide
 from batledger.functions.eras import decade
 from batledger.functions.rates import RATE_NAMES, rate_terms
-from batledger.operators.keys import REVISION_ORDER, old_and_new_versions, top_rows
+from batledger.operators.keys import REVISION_ORDER, current_stints, old_and_new_versions, top_rows
 from batledger.schemas import DOUBLE, INT, LONG, SEASON_KEY, STINT_KEY, TEXT, layout
 from batledger.sources.datasets import Datasets
 from batledger.sources.tables import TableSpec
@@ -52,9 +52,8 @@ class SeasonTotals:
 
     def add_batch(self, batch_id: int, versions: DataFrame) -> DataFrame:
         """Log a batch of versions and move the totals accordingly; return the logged batch."""
-        arrived = self._versions.write(
-            batch_id, versions.withColumn("batch", F.lit(batch_id).cast("long"))
-        )
+        newest = current_stints(versions).withColumn("batch", F.lit(batch_id).cast("long"))
+        arrived = self._versions.write(batch_id, newest)
         changes = self._changes(batch_id, arrived)
         self.table.merge(arrived, lambda stored: self._added(stored, changes, batch_id))
         return arrived
@@ -77,7 +76,8 @@ class SeasonTotals:
         }
         columns["last_batch"] = F.when(is_due, batch_id).otherwise(F.col("last_batch"))
         columns["decade"] = decade()
-        return stored.join(changes, SEASON_KEY, "full").withColumns(columns).withColumns(self._rates)
+        moved = stored.join(changes, SEASON_KEY, "full").withColumns(columns)
+        return moved.withColumns(self._rates)
 
 
 def _season_rate_totals(warehouse: Warehouse) -> SeasonTotals:

@@ -18,10 +18,9 @@ PLAYERS = [f"p{n:02}" for n in range(50)] + ["P01", "p01 ", "", "NA", 'q"t,', "
 YEARS = [1949, 1952, 1953, 1954, 1955, 1956, 1999, 2000, 2001, 2005]
 TEAMS = ["A", "B", "C", "a", "A ", "NA"]
 LEAGUES = ["AL", "NA", "NL"]
-SURNAMES = [
-    *("Ng", "N", "Li", "Smith", "smyth ", "Smithe", "Smit", "Schmidt", "Peña", "Peña", "Pena"),
-    *("王", "王小明", "Vandersloot-Meyer", "Vanderslot-Meyer", "vandersloot-meyers", " ", "\t", ""),
-]
+SURNAMES = ["Ng", "N", "Li", "Smith", "smyth ", "Smithe", "Smit", "Schmidt", " ", "\t", ""]
+SURNAMES += ["Peña", "Pen\u0303a", "Pena", "王", "王小明"]
+SURNAMES += ["Vandersloot-Meyer", "Vanderslot-Meyer", "vandersloot-meyers"]
 
 
 def write_datasets(folder: Path, empty: bool = False) -> str:
@@ -112,7 +111,7 @@ def _biography(random, playerid):
         "deathyear": [None, 1899, 2000],
         "deathmonth": [2, 4],
         "deathday": [29, 31],
-        "namefirst": ["Al", " al", "Abe", "Ann", "Émile", "Émile", " "],
+        "namefirst": ["Al", " al", "Abe", "Ann", "Émile", "E\u0301mile", " "],
         "namelast": SURNAMES,
         "weight": [0.0, 50.0, 180.5, 500.0, 500.5],
         "height": ["72", "6-1", "7", "72 ", "７２"],

@@ -64,7 +64,9 @@ def test_nearest_sources_along_a_chain_and_through_a_crowd(spark):
     assert tuples(found) == sorted((member, *min(options)) for member, options in offers.items())
 
 
-@pytest.mark.parametrize("rows_per_block, damping, tolerance", [(None, 0.85, 1e-10), (60, 0.4, 1e-4)])
+@pytest.mark.parametrize(
+    "rows_per_block, damping, tolerance", [(None, 0.85, 1e-10), (60, 0.4, 1e-4)]
+)
 def test_pagerank_solves_its_linear_system(spark, rows_per_block, damping, tolerance):
     random, size = Random(5), 40
     weights = np.zeros((size, size), int)
@@ -83,5 +85,6 @@ def test_pagerank_solves_its_linear_system(spark, rows_per_block, damping, toler
             for src, dst in np.argwhere(weights)
         ],
     )
-    scores = [score for _, score in tuples(pagerank(nodes, edges, damping, tolerance, rows_per_block))]
+    ranked = pagerank(nodes, edges, damping, tolerance, rows_per_block)
+    scores = [score for _, score in tuples(ranked)]
     assert np.abs(scores - wanted).sum() <= 2 * tolerance

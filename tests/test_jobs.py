@@ -5,9 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from batledger.functions.rates import RATE_NAMES, row_rates
+from batledger.functions.rates import RATE_NAMES
 from batledger.jobs import export, history, loading, merging, rates, refresh, report
 from batledger.schemas import BATTING, LONG, PATCH, STINT_RECORD, TEXT, layout
+from batledger.sources.csv_files import read_csv_lines
 from batledger.sources.journal import Journal
 from batledger.sources.tables import KeyedTable
 from batledger.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ def test_refused_files_change_nothing(warehouse, awkward_data):
     assert refused and tuples(warehouse.seasons.scan()) == loaded
 
 
-def test_each_rating_job_overwrites_its_own_columns_only(spark, awkward_data, awkward_dir, tmp_path):
+def test_each_rating_job_writes_only_its_own_columns(spark, awkward_data, awkward_dir, tmp_path):
     marked = {name: F.lit(9.0) for name in (*RATE_NAMES, "ops", "ops_plus")}
     warehouse = Warehouse.temporary(spark, awkward_data.seasons.withColumns(marked))
     table = warehouse.seasons
@@ -72,7 +73,8 @@ def test_each_rating_job_overwrites_its_own_columns_only(spark, awkward_data, aw
     rates.write_rates(table)
     assert set(tuples(table.scan(), "ops", "ops_plus")) == {(9.0, 9.0)}
     rates.write_ops(table)
-    assert_matches_sql(table.scan().select(*BATTING.names, *RATE_NAMES), "yearly_rates", awkward_dir)
+    rated = table.scan().select(*BATTING.names, *RATE_NAMES)
+    assert_matches_sql(rated, "yearly_rates", awkward_dir)
 
 
 def test_report_and_export_replace_their_earlier_output(awkward_data, awkward_dir, tmp_path):
@@ -87,6 +89,20 @@ def test_report_and_export_replace_their_earlier_output(awkward_data, awkward_di
     assert all(list(document) == export.PROFILE.names for document in documents)
 
 
+def test_csv_export_rebuilds_both_tables(spark, awkward_data, warehouse, tmp_path):
+    original = Warehouse.temporary(spark, awkward_data.seasons, awkward_data.people)
+    export.export_csv(original, str(tmp_path))
+    loading.load_batting(warehouse, read_csv_lines(spark, str(tmp_path / "batting")))
+    loading.load_people(warehouse, read_csv_lines(spark, str(tmp_path / "people")))
+    for name, given, table in (
+        ("batting", awkward_data.seasons, warehouse.seasons),
+        ("people", awkward_data.people, warehouse.people),
+    ):
+        left_out = original.quarantine(f"{name}_export").read(given.schema)
+        assert all("" in row for row in tuples(left_out))
+        assert tuples(table.scan().select(*given.columns).union(left_out)) == tuples(given)
+
+
 def test_merging_delivery_by_delivery_equals_merging_once(spark, awkward_data):
     records = awkward_data.records
     at_once, in_parts = (Warehouse.temporary(spark, awkward_data.seasons) for _ in range(2))

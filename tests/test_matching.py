@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from batledger.catalog import QUERIES
-from batledger.operators import tiling
+from batledger.operators import overlaps, spelling, tiling
 from batledger.operators.neighbours import nearest_neighbours
 from batledger.operators.overlaps import shared_groups
 from batledger.operators.spelling import similar_spellings
@@ -18,8 +18,11 @@ from tests.support import assert_matches_sql, frame, tuples
 
 
 @pytest.fixture(autouse=True)
-def small_tiles(monkeypatch):
+def low_thresholds(monkeypatch):
+    """Make a few hundred rows take the paths that are meant for hot groups."""
     monkeypatch.setattr(tiling, "TILE_ROWS", 4)
+    monkeypatch.setattr(overlaps, "LONGEST_LIST", 10)
+    monkeypatch.setattr(spelling, "SMALL_BLOCK", 40)
 
 
 def edit_distance(one, other):
@@ -36,8 +39,8 @@ def test_similar_spellings_of_every_length(spark):
 
     def misspelled(text):
         for _ in range(random.randrange(3)):
-            place = random.randrange(len(text) + 1)
-            text = text[:place] + random.choice(["", *letters]) + text[place + random.randrange(2) :]
+            place, typed = random.randrange(len(text) + 1), random.choice(["", *letters])
+            text = text[:place] + typed + text[place + random.randrange(2) :]
         return text
 
     stems = ["".join(random.choices(letters, k=size)) for size in (1, 3, 7, 15, 16, 17, 18, 19, 40)]
@@ -95,7 +98,8 @@ def test_nearest_neighbours_are_exact(spark, cloud):
     for one, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)
         others = [other for other in np.argsort(distances, kind="stable")[:6] if other != one][:5]
-        wanted += [(f"{one:04}", n + 1, f"{other:04}", distances[other]) for n, other in enumerate(others)]
+        for place, other in enumerate(others, start=1):
+            wanted.append((f"{one:04}", place, f"{other:04}", distances[other]))
 
     rows = [{"id": f"{n:04}", "vector": point.tolist()} for n, point in enumerate(points)]
     vectors = frame(spark, layout((TEXT, "id"), (ArrayType(DOUBLE), "vector")), rows)

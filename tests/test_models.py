@@ -59,8 +59,8 @@ def test_league_difficulty_minimizes_its_objective(awkward_data):
     assert len(found) == used["at"].nunique()
     for yearid, lgid, *figures in found:
         there = used[used["at"] == f"{yearid}{lgid}"]
-        ease = effects[f"at {yearid}{lgid}"]
-        assert figures == pytest.approx([len(there), there.hits.sum() / there.ab.sum(), mean + ease])
+        neutral = mean + effects[f"at {yearid}{lgid}"]
+        assert figures == pytest.approx([len(there), there.hits.sum() / there.ab.sum(), neutral])
 
 
 def test_effects_of_too_many_groups_are_found_iteratively(spark):
@@ -80,8 +80,8 @@ def beta_binomial_fit(seasons, alpha, beta):
     def log_beta(a, b):
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
-    fits = (log_beta(hits + alpha, ab - hits + beta) - log_beta(alpha, beta) for hits, ab in seasons)
-    return sum(fits) / len(seasons)
+    fits = (log_beta(hits + alpha, ab - hits + beta) for hits, ab in seasons)
+    return sum(fits) / len(seasons) - log_beta(alpha, beta)
 
 
 def test_priors_fit_as_well_as_any_on_a_fine_grid(spark):
@@ -174,7 +174,8 @@ def test_predictions_cover_awkward_seasons(spark, awkward_dir):
     seasons["was_last"] = seasons.yearid == seasons.groupby("playerid").yearid.transform("max")
     settled = seasons[seasons.yearid.between(2000, seasons.yearid.max() - 3)]
     risks = tuples(outlook.last_season_risk(spark, awkward_dir))
-    assert [row[:3] for row in risks] == sorted(zip(settled.playerid, settled.yearid, settled.was_last))
+    outcomes = zip(settled.playerid, settled.yearid, settled.was_last)
+    assert [row[:3] for row in risks] == sorted(outcomes)
     assert all(0 <= row[-1] <= 1 for row in risks)
 
     estimates = tuples(imputation.impute_sacrifice_flies(spark, awkward_dir), "sf_estimate")
@@ -202,7 +203,7 @@ def assert_well_clustered(points, clusters, distances):
     means = np.array([points[clusters == name].mean(axis=0) for name in names])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
     assert set(names) <= {0, 1, 2, 3} and len(names) == min(4, len(np.unique(points, axis=0)))
-    assert np.allclose(distances, to_means[np.arange(len(points)), np.searchsorted(names, clusters)])
+    assert np.allclose(distances, to_means[clusters[:, None] == names])
     assert (distances <= to_means.min(axis=1) + 1e-9).mean() >= 0.99
     assert (distances**2).sum() <= 1.03 * least_cost(points, 4) + 1e-9
 

@@ -27,7 +27,8 @@ def outcomes(request, spark, folders):
         result = QUERIES[name](spark, folders[dataset])
         return plan_of(result), result.toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = request.session.items
+    cases = (item.callspec.params for item in selected if item.module is request.module)
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

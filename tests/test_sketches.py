@@ -20,7 +20,8 @@ def data(request, spark, data_root, awkward_data):
 
 def test_distinct_players(data):
     players = defaultdict(set)
-    for playerid, lgid, yearid in tuples(data.records.select("playerid", "lgid", "yearid").dropna()):
+    appearances = data.records.select("playerid", "lgid", "yearid").dropna()
+    for playerid, lgid, yearid in tuples(appearances):
         for league in (lgid, None):
             for decade in (yearid // 10 * 10, None):
                 players[league, decade].add(playerid)

@@ -16,33 +16,19 @@ from batledger.streaming import feed, ingest, patches, totals
 from batledger.streaming.runtime import await_all, replay, start, watch
 from tests.support import assert_matches_sql, local_path, tuples
 
-SCHEMAS = {
-    "batting_csv_lines": schemas.CSV_LINE,
-    "batting_stints": schemas.STINT_RECORD,
-    "season_patches": schemas.PATCH,
-}
+LINES = "batting_csv_lines", schemas.CSV_LINE
+RECORDS = "batting_stints", schemas.STINT_RECORD
+PATCHES = "season_patches", schemas.PATCH
 
 # Per job: the dataset that it follows, how to start it, and how to read its result.
 JOBS = {
-    "stream_batting_load": ("batting_csv_lines", ingest.follow_batting_lines, ingest.streamed_seasons),
-    "stream_season_rates": ("batting_stints", totals.follow_season_rates, totals.season_rates),
-    "stream_home_run_leaders": (
-        "batting_stints",
-        totals.follow_home_run_leaders,
-        totals.home_run_board,
-    ),
-    "stream_enriched_stints": ("batting_stints", feed.follow_enriched_records, feed.enriched_records),
-    "stream_revision_activity": (
-        "batting_stints",
-        feed.follow_revision_activity,
-        feed.revision_activity,
-    ),
-    "stream_cell_patches": ("season_patches", patches.follow_patches, patches.patched_seasons),
-    "stream_patch_conflicts": (
-        "season_patches",
-        patches.follow_patch_conflicts,
-        patches.patch_conflicts,
-    ),
+    "stream_batting_load": (LINES, ingest.follow_batting_lines, ingest.streamed_seasons),
+    "stream_season_rates": (RECORDS, totals.follow_season_rates, totals.season_rates),
+    "stream_home_run_leaders": (RECORDS, totals.follow_home_run_leaders, totals.home_run_board),
+    "stream_enriched_stints": (RECORDS, feed.follow_enriched_records, feed.enriched_records),
+    "stream_revision_activity": (RECORDS, feed.follow_revision_activity, feed.revision_activity),
+    "stream_cell_patches": (PATCHES, patches.follow_patches, patches.patched_seasons),
+    "stream_patch_conflicts": (PATCHES, patches.follow_patch_conflicts, patches.patch_conflicts),
 }
 
 
@@ -57,16 +43,17 @@ def forget_last_commit(warehouse):
 @pytest.fixture(scope="module")
 def warehouses(spark, awkward_data, awkward_dir, tmp_path_factory):
     def run(name, inbox):
-        dataset, follow, _ = JOBS[name]
+        (dataset, schema), follow, _ = JOBS[name]
         stored = awkward_data.seasons if name == "stream_cell_patches" else None
         static = (awkward_data.people, awkward_data.teams) * (name == "stream_enriched_stints")
         warehouse = Warehouse.temporary(spark, stored)
         rows = pq.read_table(Path(awkward_dir) / f"{dataset}.parquet")
         for parts in ((0, 1), (2,)):
             for part in parts:
-                pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
+                every_third = rows.take(list(range(part, len(rows), 3)))
+                pq.write_table(every_third, inbox / f"{part}.parquet")
             forget_last_commit(warehouse)
-            await_all(follow(warehouse, watch(spark, str(inbox), SCHEMAS[dataset], 1), *static))
+            await_all(follow(warehouse, watch(spark, str(inbox), schema, 1), *static))
         return warehouse
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
