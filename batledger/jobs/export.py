@@ -9,6 +9,7 @@ from batledger.sources.csv_files import read_csv_lines, write_csv_files
 from batledger.sources.csv_records import BATTING_CSV, PEOPLE_CSV, accepted, parse_lines
 from batledger.sources.datasets import Datasets
 from batledger.sources.journal import DEFAULT_ENTRY
+from batledger.sources.outputs import replace_output
 from batledger.sources.scratch import scratch_folder
 from batledger.sources.warehouse import Warehouse
 
@@ -34,7 +35,7 @@ def player_profiles(people: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def export_profiles(people: DataFrame, seasons: DataFrame, folder: str) -> None:
     """Replace the export in `folder` by one JSON line per player, with nulls spelled out."""
-    player_profiles(people, seasons).write.json(folder, mode="overwrite", ignoreNullFields=False)
+    replace_output(player_profiles(people, seasons), folder, "json", ignoreNullFields=False)
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:

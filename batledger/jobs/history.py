@@ -8,6 +8,7 @@ from batledger.operators.keys import REVISION_ORDER, latest
 from batledger.operators.sequences import Sequences, following, previous, remaining_sum, running_sum
 from batledger.schemas import BATTING, STINT_FIGURES, STINT_KEY
 from batledger.sources.datasets import Datasets
+from batledger.sources.outputs import replace_output
 from batledger.sources.scratch import scratch_folder
 
 
@@ -41,7 +42,7 @@ def stint_versions(records: DataFrame) -> DataFrame:
 def write_history(records: DataFrame, folder: str) -> DataFrame:
     """Replace the history table in `folder`, and return it as read from there."""
     versions = stint_versions(records)
-    versions.write.mode("overwrite").parquet(folder)
+    replace_output(versions, folder, "parquet")
     return records.sparkSession.read.schema(versions.schema).parquet(folder)
 
 

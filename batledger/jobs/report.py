@@ -6,6 +6,7 @@ from batledger.functions.printing import batting_avg_rounded, report_line
 from batledger.operators.shaping import project_metric
 from batledger.schemas import BATTING
 from batledger.sources.datasets import Datasets
+from batledger.sources.outputs import replace_output
 from batledger.sources.scratch import scratch_folder
 from batledger.sources.warehouse import Warehouse
 
@@ -13,7 +14,7 @@ from batledger.sources.warehouse import Warehouse
 def write_report(seasons: DataFrame, folder: str) -> DataFrame:
     """Replace the report in `folder` by one text line per season; return the lines with keys."""
     lines = project_metric(seasons, "report_line", report_line())
-    lines.select("report_line").write.mode("overwrite").text(folder)
+    replace_output(lines.select("report_line"), folder, "text")
     return lines
 
 

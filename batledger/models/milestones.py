@@ -6,7 +6,7 @@ and similar pace, gives the projection and the odds. Where such players are few,
 age and any pace fill in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,40 +46,44 @@ def milestone_odds(
     standings = standings.withColumn("tier", F.floor(2 * F.log2(F.col("pace") + 1)))
     fates = materialize(_fates(standings.filter(F.col("yearid") <= latest_year - HINDSIGHT_YEARS)))
     peers = fates.withColumnRenamed("fate", "peers")
-    same_age = fates.filter(F.col("tier").isNull()).select("stat", "age", "fate")
+    same_age = fates.filter(F.isnull("tier")).drop("tier").withColumnRenamed("fate", "same_age")
 
     targets = F.create_map(*(F.lit(part) for pair in milestones.items() for part in pair))
+    return _project(
+        standings.filter(F.col("yearid") == latest_year)
+        .join(peers, _PEER_GROUP, "left")
+        .join(same_age, ["stat", "age"], "left")
+        .withColumn("milestone", F.explode(targets[F.col("stat")]))
+    )
+
+
+def _project(chases: DataFrame) -> DataFrame:
+    """Projections and chance from the fates of the `peers` and of all of the `same_age`."""
     pace, missing = F.col("pace"), F.col("milestone") - F.col("career_total")
-    needed_steps = F.try_divide(missing, pace) * _STEPS_PER_SEASON
+    out_of_reach = _MAX_SEASONS * _STEPS_PER_SEASON + 1
+    needed = F.least(F.try_divide(missing, pace) * _STEPS_PER_SEASON, F.lit(out_of_reach))
 
     def reached(fate: Column) -> Column:
-        step = F.floor(clamp(needed_steps, 0, _MAX_SEASONS * _STEPS_PER_SEASON + 1)).cast("int")
+        step = F.col("steps_needed").cast("int")
         at_step, beyond = (or_zero(F.get(fate.lasting, place)) for place in (step, step + 1))
         # The step that the need falls into counts in part.
-        return or_zero(at_step + (beyond - at_step) * (needed_steps - step))
+        return at_step + (beyond - at_step) * (F.col("steps_needed") - step)
 
-    def blended(of_peers: Column, of_same_age: Column) -> Column:
+    def blended(weighted_sum: Callable[[Column], Column]) -> Column:
+        peers, same_age = F.col("peers"), F.col("same_age")
         fill_in = FILL_IN_PLAYERS * (pace + 1)
-        filled = or_zero(of_peers) + fill_in * of_same_age / F.col("fate.weight")
-        return filled / (or_zero("peers.weight") + fill_in)
+        filled = or_zero(weighted_sum(peers)) + fill_in * weighted_sum(same_age) / same_age.weight
+        return filled / (or_zero(peers.weight) + fill_in)
 
-    chance = clamp(blended(reached(F.col("peers")), reached(F.col("fate"))), 0, 1)
-    to_come = pace * blended(F.col("peers.worth"), F.col("fate.worth"))
-    return (
-        standings.filter(F.col("yearid") == latest_year)
-        .join(peers, _PEER_GROUP, "left")
-        .join(same_age, ["stat", "age"], "left")
-        .withColumn("milestone", F.explode(targets[F.col("stat")]))
-        .select(
-            "playerid",
-            "stat",
-            "milestone",
-            "age",
-            "career_total",
-            blended(F.col("peers.seasons"), F.col("fate.seasons")).alias("projected_seasons"),
-            (F.col("career_total") + to_come).alias("projected_total"),
-            F.when(missing <= 0, 1.0).otherwise(chance).alias("chance"),
-        )
+    return chases.withColumn("steps_needed", F.greatest(needed, F.lit(0))).select(
+        "playerid",
+        "stat",
+        "milestone",
+        "age",
+        "career_total",
+        blended(lambda fate: fate.seasons).alias("projected_seasons"),
+        (F.col("career_total") + pace * blended(lambda fate: fate.worth)).alias("projected_total"),
+        F.when(missing <= 0, 1.0).otherwise(F.round(blended(reached), 9)).alias("chance"),
     )
 
 

@@ -29,8 +29,12 @@ def pagerank(
     outflow = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outflow")))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     links = snapshot(edges.join(outflow, "src").select("src", "dst", share), size=F.count("*"))
-    state = snapshot(nodes.select("node", F.lit(1.0).alias("mass")), size=F.count("*"))
-    size = links.measured["size"] + state.measured["size"]
+    # The part of a node's mass that it does not pass on.
+    leak = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("leak")
+    start = nodes.join(outflow.withColumnRenamed("src", "node"), "node", "left")
+    state = snapshot(start.select("node", leak, F.lit(1.0).alias("mass")), size=F.count("*"))
+    node_count, scale = state.measured["size"], 1.0
+    size = links.measured["size"] + node_count
     blocks = max(1, math.ceil(size / (rows_per_block or ROWS_PER_BLOCK)))
 
     def block(node: str) -> Column:
@@ -38,25 +42,30 @@ def pagerank(
 
     inner = links.rows.filter(block("src") == block("dst")).withColumn("block", block("dst"))
     crossing = links.rows.filter(block("src") != block("dst"))
+    mass = F.col("mass")
     while True:
+        masses = state.rows.withColumn("mass", mass * scale)
         inflow = (
-            crossing.join(state.rows.select(F.col("node").alias("src"), "mass"), "src")
+            crossing.join(masses.select(F.col("node").alias("src"), mass), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("mass")).alias("inflow"))
+            .agg(F.sum(F.col("share") * mass).alias("inflow"))
         )
         settled = (
-            state.rows.join(inflow, "node", "left")
+            masses.join(inflow, "node", "left")
             .withColumn("block", block("node"))
             .groupBy("block")
             .cogroup(inner.groupBy("block"))
-            .applyInPandas(_settle, "node string, mass double, change double")
+            .applyInPandas(_settle, "node string, leak double, mass double, change double")
         )
         with state:
-            state = snapshot(settled, total=F.sum("mass"), change=F.sum("change"))
+            leaked = F.sum(mass * F.col("leak"))
+            state = snapshot(settled, total=F.sum(mass), change=F.sum("change"), leaked=leaked)
         total = state.measured["total"]
         if blocks == 1 or state.measured["change"] <= tolerance * (1 - damping) * total:
             links.discard()
-            return state.rows.select("node", (F.col("mass") / total).alias("score"))
+            return state.rows.select("node", (mass / total).alias("score"))
+        # At the solution as much leaks out as is put in. Scaling to that saves most passes.
+        scale = node_count / state.measured["leaked"]
 
 
 def _settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
@@ -68,4 +77,4 @@ def _settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     mass, before = nodes["mass"].to_numpy(), 0
     while not np.allclose(mass, before, rtol=1e-14, atol=0):
         mass, before = given + np.bincount(dst, share * mass[src], len(mass)), mass
-    return nodes[["node"]].assign(mass=mass, change=abs(mass - nodes["mass"]))
+    return nodes[["node", "leak"]].assign(mass=mass, change=abs(mass - nodes["mass"]))

@@ -41,18 +41,14 @@ def zero_fill_counts(seasons: DataFrame, counts: Sequence[str] = ("hits", "ab"))
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns and types; those that the rows lack are null."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-        )
-    )
+    nulls = [f"NULL AS {name}" for name in schema.names if name not in present]
+    return rows.selectExpr("*", *nulls).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it fall away."""
-    return conform(spark.range(0), schema).limit(0)
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def broken_rules(rows: DataFrame, keep: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:

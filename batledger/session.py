@@ -18,6 +18,8 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    # Small tables still have a file for every season; keep all cores writing them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A local disk lists one folder per season faster than a listing job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }

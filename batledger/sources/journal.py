@@ -11,7 +11,7 @@ from batledger.sources.locations import Location
 
 DEFAULT_ENTRY = "latest"
 
-_PREFIX = "entry="
+_ENTRY = "entry"
 _COMPLETE = "_COMPLETE"
 
 
@@ -41,9 +41,9 @@ class Journal:
         folder = self.location if entry is None else self._folder(entry)
         if not folder.exists():
             return no_rows(self.location.spark, schema)
-        return folder.read_parquet(schema).select(*schema.names)
+        return folder.read_parquet(schema).drop(_ENTRY)
 
     def _folder(self, entry: str | int) -> Location:
         if not re.fullmatch(r"[\w.-]+", str(entry)):
             raise ValueError(f"An entry name holds only letters, digits, '_', '.', '-': {entry!r}")
-        return self.location / f"{_PREFIX}{entry}"
+        return self.location / f"{_ENTRY}={entry}"

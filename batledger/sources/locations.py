@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,17 +22,17 @@ class Location:
 
     def qualified(self) -> "Location":
         """The same place as an absolute path with its scheme."""
-        system, path = self._resolve()
+        system, path = self._handles
         return Location(self.spark, system.makeQualified(path).toString())
 
     def exists(self) -> bool:
         """Tell whether anything is there."""
-        system, path = self._resolve()
+        system, path = self._handles
         return system.exists(path)
 
     def names(self) -> Iterator[str]:
         """The names in this folder, without those that Spark treats as hidden."""
-        system, path = self._resolve()
+        system, path = self._handles
         for status in system.listStatus(path) if system.exists(path) else ():
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
@@ -38,12 +40,12 @@ class Location:
 
     def touch(self) -> None:
         """Create an empty marker file."""
-        system, path = self._resolve()
+        system, path = self._handles
         system.create(path, True).close()
 
     def make_folder(self) -> None:
         """Create this folder if it is missing."""
-        system, path = self._resolve()
+        system, path = self._handles
         system.mkdirs(path)
 
     def new_subfolder(self, label: str) -> "OwnFolder":
@@ -56,8 +58,9 @@ class Location:
         """Read the Parquet files below this folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _handles(self) -> tuple[JavaObject, JavaObject]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -67,11 +70,11 @@ class OwnFolder(Location):
     def remove(self, first: str | None = None) -> None:
         """Delete the folder, starting with the file named `first` if there is one."""
         for target in (self / first, self) if first else (self,):
-            system, path = target._resolve()
+            system, path = target._handles
             system.delete(path, True)
             system.cancelDeleteOnExit(path)
 
     def remove_on_exit(self) -> None:
         """Have the folder deleted when the application ends."""
-        system, path = self._resolve()
+        system, path = self._handles
         system.deleteOnExit(path)

@@ -96,7 +96,7 @@ class KeyedTable:
 
     def scan(self) -> DataFrame:
         """All rows, with the columns in their declared order."""
-        return self.spark.table(self.name).select(*self.spec.schema.names)
+        return self.spark.table(self.name).to(self.spec.schema)
 
     def scan_partitions(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which `changes` has rows; no others are read."""

@@ -89,6 +89,13 @@ def test_report_and_export_replace_their_earlier_output(awkward_data, awkward_di
     assert all(list(document) == export.PROFILE.names for document in documents)
 
 
+def test_output_folder_with_other_files_is_refused(awkward_data, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        report.write_report(awkward_data.seasons, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_csv_export_rebuilds_both_tables(spark, awkward_data, warehouse, tmp_path):
     original = Warehouse.temporary(spark, awkward_data.seasons, awkward_data.people)
     export.export_csv(original, str(tmp_path))

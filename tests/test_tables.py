@@ -9,7 +9,7 @@ from batledger.functions import rates
 from batledger.jobs.rates import write_rates
 from batledger.operators.shaping import filter_early_era, filter_modern_era, project_metric
 from batledger.schemas import BATTING, DOUBLE, INT, TEXT, layout
-from batledger.sources.scratch import scratch_folder
+from batledger.sources.scratch import scratch_folder, scratch_scope
 from batledger.sources.tables import KeyedTable
 from batledger.sources.warehouse import Warehouse
 from tests.support import frame, local_path, plan_of, stopping, tuples
@@ -144,3 +144,10 @@ def test_one_pass_of_rates_equals_four_column_patches(spark, awkward_data):
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").path.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_scratch_scope_frees_only_what_was_made_inside(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    assert outside.exists() and not inside.exists()
