@@ -37,8 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _setup(args: Arguments) -> None:
-    """Create the namespace and both tables where missing, and show what they hold."""
-    setup.describe_tables(_warehouse(args)).show(100, truncate=False)
+    """Create both tables where missing, finish any stopped write, and show what they hold."""
+    setup.describe_tables(_warehouse(args).ensure()).show(100, truncate=False)
 
 
 def _reset(args: Arguments) -> None:
@@ -168,7 +168,7 @@ def _spark(args: Arguments) -> SparkSession:
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(_spark(args), args.namespace, args.warehouse, args.table).ensure()
+    return Warehouse(_spark(args), args.namespace, args.warehouse, args.table).open()
 
 
 def _lines(args: Arguments, path: str) -> DataFrame:

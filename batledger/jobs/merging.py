@@ -65,7 +65,10 @@ def _merge_and_log(
 
 
 def patch_cells(warehouse: Warehouse, patches: DataFrame, load_id: str = DEFAULT_ENTRY) -> None:
-    """Set each patched cell to its newest value, and quarantine invalid patches."""
+    """Set each patched cell to the newest of these patches, and quarantine invalid ones.
+
+    No write times are kept between calls; `refresh.refresh_rates` does that for a running feed.
+    """
     warehouse.quarantine("patches").write(load_id, invalid_patches(patches))
     with snapshot(winning_patches(patches)) as winners:
         warehouse.seasons.merge(winners.rows, lambda stored: apply_patches(stored, winners.rows))

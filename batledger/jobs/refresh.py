@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batledger import schemas
@@ -35,25 +35,22 @@ def refresh_rates(warehouse: Warehouse, patches: DataFrame, until: datetime | No
 
     The first run computes the rates of the whole table; later runs rewrite only the seasons they
     touch and log how the rates moved. The position advances last, so a stopped run is simply
-    repeated. A patch that arrives late never overrides a newer write from an earlier run.
+    repeated. A patch that arrives late never overrides a newer write from an earlier run. The feed
+    must be complete up to the end of a run: nothing received before it is looked at again.
     """
     positions = warehouse.location / "positions" / "rates_refresh"
     start = max(map(int, positions.names()), default=None)
-    received = F.unix_micros("received_at")
-    if start is not None:
-        patches = patches.filter(F.col("received_at") >= F.timestamp_micros(F.lit(start)))
-    if until:
-        end = (until.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
-    else:
-        end = patches.agg(F.max(received) + 1).first()[0]
-    if end is None or (start is not None and end <= start):
+    pending = patches if start is None else patches.filter(~_received_before(start))
+    end = _end_of_run(pending, until)
+    if start is not None and end <= start:
         return
 
-    arrived = patches.filter(F.col("received_at") < F.timestamp_micros(F.lit(end)))
-    warehouse.quarantine("patches").write(f"refresh-{start}", invalid_patches(arrived))
-    history = warehouse.journal("cell_writes")
     # Entries are named after the run's start, so a repeat with a later end replaces them.
-    newest = history.write(f"from-{start}", winning_patches(arrived))
+    entry = "refresh-first" if start is None else f"refresh-{start}"
+    arrived = pending.filter(_received_before(end))
+    warehouse.quarantine("patches").write(entry, invalid_patches(arrived))
+    history = warehouse.journal("cell_writes")
+    newest = history.write(entry, winning_patches(arrived))
     if start is None:
         table = warehouse.seasons
         table.rewrite(
@@ -61,11 +58,22 @@ def refresh_rates(warehouse: Warehouse, patches: DataFrame, until: datetime | No
         )
     else:
         rivals = history.read(newest.schema).join(newest.select(*CELL_KEY), CELL_KEY, "left_semi")
-        winners = latest(rivals, CELL_KEY, WRITE_ORDER).filter(received >= start)
+        winners = latest(rivals, CELL_KEY, WRITE_ORDER).filter(~_received_before(start))
         _patch_touched_seasons(warehouse, winners, f"{start}-{end}")
     (positions / str(end)).touch()
 
 
+def _received_before(position: int) -> Column:
+    return F.col("received_at") < F.timestamp_micros(F.lit(position))
+
+
+def _end_of_run(pending: DataFrame, until: datetime | None) -> int:
+    """The position, in microseconds since the epoch, before which this run stops."""
+    if until:
+        return (until.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
+    return pending.agg(F.unix_micros(F.max("received_at")) + 1).first()[0] or 0
+
+
 def _patch_touched_seasons(warehouse: Warehouse, winners: DataFrame, run: str) -> None:
     table, log = warehouse.seasons, warehouse.journal("rate_changes")
     table.recover()

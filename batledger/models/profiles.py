@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batledger.functions.columns import or_zero
 from batledger.operators.clustering import k_means
 from batledger.operators.neighbours import nearest_neighbours
 from batledger.sources.datasets import Datasets
@@ -23,7 +24,7 @@ def career_profiles(seasons: DataFrame) -> DataFrame:
         .groupBy(F.col("playerid").alias("id"))
         .agg(F.sum("ab").alias("ab"), *rates)
         .filter(F.col("ab") >= ESTABLISHED_AT_BATS),
-        means=F.array(*map(F.avg, PROFILE_COUNTS)),
+        means=F.array(*(or_zero(F.avg(name)) for name in PROFILE_COUNTS)),
         scales=F.array(*map(_scale, PROFILE_COUNTS)),
     )
     axes = zip(PROFILE_COUNTS, careers.measured["means"], careers.measured["scales"])

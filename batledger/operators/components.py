@@ -6,7 +6,6 @@ and those links form a much smaller graph that is contracted in turn. Roots are
 so the number of passes grows with the logarithm of the graph's size and not with its diameter.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batledger.operators.sizing import task_count
 from batledger.sources.scratch import materialize, snapshot
 
 EDGES_PER_TASK = 1_000_000
 
+_EDGES_WORTH_A_TASK = 20_000
+
+# Members and groups are nodes of one graph; a prefix keeps their names apart.
 _MEMBER, _GROUP = "m", "g"
 
 
@@ -39,7 +42,7 @@ def connected_members(
 
 def _roots(edges: DataFrame, edge_count: int, edges_per_task: int, depth: int) -> DataFrame:
     """Map each `node` of the edges `a`-`b` to a `root` that its whole component shares."""
-    tasks = max(1, math.ceil(edge_count / edges_per_task))
+    tasks = task_count(edges.sparkSession, edge_count, edges_per_task, _EDGES_WORTH_A_TASK)
     merged = (
         edges.repartitionByRange(tasks, "a", "b")
         .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(depth)) for end in "ab"})
@@ -76,6 +79,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
 
+    # Hook each root under a lower one that it touches, then flatten the chains, until none differ.
     parent = np.arange(len(ranks))
     while (apart := parent[a] != parent[b]).any():
         a, b = parent[a[apart]], parent[b[apart]]

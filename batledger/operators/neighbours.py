@@ -6,7 +6,6 @@ the cells within that radius. Inside a task the same tree is used again to searc
 of one vector are searched for once.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batledger.operators.keys import top_rows
+from batledger.operators.sizing import task_count
 from batledger.schemas import INT
 from batledger.sources.scratch import materialize, snapshot
 
@@ -128,8 +128,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int | None = None
 
 
 def _cell_tree(vectors: DataFrame, count: int, cell_points: int) -> _Tree:
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    cells = max(1, math.ceil(count / cell_points), min(cores, count // _LEAF_POINTS))
+    cells = task_count(vectors.sparkSession, count, cell_points, _LEAF_POINTS)
     size = min(cells, _MAX_CELLS) * _SAMPLE_PER_CELL
     sample = vectors.select("vector").sample(min(1.0, size / max(count, 1)), seed=0).collect()
     return _Tree.grow(np.array([row.vector for row in sample]), _SAMPLE_PER_CELL)

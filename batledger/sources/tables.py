@@ -5,7 +5,8 @@ in full beside the table and marked ready before any of the table is overwritten
 before the mark, the table is untouched; if it stops after, the next writer finishes the
 overwrite from the staged copy. Either way no row is lost or doubled.
 
-A table takes one writer at a time, and readers are not isolated from an overwrite in progress.
+A table takes one writer at a time. Readers never repair it, since they cannot tell a stopped
+writer from a busy one; a scan is refused until the overwrite is finished.
 """
 
 import re
@@ -58,8 +59,8 @@ class KeyedTable:
         self.location = root / spec.name
         self._staging = root / "staging" / spec.name
 
-    def ensure(self) -> None:
-        """Register the table if the catalog lacks it, keeping the rows of earlier sessions."""
+    def register(self) -> None:
+        """Add the table to the catalog if it is missing, keeping the rows of earlier sessions."""
         partition_by = self.spec.partition_by
         if self.spark.catalog.tableExists(self.name):
             self._check_registration()
@@ -70,7 +71,6 @@ class KeyedTable:
                 f"USING parquet {partitioning} {location_clause(self.location)}"
             )
         self.location.make_folder()
-        self.recover()
         self._refresh()
 
     def unregister(self) -> None:
@@ -79,23 +79,23 @@ class KeyedTable:
 
     def drop(self) -> None:
         """Empty the table and take it out of the catalog."""
-        self.ensure()
-        writer = no_rows(self.spark, self.spec.schema).write.mode("overwrite")
-        if self.spec.partition_by:
-            writer = writer.partitionBy(self.spec.partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(self.location.path)
+        self.register()
+        self.recover()
+        self._overwrite(no_rows(self.spark, self.spec.schema), "static")
         self.unregister()
 
     def recover(self) -> None:
         """Finish an overwrite that an earlier run staged but did not complete."""
-        for name in self._staging.names():
-            staged = self._staging / name
-            if (staged / _READY).exists() and not (staged / _REPLAYED).exists():
-                self._overwrite(staged.read_parquet(self.spec.schema))
-                (staged / _REPLAYED).touch()
+        for staged in self._unfinished():
+            self._overwrite(staged.read_parquet(self.spec.schema))
+            (staged / _REPLAYED).touch()
 
     def scan(self) -> DataFrame:
         """All rows, with the columns in their declared order."""
+        if self._unfinished():
+            raise RuntimeError(
+                f"{self.name} is being overwritten. If that job has stopped, run it or setup again."
+            )
         return self.spark.table(self.name).to(self.spec.schema)
 
     def scan_partitions(self, changes: DataFrame) -> DataFrame:
@@ -171,11 +171,16 @@ class KeyedTable:
         self._overwrite(staged.read_parquet(self.spec.schema))
         staged.remove(first=_READY)
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _unfinished(self) -> list[Location]:
+        copies = (self._staging / name for name in self._staging.names())
+        ready = (copy for copy in copies if (copy / _READY).exists())
+        return [copy for copy in ready if not (copy / _REPLAYED).exists()]
+
+    def _overwrite(self, rows: DataFrame, partitions: str = "dynamic") -> None:
         writer = conform(rows, self.spec.schema).write.mode("overwrite")
         if self.spec.partition_by:
             writer = writer.partitionBy(self.spec.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        writer.option("partitionOverwriteMode", partitions).parquet(self.location.path)
         self._refresh()
 
     def _refresh(self) -> None:

@@ -41,7 +41,7 @@ class Warehouse:
     ) -> "Warehouse":
         """A warehouse in scratch space, for trying a job on copies of already keyed tables."""
         folder = scratch_folder(spark, "warehouse")
-        warehouse = cls(spark, f"batledger_{uuid4().hex}", folder.path).ensure()
+        warehouse = cls(spark, f"batledger_{uuid4().hex}", folder.path).open()
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(warehouse._leave_catalog)
         if seasons is not None:
@@ -50,11 +50,18 @@ class Warehouse:
             warehouse.people.fill(people)
         return warehouse
 
-    def ensure(self) -> "Warehouse":
-        """Create the namespace and both tables where missing. Existing rows are kept."""
+    def open(self) -> "Warehouse":
+        """Create the namespace and both tables where missing. Safe beside a running writer."""
         self._ensure_namespace()
-        self.seasons.ensure()
-        self.people.ensure()
+        self.seasons.register()
+        self.people.register()
+        return self
+
+    def ensure(self) -> "Warehouse":
+        """Like `open`, and also finish the writes of stopped jobs. Existing rows are kept."""
+        self.open()
+        self.seasons.recover()
+        self.people.recover()
         return self
 
     def reset(self) -> "Warehouse":
@@ -62,12 +69,12 @@ class Warehouse:
         self._ensure_namespace()
         self.seasons.drop()
         self.people.drop()
-        return self.ensure()
+        return self.open()
 
-    def ensure_table(self, spec: TableSpec) -> KeyedTable:
+    def open_table(self, spec: TableSpec) -> KeyedTable:
         """A further table of this namespace, created if missing."""
         table = self._table(spec)
-        table.ensure()
+        table.register()
         return table
 
     def journal(self, name: str) -> Journal:

@@ -9,6 +9,7 @@ from batledger.functions.eras import MICROS_PER_DAY, utc_week_start
 from batledger.functions.rates import batting_avg
 from batledger.operators.keys import latest
 from batledger.schemas import (
+    COUNTS,
     DATE,
     DOUBLE,
     INSTANT,
@@ -78,7 +79,7 @@ def follow_revision_activity(
     warehouse: Warehouse, records: DataFrame, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table `revision_activity` current: revised, late and keyless records per week."""
-    table, key = warehouse.ensure_table(REVISION_ACTIVITY), REVISION_ACTIVITY.key
+    table, key = warehouse.open_table(REVISION_ACTIVITY), REVISION_ACTIVITY.key
     delay = F.unix_micros("delivered_at") - F.unix_micros("revised_at")
     weeks = (
         records.select("record_id", *STINT_KEY, "lgid", "revised_at", "delivered_at")
@@ -102,14 +103,14 @@ def follow_revision_activity(
 
 def revision_activity(warehouse: Warehouse) -> DataFrame:
     """The weekly figures as of the last batch."""
-    return warehouse.ensure_table(REVISION_ACTIVITY).scan()
+    return warehouse.open_table(REVISION_ACTIVITY).scan()
 
 
 def stream_enriched_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batting record exactly once, with names and average, after all have streamed in."""
     data = Datasets(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    records = replay(data.records, "delivered_at")
+    records = replay(data.records.drop(*set(COUNTS) - {"ab", "hits"}), "delivered_at")
     await_all(follow_enriched_records(warehouse, records, data.people, data.teams))
     return enriched_records(warehouse)
 
@@ -117,6 +118,6 @@ def stream_enriched_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's weekly revision figures after all batting records have streamed in."""
     warehouse = Warehouse.temporary(spark)
-    records = replay(Datasets(spark, data_dir).records, "delivered_at")
+    records = replay(Datasets(spark, data_dir).records.drop(*COUNTS), "delivered_at")
     await_all(follow_revision_activity(warehouse, records))
     return revision_activity(warehouse)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batledger.functions.columns import all_present, or_zero, wide
 from batledger.functions.eras import decade
-from batledger.functions.rates import RATE_NAMES, rate_terms
+from batledger.functions.rates import RATE_NAMES, RATE_OPERANDS, rate_terms
 from batledger.operators.keys import REVISION_ORDER, current_stints, old_and_new_versions, top_rows
 from batledger.schemas import DOUBLE, INT, LONG, SEASON_KEY, STINT_KEY, TEXT, layout
 from batledger.sources.datasets import Datasets
@@ -40,7 +40,7 @@ class SeasonTotals:
             (LONG, " ".join([*amounts, "last_batch"])),
             (DOUBLE, " ".join(rates)),
         )
-        self.table = warehouse.ensure_table(TableSpec(name, schema, _KEY, partition_by="decade"))
+        self.table = warehouse.open_table(TableSpec(name, schema, _KEY, partition_by="decade"))
         self._versions = warehouse.journal(f"{name}_versions")
         self._amounts, self._rates = amounts, rates
 
@@ -115,7 +115,7 @@ def follow_home_run_leaders(
     a player who had left the board.
     """
     totals = SeasonTotals(warehouse, "home_run_totals", {"hr": F.col("hr")}, {})
-    board = warehouse.ensure_table(HOME_RUN_BOARD)
+    board = warehouse.open_table(HOME_RUN_BOARD)
 
     def publish(batch_id: int, versions: DataFrame) -> None:
         touched = totals.table.partitions_of(totals.add_batch(batch_id, versions))
@@ -130,20 +130,23 @@ def follow_home_run_leaders(
 
 def home_run_board(warehouse: Warehouse) -> DataFrame:
     """The board as of the last batch."""
-    return warehouse.ensure_table(HOME_RUN_BOARD).scan()
+    return warehouse.open_table(HOME_RUN_BOARD).scan()
+
+
+def _replayed(data: Datasets, *counts: str) -> DataFrame:
+    needed = data.records.select(*STINT_KEY, *REVISION_ORDER, "delivered_at", *counts)
+    return replay(needed, "delivered_at")
 
 
 def stream_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's totals and rates after all batting records have streamed in."""
     warehouse = Warehouse.temporary(spark)
-    records = replay(Datasets(spark, data_dir).records, "delivered_at")
-    await_all(follow_season_rates(warehouse, records))
+    await_all(follow_season_rates(warehouse, _replayed(Datasets(spark, data_dir), *RATE_OPERANDS)))
     return season_rates(warehouse)
 
 
 def stream_home_run_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year's home-run top ten after all batting records have streamed in."""
     warehouse = Warehouse.temporary(spark)
-    records = replay(Datasets(spark, data_dir).records, "delivered_at")
-    await_all(follow_home_run_leaders(warehouse, records))
+    await_all(follow_home_run_leaders(warehouse, _replayed(Datasets(spark, data_dir), "hr")))
     return home_run_board(warehouse)

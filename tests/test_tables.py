@@ -101,6 +101,8 @@ def test_stop_that_loses_a_partition_is_repaired_by_the_next_session(spark, ware
         table.upsert_columns(patch(spark, ("a", 2000, 0.5)))
     # The worst moment to stop: the old partition is gone and the new one is not yet in place.
     shutil.rmtree(local_path(table.location) / "yearid=2000")
+    with pytest.raises(RuntimeError, match="being overwritten"):
+        warehouse.open().seasons.scan()
 
     repaired = in_later_session(warehouse).seasons
     assert content(repaired) == [STORED[0], ("a", 2000, 3, 0.5), STORED[2]]
