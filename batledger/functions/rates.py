@@ -119,7 +119,7 @@ def row_rates(prefix: str = "") -> dict[str, Column]:
     return {prefix + name: rate for name, rate in zip(RATE_NAMES, rates)}
 
 
-def rate_terms() -> dict[str, tuple[Column, Column]]:
+def _rate_terms() -> dict[str, tuple[Column, Column]]:
     """Each rate's numerator and denominator."""
     return {
         "batting_avg": (wide("hits"), wide("ab")),
@@ -149,4 +149,18 @@ def pooled_obp() -> Column:
 
 def pooled_rates() -> list[Column]:
     """Aggregates: the three rates of a group of records, under their usual names."""
-    return [pooled(*terms).alias(name) for name, terms in rate_terms().items()]
+    return [pooled(*terms).alias(name) for name, terms in _rate_terms().items()]
+
+
+def rate_parts() -> dict[str, Column]:
+    """What a record adds to each pooled rate's numerator and denominator, to be summed in steps."""
+    return {
+        f"{name}_{part}": F.when(all_present(terms), term)
+        for name, terms in _rate_terms().items()
+        for part, term in zip(("numerator", "denominator"), terms)
+    }
+
+
+def rates_of_parts() -> dict[str, Column]:
+    """The pooled rates, from columns that hold the sums of `rate_parts`."""
+    return {name: F.try_divide(f"{name}_numerator", f"{name}_denominator") for name in RATE_NAMES}

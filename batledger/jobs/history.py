@@ -1,11 +1,20 @@
 """The history of every stint's figures, as a type 2 slowly changing dimension."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batledger.functions.columns import all_present, or_zero
+from batledger.operators.hot_keys import split_by_heat
 from batledger.operators.keys import REVISION_ORDER, latest
-from batledger.operators.sequences import Sequences, following, previous, remaining_sum, running_sum
+from batledger.operators.sequences import (
+    along_sequences,
+    following,
+    previous,
+    remaining_sum,
+    running_sum,
+)
 from batledger.schemas import BATTING, STINT_FIGURES, STINT_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.outputs import replace_output
@@ -18,15 +27,18 @@ def stint_versions(records: DataFrame) -> DataFrame:
     A record that repeats the figures before it extends that version; `records` counts how many a
     version covers. `valid_to` is null for the current one. Delivery order plays no role.
     """
-    keyed = records.filter(all_present(STINT_KEY))
-    revisions = Sequences(STINT_KEY, REVISION_ORDER, sized_by=keyed)
-    compared = revisions.measure(
-        latest(keyed, ["record_id"], ["revised_at"]),
+    return split_by_heat(records.filter(all_present(STINT_KEY)), STINT_KEY, _versions)
+
+
+def _versions(records: DataFrame, is_hot: bool) -> DataFrame:
+    along_revisions = partial(along_sequences, key=STINT_KEY, order=REVISION_ORDER, are_long=is_hot)
+    compared = along_revisions(
+        latest(records, [*STINT_KEY, *REVISION_ORDER], ["delivered_at"]),
         before=previous(*STINT_FIGURES),
         records_left=remaining_sum(F.lit(1)),
     )
     starts = compared.filter(~F.struct(*STINT_FIGURES).eqNullSafe(F.col("before"))).drop("before")
-    versions = revisions.measure(
+    versions = along_revisions(
         starts, version_no=running_sum(F.lit(1)), after=following("revised_at", "records_left")
     )
     return versions.select(

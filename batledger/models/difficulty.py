@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batledger.functions.rates import has_sound_average, pooled
 from batledger.operators.effects import group_effects
-from batledger.operators.keys import current_stints
+from batledger.operators.hot_keys import per_player
 from batledger.schemas import LEAGUE_SEASON_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import snapshot
@@ -14,18 +14,13 @@ from batledger.sources.scratch import snapshot
 PRIOR_AT_BATS = 300
 
 
-def neutral_averages(stints: DataFrame) -> DataFrame:
+def neutral_averages(records: DataFrame) -> DataFrame:
     """Per league season, its own average and what an average batter would have hit there.
 
     A stint's average is modelled as the overall average plus the player's skill plus the league
     season's ease. Players who appear in several league seasons tie the scale together.
     """
-    cells = snapshot(
-        stints.filter(F.col("lgid").isNotNull() & has_sound_average())
-        .groupBy("playerid", *LEAGUE_SEASON_KEY)
-        .agg(F.count("*").alias("stints"), F.sum("ab").alias("ab"), F.sum("hits").alias("hits")),
-        average=pooled("hits", "ab"),
-    )
+    cells = snapshot(per_player(records, _league_totals), average=pooled("hits", "ab"))
     average = cells.measured["average"] or 0.0
     surplus = {"weight": F.col("ab"), "weighted_value": F.col("hits") - average * F.col("ab")}
     ease = group_effects(
@@ -40,6 +35,14 @@ def neutral_averages(stints: DataFrame) -> DataFrame:
     )
 
 
+def _league_totals(stints: DataFrame) -> DataFrame:
+    return (
+        stints.filter(F.col("lgid").isNotNull() & has_sound_average())
+        .groupBy("playerid", *LEAGUE_SEASON_KEY)
+        .agg(F.count("*").alias("stints"), F.sum("ab").alias("ab"), F.sum("hits").alias("hits"))
+    )
+
+
 def league_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an average batter would hit in each league and season."""
-    return neutral_averages(current_stints(Datasets(spark, data_dir).records))
+    return neutral_averages(Datasets(spark, data_dir).records)

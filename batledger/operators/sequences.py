@@ -12,12 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batledger.functions.columns import ColumnOrName, as_column, or_zero
-from batledger.sources.scratch import materialize, snapshot
+from batledger.sources.scratch import materialize
 
-# Sequences with more rows than this are spread over tasks.
-LONG_SEQUENCE = 100_000
-
-_SAMPLED_PER_LONG_SEQUENCE = 200
 _BLOCK = "_block"
 
 
@@ -87,35 +83,15 @@ def following(*columns: str) -> Measure:
     return _Neighbour(F.struct(*columns), looks_ahead=True)
 
 
-class Sequences:
-    """The sequences formed by a non-null `key`, each in an `order` without ties.
+def along_sequences(
+    rows: DataFrame, key: list[str], order: list[str], are_long: bool, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure along the sequences of a non-null `key`, in a tie-free `order`.
 
-    Which of them are long is estimated once, from a sample of `sized_by`. Any frame with about as
-    many rows per key as those to be measured will do: the estimate picks the method for each
-    sequence and has no bearing on the result.
+    `hot_keys.split_by_heat` tells the long sequences from the others. An empty key makes one
+    sequence of all rows.
     """
-
-    def __init__(self, key: list[str], order: list[str], sized_by: DataFrame):
-        self.key, self.order = key, order
-        share = min(1.0, _SAMPLED_PER_LONG_SEQUENCE / LONG_SEQUENCE)
-        sizes = sized_by.select(*key).sample(share, seed=0).groupBy(*key).count()
-        long_ones = sizes.filter(F.col("count") > share * LONG_SEQUENCE).select(*key).dropna()
-        self._long = snapshot(long_ones, found=F.count("*"))
-
-    def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
-        if not self._long.measured["found"]:
-            return _windowed(rows, self.key, self.order, measures)
-        short = rows.join(self._long.rows, self.key, "left_anti")
-        long = rows.join(self._long.rows, self.key, "left_semi")
-        return _windowed(short, self.key, self.order, measures).unionByName(
-            _blockwise(long, self.key, self.order, measures)
-        )
-
-
-def along_all_rows(rows: DataFrame, order: list[str], **measures: Measure) -> DataFrame:
-    """Add measures along a single sequence made of all rows, in an `order` without ties."""
-    return _blockwise(rows, [], order, measures)
+    return (_blockwise if are_long else _windowed)(rows, key, order, measures)
 
 
 def _windowed(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from batledger.functions.columns import total, wide
 from batledger.functions.rates import batting_avg, total_bases
-from batledger.operators.keys import current_stints, top_rows
+from batledger.operators.hot_keys import per_player
+from batledger.operators.keys import top_rows
 from batledger.sources.datasets import Datasets
 
 STREAK_AT_BATS = 300
@@ -54,7 +55,7 @@ def hitting_streaks(seasons: DataFrame) -> DataFrame:
 
 def peak_five_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's best five-year stretch by total bases."""
-    return best_stretches(current_stints(Datasets(spark, data_dir).records))
+    return per_player(Datasets(spark, data_dir).records, best_stretches)
 
 
 def season_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,43 @@
 """Players changing teams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batledger.operators.hot_keys import split_by_heat
 from batledger.operators.keys import current_stints
 from batledger.operators.pagerank import pagerank
-from batledger.operators.sequences import Sequences, previous
-from batledger.schemas import SEASON_KEY, STINT_KEY
+from batledger.operators.sequences import along_sequences, previous
+from batledger.schemas import PLAYER_KEY, SEASON_KEY, STINT_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
 
-def _with_previous_team(stints: DataFrame, sequences: Sequences) -> DataFrame:
+def _with_previous_team(
+    records: DataFrame, within: list[str], stints_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Each stint's team as `to_team`, and that of the stint before it as `from_team`."""
-    return sequences.measure(stints.select(*STINT_KEY, "teamid"), before=previous("teamid")).select(
+    order = [name for name in STINT_KEY if name not in within]
+
+    def link(part: DataFrame, is_hot: bool) -> DataFrame:
+        stints = stints_of(part).select(*STINT_KEY, "teamid")
+        return along_sequences(stints, within, order, is_hot, before=previous("teamid"))
+
+    return split_by_heat(records, within, link).select(
         *SEASON_KEY, F.col("before.teamid").alias("from_team"), F.col("teamid").alias("to_team")
     )
 
 
+def _stints_with_a_team(records: DataFrame) -> DataFrame:
+    return current_stints(records).filter(F.col("teamid").isNotNull())
+
+
 def franchise_moves(records: DataFrame, teams: DataFrame) -> DataFrame:
     """Changes of team within a season, counted per pair of franchises; null is an unknown one."""
-    seasons = Sequences(SEASON_KEY, ["stint"], sized_by=records)
     owners = teams.select("yearid", "teamid", "franchid")
     return (
-        _with_previous_team(current_stints(records), seasons)
+        _with_previous_team(records, SEASON_KEY, current_stints)
         .filter(F.col("from_team") != F.col("to_team"))
         .join(owners.toDF("yearid", "from_team", "from_franchid"), ["yearid", "from_team"], "left")
         .join(owners.toDF("yearid", "to_team", "to_franchid"), ["yearid", "to_team"], "left")
@@ -39,11 +53,9 @@ def franchise_moves(records: DataFrame, teams: DataFrame) -> DataFrame:
 
 def team_pull(records: DataFrame) -> DataFrame:
     """Each team's moves in and out, and its PageRank in the network that the moves form."""
-    careers = Sequences(["playerid"], ["yearid", "stint"], sized_by=records)
-    with_team = current_stints(records).filter(F.col("teamid").isNotNull())
     # Stints that are no move stay in, with weight 0, so that every team is a node.
     flows = materialize(
-        _with_previous_team(with_team, careers)
+        _with_previous_team(records, PLAYER_KEY, _stints_with_a_team)
         .groupBy(F.col("from_team").alias("src"), F.col("to_team").alias("dst"))
         .agg(F.count_if(F.col("from_team") != F.col("to_team")).alias("weight"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from batledger.functions.columns import total, wide
 from batledger.functions.rates import RATE_NAMES, pooled_rates
+from batledger.operators.hot_keys import per_player
 from batledger.operators.keys import current_stints, top_ranks
 from batledger.schemas import HEADLINE_COUNTS, LEAGUE_SEASON_KEY, TEAM_SEASON_KEY
 from batledger.sources.datasets import Datasets
@@ -17,13 +18,19 @@ PLATE_APPEARANCE_COUNTS = ["ab", "bb", "hbp", "sh", "sf"]
 QUALIFYING_PA_PER_TEN_GAMES = 31
 
 
-def rate_leaders(stints: DataFrame, teams: DataFrame, places: int = 10) -> DataFrame:
-    """The best qualified batters of each league and season in each rate."""
-    schedules = teams.groupBy(*LEAGUE_SEASON_KEY).agg(F.max("games").alias("scheduled"))
-    qualified = (
+def _league_lines(stints: DataFrame) -> DataFrame:
+    return (
         stints.filter(F.col("lgid").isNotNull())
         .groupBy(*LEAGUE_SEASON_KEY, "playerid")
         .agg(sum(map(total, PLATE_APPEARANCE_COUNTS)).alias("pa"), *pooled_rates())
+    )
+
+
+def rate_leaders(records: DataFrame, teams: DataFrame, places: int = 10) -> DataFrame:
+    """The best qualified batters of each league and season in each rate."""
+    schedules = teams.groupBy(*LEAGUE_SEASON_KEY).agg(F.max("games").alias("scheduled"))
+    qualified = (
+        per_player(records, _league_lines)
         .join(materialize(schedules), LEAGUE_SEASON_KEY)
         .filter(10 * F.col("pa") >= QUALIFYING_PA_PER_TEN_GAMES * wide("scheduled"))
     )
@@ -54,7 +61,7 @@ def all_time_leaders(
 def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league season's top ten in average, slugging and on-base percentage."""
     data = Datasets(spark, data_dir)
-    return rate_leaders(current_stints(data.records), data.teams)
+    return rate_leaders(data.records, data.teams)
 
 
 def franchise_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batledger.functions.rates import slugging
-from batledger.operators.sequences import Sequences, along_all_rows, remaining_sum, running_sum
+from batledger.operators.hot_keys import split_by_heat
+from batledger.operators.sequences import along_sequences, remaining_sum, running_sum
 from batledger.operators.shaping import regulars
 from batledger.schemas import LEAGUE_SEASON_KEY, SEASON_KEY
 from batledger.sources.datasets import Datasets
@@ -23,16 +24,17 @@ def slugging_standings(seasons: DataFrame) -> DataFrame:
         .dropna(subset=["lgid", "slg"])
     )
     tallies = materialize(rated.groupBy(*LEAGUE_SEASON_KEY, "slg").agg(F.count("*").alias("tied")))
+    standings = split_by_heat(tallies, LEAGUE_SEASON_KEY, _league_standings)
     return (
-        rated.join(materialize(_league_standings(tallies)), [*LEAGUE_SEASON_KEY, "slg"])
+        rated.join(materialize(standings), [*LEAGUE_SEASON_KEY, "slg"])
         .join(materialize(_all_time_places(tallies)), "slg")
         .select(*SEASON_KEY, "lgid", "slg", "peers", "percentile", "all_time_place")
     )
 
 
-def _league_standings(tallies: DataFrame) -> DataFrame:
-    leagues = Sequences(LEAGUE_SEASON_KEY, ["slg"], sized_by=tallies)
-    counted = leagues.measure(tallies, at_most=running_sum("tied"), at_least=remaining_sum("tied"))
+def _league_standings(tallies: DataFrame, is_hot: bool) -> DataFrame:
+    counts = {"at_most": running_sum("tied"), "at_least": remaining_sum("tied")}
+    counted = along_sequences(tallies, LEAGUE_SEASON_KEY, ["slg"], is_hot, **counts)
     lower = F.col("at_most") - F.col("tied")
     peers = lower + F.col("at_least")
     percentile = F.coalesce(F.try_divide(lower, peers - 1), F.lit(0.0))
@@ -43,7 +45,7 @@ def _league_standings(tallies: DataFrame) -> DataFrame:
 
 def _all_time_places(tallies: DataFrame) -> DataFrame:
     values = tallies.groupBy("slg").agg(F.sum("tied").alias("tied"))
-    counted = along_all_rows(values, ["slg"], at_least=remaining_sum("tied"))
+    counted = along_sequences(values, [], ["slg"], are_long=True, at_least=remaining_sum("tied"))
     return counted.select("slg", (F.col("at_least") - F.col("tied") + 1).alias("all_time_place"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batledger.functions.columns import all_of, or_zero, total
 from batledger.functions.printing import batting_avg_by_hand, batting_avg_rounded
 from batledger.functions.rates import batting_avg, obp_early, obp_modern, pooled
-from batledger.operators.keys import current_stints
+from batledger.operators.hot_keys import per_player
 from batledger.operators.shaping import filter_modern_era, regulars
 from batledger.schemas import SEASON_KEY
 from batledger.sources.datasets import Datasets
@@ -66,7 +66,7 @@ def formula_gaps(seasons: DataFrame) -> DataFrame:
 
 def stint_collapse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What traded players lose when only their last stint of a season is stored."""
-    return collapse_losses(current_stints(Datasets(spark, data_dir).records))
+    return per_player(Datasets(spark, data_dir).records, collapse_losses)
 
 
 def batting_avg_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,26 @@
 """Batting levels of leagues and other large groups, with subtotals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batledger.functions.columns import total
 from batledger.functions.eras import decade
 from batledger.functions.people import BATTING_HANDS
-from batledger.functions.rates import pooled, pooled_obp, pooled_rates, pooled_slugging
-from batledger.operators.keys import current_stints
+from batledger.functions.rates import (
+    pooled,
+    pooled_obp,
+    pooled_slugging,
+    rate_parts,
+    rates_of_parts,
+)
+from batledger.operators.hot_keys import per_player
 from batledger.schemas import LEAGUE_SEASON_KEY
 from batledger.sources.datasets import Datasets
 
-# The names of the cube over (yearid, lgid), indexed by grouping id.
-LEVELS = ["league_season", "season", "league", "all"]
+# The levels of the cube over (yearid, lgid) and their columns, in the order of their grouping ids.
+LEVELS = {"league_season": ["yearid", "lgid"], "season": ["yearid"], "league": ["lgid"], "all": []}
+
+_SUMMED_COUNTS = ["ab", "hits", "hr"]
 
 UNKNOWN = "unknown"
 
@@ -26,15 +34,45 @@ def league_levels(batting: DataFrame) -> DataFrame:
     )
 
 
-def league_subtotals(stints: DataFrame) -> DataFrame:
-    """Players, counts and rates by league and year; `level` tells subtotals from null leagues."""
-    cube = stints.cube(*LEAGUE_SEASON_KEY).agg(
-        F.lit(LEVELS)[F.grouping_id().cast("int")].alias("level"),
-        F.countDistinct("playerid").alias("players"),
-        *(total(name).alias(name) for name in ("ab", "hits", "hr")),
-        *pooled_rates(),
+def league_subtotals(records: DataFrame) -> DataFrame:
+    """Players, counts and rates by league and year; `level` tells subtotals from null leagues.
+
+    Each player is counted on just one of their lines per group, which makes even the distinct
+    players a plain sum. The subtotals are then taken from the few league seasons alone.
+    """
+    lines = per_player(records, _counted_lines)
+    sums = [F.sum(name).alias(name) for name in (*LEVELS, *_SUMMED_COUNTS, *rate_parts())]
+    place = F.col("grouping").cast("int")
+    return (
+        lines.groupBy(*LEAGUE_SEASON_KEY)
+        .agg(*sums)
+        .cube(*LEAGUE_SEASON_KEY)
+        .agg(F.grouping_id().alias("grouping"), *sums)
+        .select(
+            F.lit(list(LEVELS))[place].alias("level"),
+            *LEAGUE_SEASON_KEY,
+            F.array(*LEVELS)[place].alias("players"),
+            *_SUMMED_COUNTS,
+            *(rate.alias(name) for name, rate in rates_of_parts().items()),
+        )
     )
-    return cube.select("level", *(name for name in cube.columns if name != "level"))
+
+
+def _counted_lines(stints: DataFrame) -> DataFrame:
+    """A player's sums per league season and, per level, a 1 on the line that counts the player."""
+    lines = stints.groupBy("playerid", *LEAGUE_SEASON_KEY).agg(
+        *(total(name).alias(name) for name in _SUMMED_COUNTS),
+        *(F.sum(part).alias(name) for name, part in rate_parts().items()),
+    )
+
+    def is_first(group: list[str]) -> Column:
+        others = [name for name in LEAGUE_SEASON_KEY if name not in group]
+        if not others:
+            return F.lit(1)
+        window = Window.partitionBy("playerid", *group).orderBy(*others)
+        return (F.row_number().over(window) == 1).cast("int")
+
+    return lines.withColumns({level: is_first(group) for level, group in LEVELS.items()})
 
 
 def origin_subtotals(seasons: DataFrame, people: DataFrame) -> DataFrame:
@@ -66,7 +104,7 @@ def origin_subtotals(seasons: DataFrame, people: DataFrame) -> DataFrame:
 
 def league_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batting level of each league and season, of each alone, and overall."""
-    return league_subtotals(current_stints(Datasets(spark, data_dir).records))
+    return league_subtotals(Datasets(spark, data_dir).records)
 
 
 def origin_handedness_cube(spark: SparkSession, data_dir: str) -> DataFrame:

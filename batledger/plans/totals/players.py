@@ -14,10 +14,18 @@ from batledger.functions.rates import (
     pooled_rates,
     slugging,
 )
+from batledger.operators.hot_keys import per_player, split_by_heat
 from batledger.operators.keys import current_stints
-from batledger.operators.sequences import Sequences, running_sum
+from batledger.operators.sequences import along_sequences, running_sum
 from batledger.plans.totals.leagues import league_levels
-from batledger.schemas import COUNTS, LEAGUE_SEASON_KEY, SEASON_KEY, STINT_KEY, TEAM_SEASON_KEY
+from batledger.schemas import (
+    COUNTS,
+    LEAGUE_SEASON_KEY,
+    PLAYER_KEY,
+    SEASON_KEY,
+    STINT_KEY,
+    TEAM_SEASON_KEY,
+)
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
@@ -36,26 +44,28 @@ def season_lines(stints: DataFrame) -> DataFrame:
     )
 
 
-def career_lines(stints: DataFrame, people: DataFrame) -> DataFrame:
+def career_lines(stints: DataFrame) -> DataFrame:
     """One line per player. A career that spans 1954 mixes both on-base formulas."""
-    careers = stints.groupBy("playerid").agg(
+    return stints.groupBy("playerid").agg(
         F.min("yearid").alias("first_year"),
         F.max("yearid").alias("last_year"),
         F.countDistinct("yearid").alias("seasons"),
         *_batting_line(),
     )
-    return careers.join(people, "playerid", "left").select(
-        "playerid", "namelast", *careers.columns[1:]
-    )
 
 
 def running_careers(records: DataFrame) -> DataFrame:
     """Each player's at-bats, hits, home runs and average as they stood after every stint."""
-    careers = Sequences(["playerid"], ["yearid", "stint"], sized_by=records)
-    sums = {f"career_{name}": running_sum(name) for name in ("ab", "hits", "hr")}
-    narrow = current_stints(records).select(*STINT_KEY, "ab", "hits", "hr")
-    return careers.measure(narrow, stint_no=running_sum(F.lit(1)), **sums).select(
-        *STINT_KEY, "stint_no", *sums, batting_avg("career_hits", "career_ab").alias("career_avg")
+    counts = ["ab", "hits", "hr"]
+    sums = {"stint_no": running_sum(F.lit(1))}
+    sums |= {f"career_{name}": running_sum(name) for name in counts}
+
+    def accumulate(part: DataFrame, is_hot: bool) -> DataFrame:
+        stints = current_stints(part).select(*STINT_KEY, *counts)
+        return along_sequences(stints, PLAYER_KEY, ["yearid", "stint"], is_hot, **sums)
+
+    return split_by_heat(records, PLAYER_KEY, accumulate).select(
+        *STINT_KEY, *sums, batting_avg("career_hits", "career_ab").alias("career_avg")
     )
 
 
@@ -89,13 +99,14 @@ def park_adjusted(stints: DataFrame, teams: DataFrame) -> DataFrame:
 
 def true_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's whole seasons, traded players' stints summed."""
-    return season_lines(current_stints(Datasets(spark, data_dir).records))
+    return per_player(Datasets(spark, data_dir).records, season_lines)
 
 
 def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's career span, summed counts and rates."""
     data = Datasets(spark, data_dir)
-    return career_lines(current_stints(data.records), data.people)
+    names = data.people.select("playerid", "namelast")
+    return names.join(per_player(data.records, career_lines), "playerid", "right")
 
 
 def career_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batledger.functions.columns import all_present, or_zero, wide
 from batledger.functions.eras import decade
-from batledger.functions.rates import RATE_NAMES, RATE_OPERANDS, rate_terms
+from batledger.functions.rates import RATE_NAMES, RATE_OPERANDS, rate_parts, rates_of_parts
 from batledger.operators.keys import REVISION_ORDER, current_stints, old_and_new_versions, top_rows
 from batledger.schemas import DOUBLE, INT, LONG, SEASON_KEY, STINT_KEY, TEXT, layout
 from batledger.sources.datasets import Datasets
@@ -82,13 +82,8 @@ class SeasonTotals:
 
 def _season_rate_totals(warehouse: Warehouse) -> SeasonTotals:
     """The table `season_rates`: stints, at-bats, hits, and each rate with its two sums."""
-    amounts = {"stints": F.lit(1), "ab": F.col("ab"), "hits": F.col("hits")}
-    rates = {}
-    for name, terms in rate_terms().items():
-        sums = [f"{name}_numerator", f"{name}_denominator"]
-        amounts |= {column: F.when(all_present(terms), term) for column, term in zip(sums, terms)}
-        rates[name] = F.try_divide(*sums)
-    return SeasonTotals(warehouse, "season_rates", amounts, rates)
+    amounts = {"stints": F.lit(1), "ab": F.col("ab"), "hits": F.col("hits"), **rate_parts()}
+    return SeasonTotals(warehouse, "season_rates", amounts, rates_of_parts())
 
 
 def follow_season_rates(

@@ -55,7 +55,7 @@ def test_league_difficulty_minimizes_its_objective(awkward_data):
     mean = used.hits.sum() / used.ab.sum()
     effects = ridge_effects(used[["playerid", "at"]], used.ab, used.hits / used.ab - mean, 300)
 
-    found = tuples(difficulty.neutral_averages(stints))
+    found = tuples(difficulty.neutral_averages(awkward_data.records))
     assert len(found) == used["at"].nunique()
     for yearid, lgid, *figures in found:
         there = used[used["at"] == f"{yearid}{lgid}"]

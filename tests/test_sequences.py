@@ -1,21 +1,19 @@
-"""Measures along sequences, with the hot ones cut into blocks, against plain loops."""
+"""Measures along sequences, whole and cut into blocks, against plain loops."""
 
 from itertools import accumulate
 from random import Random
 
 import pytest
 
-from batledger.catalog import QUERIES
 from batledger.operators import sequences
 from batledger.schemas import INT, TEXT, layout
-from tests.support import assert_matches_sql, frame, session_settings
+from tests.support import frame, session_settings
 
 STEP = layout((TEXT, "key"), (INT, "position value"))
 
 
 @pytest.fixture(autouse=True)
-def many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "LONG_SEQUENCE", 3)
+def many_blocks(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
@@ -50,8 +48,9 @@ def steps(spark):
     return frame(spark, STEP, rows)
 
 
-def test_hot_and_cold_sequences(steps):
-    measured = sequences.Sequences(["key"], ["position"], steps).measure(steps, **all_measures())
+@pytest.mark.parametrize("are_long", [False, True])
+def test_sequences_of_all_lengths(steps, are_long):
+    measured = sequences.along_sequences(steps, ["key"], ["position"], are_long, **all_measures())
     rows = sorted(measured.collect(), key=lambda row: row.position)
     assert len(rows) == steps.count()
     for key in {row.key for row in rows}:
@@ -59,13 +58,6 @@ def test_hot_and_cold_sequences(steps):
 
 
 def test_one_sequence_of_all_rows(steps):
-    rows = sequences.along_all_rows(steps, ["position"], **all_measures()).collect()
+    rows = sequences.along_sequences(steps, [], ["position"], True, **all_measures()).collect()
     assert len(rows) == steps.count()
     assert_measured(sorted(rows, key=lambda row: row.position))
-
-
-@pytest.mark.parametrize(
-    "name", ["career_to_date", "midseason_moves", "stint_revision_history", "season_percentiles"]
-)
-def test_queries_are_the_same_when_their_sequences_are_cut(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
