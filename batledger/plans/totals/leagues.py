@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import total
+from batledger.functions.columns import all_present, total
 from batledger.functions.eras import decade
 from batledger.functions.people import BATTING_HANDS
 from batledger.functions.rates import (
@@ -82,21 +82,32 @@ def origin_subtotals(seasons: DataFrame, people: DataFrame) -> DataFrame:
         "country": F.coalesce("birthcountry", F.lit(UNKNOWN)),
         "hand": F.when(hand.isin(BATTING_HANDS), hand).otherwise(UNKNOWN),
     }
-    has_both = F.col("hits").isNotNull() & F.col("ab").isNotNull()
-    # A player's decade is summed first, so that fewer rows are joined and copied eightfold.
-    decades = seasons.groupBy("playerid", decade().alias("decade")).agg(
-        F.count("*").alias("seasons"),
-        F.sum("hr").alias("hr"),
-        *(F.sum(F.when(has_both, F.col(name))).alias(name) for name in ("hits", "ab")),
+    has_both = all_present(["hits", "ab"])
+    is_first_decade = F.row_number().over(Window.partitionBy("playerid").orderBy("decade")) == 1
+    # With one row per player and year there is no hot player, so one shuffle serves three steps.
+    decades = (
+        seasons.repartition("playerid")
+        .groupBy("playerid", decade().alias("decade"))
+        .agg(
+            F.count("*").alias("seasons"),
+            total("hr").alias("hr"),
+            *(F.sum(F.when(has_both, F.col(name))).alias(name) for name in ("hits", "ab")),
+        )
+        .withColumns({"players": F.lit(1), "newcomers": is_first_decade.cast("int")})
+        .join(people, "playerid", "left")
+        .withColumns(dimensions)
     )
+    # A player has one country and one hand. Across decades, only the first counts them.
+    players = F.when(F.grouping("decade") == 1, F.sum("newcomers")).otherwise(F.sum("players"))
+    sums = ["players", "newcomers", "seasons", "hr", "hits", "ab"]
     return (
-        decades.join(people, "playerid", "left")
-        .withColumns(dimensions)
-        .cube("country", "hand", "decade")
+        decades.groupBy(*dimensions, "decade")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .cube(*dimensions, "decade")
         .agg(
-            F.countDistinct("playerid").alias("players"),
+            players.alias("players"),
             F.sum("seasons").alias("seasons"),
-            total("hr").alias("hr"),
+            F.sum("hr").alias("hr"),
             pooled("hits", "ab").alias("batting_avg"),
         )
     )

@@ -5,20 +5,28 @@ from pyspark.sql import functions as F
 
 from batledger.functions.columns import all_present, wide
 from batledger.functions.eras import decade
-from batledger.functions.rates import RATE_NAMES, pooled_rates, pooled_slugging
+from batledger.functions.rates import RATE_NAMES, pooled_slugging, rate_parts, rates_of_parts
+from batledger.operators.hot_keys import per_player
 from batledger.operators.keys import current_stints
 from batledger.schemas import TEAM_SEASON_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
 
-def team_lines(stints: DataFrame, teams: DataFrame, franchises: DataFrame) -> DataFrame:
+def team_lines(records: DataFrame, teams: DataFrame, franchises: DataFrame) -> DataFrame:
     """Each published team season with its players' summed batting and its winning percentage."""
     counts = ["ab", "hits", "hr"]
-    batting = stints.groupBy(*TEAM_SEASON_KEY).agg(
-        F.countDistinct("playerid").alias("players"),
-        *(F.sum(name).alias(name) for name in counts),
-        *pooled_rates(),
+    amounts = {name: F.col(name) for name in counts} | rate_parts()
+
+    def contributions(stints: DataFrame) -> DataFrame:
+        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+        return stints.groupBy("playerid", *TEAM_SEASON_KEY).agg(*sums)
+
+    batting = (
+        per_player(records, contributions)
+        .groupBy(*TEAM_SEASON_KEY)
+        .agg(F.count("*").alias("players"), *(F.sum(name).alias(name) for name in amounts))
+        .withColumns(rates_of_parts())
     )
     win_pct = F.try_divide("wins", wide("wins") + wide("losses")).alias("win_pct")
     return (
@@ -51,7 +59,7 @@ def slugging_edge(stints: DataFrame, series: DataFrame) -> DataFrame:
 def team_season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team season's batting line beside its franchise and winning percentage."""
     data = Datasets(spark, data_dir)
-    return team_lines(current_stints(data.records), data.teams, data.franchises)
+    return team_lines(data.records, data.teams, data.franchises)
 
 
 def postseason_batting_edge(spark: SparkSession, data_dir: str) -> DataFrame:

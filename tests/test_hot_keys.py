@@ -10,12 +10,13 @@ from batledger.operators import hot_keys
 from tests.support import assert_matches_sql, plan_of, session_settings, tuples
 
 PER_PLAYER = ["true_season_totals", "career_to_date", "peak_five_seasons", "stint_collapse_loss"]
+BUILT_ON_PLAYERS = ["career_totals", "league_rates_rollup", "season_leaders", "team_season_batting"]
 
 
 @pytest.mark.parametrize(
     "hot_key_rows, names",
     [
-        (20, [*PER_PLAYER, "career_totals", "league_rates_rollup", "season_leaders"]),
+        (20, PER_PLAYER + BUILT_ON_PLAYERS),
         (3, ["midseason_moves", "team_flow_rank", "stint_revision_history", "season_percentiles"]),
     ],
 )

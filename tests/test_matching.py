@@ -1,17 +1,20 @@
 """The joins that look for pairs, against a comparison of all pairs."""
 
 from collections import defaultdict
+from functools import cache
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from batledger.catalog import QUERIES
 from batledger.operators import overlaps, spelling, tiling
+from batledger.operators.conflicts import new_conflicts
 from batledger.operators.neighbours import nearest_neighbours
 from batledger.operators.overlaps import shared_groups
+from batledger.operators.patches import valid_patches
 from batledger.operators.spelling import similar_spellings
 from batledger.schemas import DOUBLE, INT, TEXT, layout
 from tests.support import assert_matches_sql, frame, tuples
@@ -25,6 +28,7 @@ def low_thresholds(monkeypatch):
     monkeypatch.setattr(spelling, "SMALL_BLOCK", 40)
 
 
+@cache
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for i, letter in enumerate(one, start=1):
@@ -74,9 +78,9 @@ def test_shared_groups_with_crowded_groups_and_a_member_of_all(spark, k):
     assert tuples(shared_groups(memberships, "who", ["club"], k)) == sorted(wanted)
 
 
-def test_conflicts_of_a_hot_cell_are_the_same_when_tiled(spark, awkward_dir):
-    name = "stream_patch_conflicts"
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_conflicts_of_a_hot_cell_are_the_same_when_tiled(awkward_data, awkward_dir):
+    conflicts = new_conflicts(valid_patches(awkward_data.patches).distinct(), is_new=F.lit(True))
+    assert_matches_sql(conflicts, "stream_patch_conflicts", awkward_dir)
 
 
 def point_clouds():
