@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master; by default spark-submit's")
     tables.add_argument("--warehouse", required=True, help="folder of the tables and journals")
     tables.add_argument("--namespace", default="baseball", help="catalog namespace of the tables")
-    tables.add_argument("--table", default=SEASON_TABLE.name, help="name of the season table")
+    tables.add_argument("--table", default=SEASON_TABLE.name, help="name of its one season table")
     load.add_argument("--load-id", help="name of the load in logs; by default made from its paths")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most files to take into one batch")

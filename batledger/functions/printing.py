@@ -32,7 +32,7 @@ def batting_avg_by_hand(hits: ColumnOrName = "hits", ab: ColumnOrName = "ab") ->
 def format_avg(average: ColumnOrName) -> Column:
     """At most three decimals and no trailing zeros, in any locale: 0, 0.25, 0.312, 1."""
     three_decimals = as_column(average).cast("decimal(18,3)").cast("string")
-    return F.rtrim(F.rtrim(three_decimals, F.lit("0")), F.lit("."))
+    return F.regexp_replace(three_decimals, r"\.?0+$", "")
 
 
 def report_line() -> Column:

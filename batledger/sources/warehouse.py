@@ -20,7 +20,10 @@ PEOPLE_TABLE = TableSpec("player_info", schemas.BIOGRAPHY, schemas.PLAYER_KEY)
 
 
 class Warehouse:
-    """Everything the jobs keep between runs, under one folder and one catalog namespace."""
+    """Everything the jobs keep between runs, under one folder and one catalog namespace.
+
+    Journals and stream positions belong to the folder, so give each season table its own.
+    """
 
     def __init__(
         self,
