@@ -1,16 +1,21 @@
--- Each playerid's person: the least playerid that shared register ids lead to.
-WITH RECURSIVE links AS (
-    SELECT a.playerid AS one, b.playerid AS other
-    FROM player_info a JOIN player_info b USING (retroid) WHERE trim(retroid, ' ') <> ''
-    UNION
-    SELECT a.playerid, b.playerid
-    FROM player_info a JOIN player_info b USING (bbrefid) WHERE trim(bbrefid, ' ') <> ''
-), reach AS (
-    SELECT playerid, playerid AS reached FROM player_info
-    UNION
-    SELECT playerid, other FROM reach JOIN links ON one = reached
-), persons AS (
-    SELECT playerid, min(reached) AS person_id FROM reach GROUP BY playerid
+-- Each playerid's person, found by passing the least playerid along shared register ids.
+WITH RECURSIVE entries AS MATERIALIZED (
+    SELECT playerid, register, register_id
+    FROM player_info UNPIVOT (register_id FOR register IN (retroid, bbrefid))
+    WHERE trim(register_id, ' ') <> ''
+), persons(playerid, person_id) USING KEY (playerid) AS (
+    SELECT playerid, playerid FROM player_info
+    UNION ALL
+    SELECT other.playerid, min(offer.person_id)
+    FROM (
+        SELECT register, register_id, min(person_id) AS person_id
+        FROM persons JOIN entries USING (playerid)
+        GROUP BY register, register_id
+    ) offer
+    JOIN entries other USING (register, register_id)
+    JOIN recurring.persons held ON held.playerid = other.playerid
+    WHERE offer.person_id < held.person_id
+    GROUP BY other.playerid
 )
 SELECT playerid, person_id, count(*) OVER (PARTITION BY person_id) AS ids,
     coalesce(sum(hits) OVER (PARTITION BY person_id), 0)::BIGINT AS person_hits

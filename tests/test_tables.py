@@ -1,6 +1,7 @@
 """Keyed tables: keys, partitions, later sessions and stops in the middle of a write."""
 
 import shutil
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,12 @@ def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_scratch_scope_frees_only_what_was_made_inside(spark):
     outside = scratch_folder(spark, "outside")
     with scratch_scope():
