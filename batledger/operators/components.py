@@ -32,7 +32,7 @@ def connected_members(
         F.concat(F.lit(_GROUP), F.to_json(F.array(*(F.col(c).cast("string") for c in group)))),
         F.concat(F.lit(_MEMBER), member),
     ).toDF("a", "b")
-    roots = _roots(edges, edges.count(), edges_per_task or EDGES_PER_TASK, depth=0)
+    roots = connected_nodes(edges, edges_per_task)
     members = roots.filter(F.col("node").startswith(_MEMBER)).select(
         F.substr("node", F.lit(len(_MEMBER) + 1)).alias(member), "root"
     )
@@ -40,13 +40,18 @@ def connected_members(
     return members.join(names, "root").drop("root")
 
 
-def _roots(edges: DataFrame, edge_count: int, edges_per_task: int, depth: int) -> DataFrame:
+def connected_nodes(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Map each `node` of the edges `a`-`b` to a `root` that its whole component shares."""
+    return _roots(edges, edges.count(), edges_per_task or EDGES_PER_TASK, depth=0)
+
+
+def _roots(edges: DataFrame, edge_count: int, edges_per_task: int, depth: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
     tasks = task_count(edges.sparkSession, edge_count, edges_per_task, _EDGES_WORTH_A_TASK)
     merged = (
         edges.repartitionByRange(tasks, "a", "b")
         .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(depth)) for end in "ab"})
-        .mapInArrow(_merge_locally, "node string, root string")
+        .mapInArrow(_merge_locally, f"node {kind}, root {kind}")
     )
     if tasks == 1:
         return materialize(merged)
