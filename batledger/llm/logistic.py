@@ -17,7 +17,7 @@ def fit_logistic(
     labels: np.ndarray,
     counts: np.ndarray | None = None,
     lasso: float = 0.0,
-    ridge: float = 0.0,
+    ridge: float | np.ndarray = 0.0,
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimize the summed log-loss plus both penalties.
 

@@ -30,6 +30,14 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
     }
 
 
+def draw_attention(weights: Weights, inputs: slice) -> None:
+    """Turn the signs of fresh weights so that high values of these inputs raise every state and
+    attract the attention. Training from there needs few examples and generalizes upward."""
+    _, keep, proposal = np.split(weights["input"][:, :, inputs], 3, axis=1)
+    for values, sign in ((keep, -1), (proposal, 1), (weights["keys"], 1), (weights["query"], 1)):
+        np.copysign(values, sign, out=values)
+
+
 def forward(
     weights: Weights, inputs: np.ndarray, is_word: np.ndarray
 ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[Weights, np.ndarray]]]:
@@ -103,10 +111,10 @@ def _summed_outer(slopes: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """The Adam optimizer (Kingma and Ba, 2015), which changes the weights in place."""
+    """The Adam optimizer (Kingma and Ba, 2015) with weight decay; it changes weights in place."""
 
-    def __init__(self, weights: Weights, rate: float) -> None:
-        self._weights, self._rate, self._steps = weights, rate, 0
+    def __init__(self, weights: Weights, rate: float, decay: float = 0.0) -> None:
+        self._weights, self._rate, self._decay, self._steps = weights, rate, decay, 0
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
@@ -117,4 +125,5 @@ class Adam:
         for name, gradient in gradients.items():
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.01 * (gradient**2 - self._squares[name])
+            self._weights[name] *= 1 - self._decay
             self._weights[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-6)

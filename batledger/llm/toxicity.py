@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batledger.llm import recurrent
 from batledger.llm.blocks import TextBlock, blocks_of, expand, offsets_of, per_text
 from batledger.llm.corpus import labelled_sample, staged, whole_text
 from batledger.llm.logistic import fit_logistic, sigmoid
-from batledger.llm.word_inputs import INPUTS, Embeddings, Words, cue_places
+from batledger.llm.word_inputs import CUE_INPUTS, INPUTS, Embeddings, Words, cue_places
 
 THRESHOLD = 0.5
 WINDOW, STRIDE = 32, 24
@@ -31,6 +31,12 @@ _BLOCK_BYTES = 1 << 20
 _TRAINING_BATCH, _SCORING_BATCH = 64, 256
 _TRAINING_WORD_BYTES = 64
 
+# The log-likelihood ratio from which a feature's leaning is unlikely to be luck, among so many.
+_MIN_EVIDENCE = 10
+
+# The tables fade by this share in every step, so they keep only what many examples agree on.
+_TABLE_DECAY = 0.05
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -74,8 +80,8 @@ def fit_toxicity_model(
     chosen = labelled_sample(docs, labels, label, max_rows)
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     with staged(chosen.repartition(tasks), base_rate=F.avg("label")) as sample:
-        cues = _leaning_features(sample.rows, sample.measured["base_rate"] or 0.0, max_cues)
-        embeddings = Embeddings.starting_from(cues, _cue_weights(sample.rows, cues))
+        cues, leanings = _leaning_features(sample.rows, sample.measured["base_rate"] or 0, max_cues)
+        embeddings = Embeddings.starting_from(cues, _cue_weights(sample.rows, cues, leanings))
         examples = _telling_windows(sample.rows, embeddings)
     return ToxicityModel(embeddings, _train(examples, embeddings, steps if examples else 0))
 
@@ -128,32 +134,45 @@ def _forward(network: recurrent.Weights, inputs: np.ndarray, entries: np.ndarray
     return recurrent.forward(network, inputs.take(entries, axis=1).swapaxes(0, 1), entries >= 0)
 
 
-def _leaning_features(sample: DataFrame, base_rate: float, max_cues: int) -> np.ndarray:
-    """The sorted hashes of the words and n-grams that most clearly go with the label."""
+def _leaning_features(
+    sample: DataFrame, base_rate: float, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and the log-odds of the words and n-grams that most clearly lean toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in blocks_of(batch["text"], 2 * _BLOCK_BYTES):
                 words = Words.of(block)
                 (hashes, owner), (entry, text) = words.features(), words.uses()
-                toxic = np.bincount(entry, batch["label"][rows].to_numpy()[text]).astype(float)
-                uses = np.bincount(entry)
-                yield pa.record_batch({"hash": hashes, "uses": uses[owner], "toxic": toxic[owner]})
+                toxic = np.bincount(entry, batch["label"][rows].to_numpy()[text])
+                hashes, feature = np.unique(hashes, return_inverse=True)
+                totals = (np.bincount(feature, own[owner]) for own in (np.bincount(entry), toxic))
+                columns = [hashes, *(total.astype(float) for total in totals)]
+                yield pa.record_batch(columns, ["hash", "uses", "toxic"])
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (F.col("uses") * share))).otherwise(0)
 
-    toxic, uses = F.sum("toxic"), F.sum("uses")
+    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     leaning = (
-        sample.mapInArrow(count, "hash long, uses long, toxic double")
+        sample.mapInArrow(count, "hash long, uses double, toxic double")
         .groupBy("hash")
-        .agg((toxic - uses * (1 + base_rate) / 2).alias("lead"), toxic.alias("toxic"))
-        .filter((F.col("lead") > 0) & (F.col("toxic") >= 2))
-        .orderBy(F.desc("lead"), "hash")
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+        .filter(toxic > F.col("uses") * (1 + base_rate) / 2)
+        .withColumn("evidence", surprise(toxic, base_rate) + surprise(clean, 1 - base_rate))
+        .filter(F.col("evidence") > _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "hash")
         .limit(max_cues)
     )
-    return np.array(sorted(row.hash for row in leaning.collect()), np.int64)
+    cues = dict(sorted(leaning.select("hash", F.log((toxic + 0.5) / (clean + 0.5))).collect()))
+    return np.array(list(cues), np.int64), np.array(list(cues.values()))
 
 
-def _cue_weights(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """Weigh the cues together, so that those which only accompany the real ones get little."""
+def _cue_weights(sample: DataFrame, cues: np.ndarray, leanings: np.ndarray) -> np.ndarray:
+    """Weigh the cues together, so that those which only accompany the real ones get little.
+
+    The more a cue leans on its own, the less its weight is penalized (Wang and Manning, 2012).
+    """
 
     def find(block: TextBlock) -> dict[str, list]:
         words = Words.of(block)
@@ -169,7 +188,7 @@ def _cue_weights(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
     present = per_text(find, {"present": pa.binary()}, F.col("text"), _BLOCK_BYTES)["present"]
     rows = sorted(sample.select(present, "label").collect())
     table = np.frombuffer(b"".join(row[0] for row in rows), bool).reshape(len(rows), len(cues))
-    return fit_logistic(table, np.array([row.label for row in rows]), ridge=1.0)[1]
+    return fit_logistic(table, np.array([row.label for row in rows]), ridge=4 / leanings**2)[1]
 
 
 def _telling_windows(sample: DataFrame, embeddings: Embeddings) -> list[tuple[bytes, float]]:
@@ -201,8 +220,9 @@ def _train(
     """Minimize the log-loss on random batches; the embedding tables change in place."""
     random = np.random.default_rng(0)
     network = recurrent.initial_weights(INPUTS, _HIDDEN, random)
-    optimizer = recurrent.Adam(network, rate=0.02)
-    table_optimizer = recurrent.Adam(embeddings.tables, rate=0.001)
+    recurrent.draw_attention(network, CUE_INPUTS)
+    optimizer = recurrent.Adam(network, rate=0.01)
+    table_optimizer = recurrent.Adam(embeddings.tables, rate=0.001, decay=_TABLE_DECAY)
     for _ in range(steps):
         drawn = random.integers(len(examples), size=_TRAINING_BATCH)
         texts, labels = zip(*(examples[i] for i in drawn))

@@ -12,6 +12,7 @@ TABLE_ROWS, TABLE_COLUMNS = 4096, 3
 
 # Both the word and its characters give a cue weight and a row of an embedding table.
 INPUTS = 2 * (1 + TABLE_COLUMNS)
+CUE_INPUTS = slice(2)
 
 _LETTERS = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 
@@ -94,7 +95,7 @@ class Embeddings:
 
     def gradients(self, words: Words, d_inputs: np.ndarray) -> dict[str, np.ndarray]:
         """Take the gradient of `inputs` on to the tables."""
-        d_word, d_chars = np.split(d_inputs[2:, :-1], 2)
+        d_word, d_chars = np.split(d_inputs[CUE_INPUTS.stop :, :-1], 2)
         d_grams = (d_chars * _gram_scale(words))[:, words.gram_entry]
         return {
             part: np.stack([np.bincount(hashes % TABLE_ROWS, own, TABLE_ROWS) for own in slopes])
