@@ -20,6 +20,8 @@ from batledger.sources.warehouse import Warehouse
 # Among the delivered records of one season, the greatest in these columns is stored.
 DELIVERY_ORDER = ["delivered_at", "stint", "record_id"]
 
+_OUTCOME = ["outcome", "changed_columns"]
+
 
 def merge_records(
     warehouse: Warehouse, records: DataFrame, load_id: str = DEFAULT_ENTRY, keep_rates: bool = False
@@ -27,7 +29,8 @@ def merge_records(
     """Upsert delivered batting records, and return the outcome for each season they name.
 
     Records without a key are quarantined. A changed season loses its rates until they are
-    written again, unless `keep_rates` leaves the old ones in place (see `stale_rates`).
+    written again, unless `keep_rates` leaves the old ones in place (see `stale_rates`). A load
+    that was stopped and is run again under its `load_id` reports what a clean run would have.
     """
     has_key = all_present(SEASON_KEY)
     warehouse.quarantine("batting_records").write(load_id, records.filter(~has_key))
@@ -51,15 +54,16 @@ def _merge_and_log(
     load_id: str,
     keep_other_columns: bool = False,
 ) -> DataFrame:
-    """Write only the rows that differ, so that partitions without a change stay as they are."""
-    key = table.spec.key
+    """Read only the partitions that the rows name, and write only those in which a row differs."""
+    key, log = table.spec.key, warehouse.journal(f"{table.spec.name}_merges")
     merge = upsert.upsert_columns if keep_other_columns else upsert.upsert_rows
     table.recover()
-    with snapshot(upsert.classify_rows(table.scan(), rows, key)) as classified:
-        outcomes = warehouse.journal(f"{table.spec.name}_merges").write(
-            load_id, classified.rows.select(*key, "outcome", "changed_columns")
-        )
-        changes = classified.rows.filter(F.col("outcome") != "unchanged").select(*rows.columns)
+    with (
+        snapshot(rows) as new,
+        snapshot(upsert.classify_rows(table.scan_partitions(new.rows), new.rows, key)) as judged,
+        log.logging_ahead(load_id, judged.rows.select(*key, *_OUTCOME)) as outcomes,
+    ):
+        changes = judged.rows.filter(F.col("outcome") != "unchanged").select(*rows.columns)
         table.merge(changes, lambda stored: merge(stored, changes, key))
     return outcomes
 

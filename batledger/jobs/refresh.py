@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batledger import schemas
 from batledger.functions.columns import any_of
@@ -16,9 +17,11 @@ from batledger.operators.patches import (
     invalid_patches,
     winning_patches,
 )
-from batledger.schemas import CELL_KEY, SEASON_KEY
+from batledger.schemas import CELL_KEY
 from batledger.sources.datasets import Datasets
-from batledger.sources.scratch import snapshot
+from batledger.sources.locations import Location
+from batledger.sources.scratch import materialize, scratch_scope
+from batledger.sources.tables import TableSpec
 from batledger.sources.warehouse import Warehouse
 
 RATE_CHANGE = schemas.layout(
@@ -27,46 +30,71 @@ RATE_CHANGE = schemas.layout(
     (schemas.DOUBLE, "old_batting_avg old_slg old_obp batting_avg slg obp"),
 )
 
+# The newest write to every cell that was ever patched.
+CELL_WRITES = TableSpec(
+    "cell_writes",
+    StructType([field for field in schemas.PATCH if field.name != "note"]),
+    CELL_KEY,
+    partition_by="yearid",
+)
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def refresh_rates(warehouse: Warehouse, patches: DataFrame, until: datetime | None = None) -> None:
     """Apply the patches received since the last run and before `until` (default: all of them).
 
-    The first run computes the rates of the whole table; later runs rewrite only the seasons they
-    touch and log how the rates moved. The position advances last, so a stopped run is simply
-    repeated. A patch that arrives late never overrides a newer write from an earlier run. The feed
-    must be complete up to the end of a run: nothing received before it is looked at again.
+    The first run computes the rates of the whole table; later runs write only the seasons they
+    touch and log how the rates moved. A run notes its end before it starts, so a stopped one is
+    finished as it was meant before the next begins. A patch that arrives late never overrides a
+    newer write from an earlier run. The feed must be complete up to the end of a run: nothing
+    received before it is looked at again.
     """
-    positions = warehouse.location / "positions" / "rates_refresh"
-    start = max(map(int, positions.names()), default=None)
-    pending = patches if start is None else patches.filter(~_received_before(start))
-    end = _end_of_run(pending, until)
-    if start is not None and end <= start:
-        return
-
-    # Entries are named after the run's start, so a repeat with a later end replaces them.
-    entry = "refresh-first" if start is None else f"refresh-{start}"
-    arrived = pending.filter(_received_before(end))
-    warehouse.quarantine("patches").write(entry, invalid_patches(arrived))
-    history = warehouse.journal("cell_writes")
-    newest = history.write(entry, winning_patches(arrived))
-    if start is None:
-        table = warehouse.seasons
-        table.rewrite(
-            lambda stored: table.clustered(apply_patches(stored, newest)).withColumns(row_rates())
-        )
-    else:
-        rivals = history.read(newest.schema).join(newest.select(*CELL_KEY), CELL_KEY, "left_semi")
-        winners = latest(rivals, CELL_KEY, WRITE_ORDER).filter(~_received_before(start))
-        _patch_touched_seasons(warehouse, winners, f"{start}-{end}")
-    (positions / str(end)).touch()
+    started, finished = _positions(warehouse, "started"), _positions(warehouse, "finished")
+    start = started.last_number()
+    if start != finished.last_number():
+        _run(warehouse, patches, finished.last_number(), start)
+    end = _end_of_run(_received_from(patches, start), until)
+    if start is None or end > start:
+        (started / str(end)).touch()
+        _run(warehouse, patches, start, end)
+
+
+def _run(warehouse: Warehouse, patches: DataFrame, start: int | None, end: int) -> None:
+    table, writes = warehouse.seasons, warehouse.open_table(CELL_WRITES)
+    table.recover()
+    writes.recover()
+    arrived = _received_from(patches, start).filter(_received_before(end))
+    warehouse.quarantine("patches").write(f"refresh-{end}", invalid_patches(arrived))
+    with scratch_scope():
+        newest = materialize(winning_patches(arrived))
+        rivals = writes.lookup(newest).unionByName(newest)
+        cells = materialize(_received_from(latest(rivals, CELL_KEY, WRITE_ORDER), start))
+        if start is None:
+            table.rewrite(
+                lambda rows: table.clustered(apply_patches(rows, cells)).withColumns(row_rates())
+            )
+        else:
+            moved = _moved_rates(table.lookup(cells), cells)
+            with warehouse.journal("rate_changes").logging_ahead(end, moved):
+                table.amend(cells, lambda touched: apply_patches_and_rates(touched, cells))
+        writes.amend(cells, lambda _: cells)
+    (_positions(warehouse, "finished") / str(end)).touch()
+
+
+def _positions(warehouse: Warehouse, stage: str) -> Location:
+    """A folder with one marker per run, named after its end."""
+    return warehouse.state / "positions" / "rates_refresh" / stage
 
 
 def _received_before(position: int) -> Column:
     return F.col("received_at") < F.timestamp_micros(F.lit(position))
 
 
+def _received_from(patches: DataFrame, position: int | None) -> DataFrame:
+    return patches if position is None else patches.filter(~_received_before(position))
+
+
 def _end_of_run(pending: DataFrame, until: datetime | None) -> int:
     """The position, in microseconds since the epoch, before which this run stops."""
     if until:
@@ -74,26 +102,19 @@ def _end_of_run(pending: DataFrame, until: datetime | None) -> int:
     return pending.agg(F.unix_micros(F.max("received_at")) + 1).first()[0] or 0
 
 
-def _patch_touched_seasons(warehouse: Warehouse, winners: DataFrame, run: str) -> None:
-    table, log = warehouse.seasons, warehouse.journal("rate_changes")
-    table.recover()
-    with snapshot(winners) as cells:
-        # A repeated run may find the table already changed; its first log is the true one.
-        if not log.has(run):
-            log.write(run, _moved_rates(table.scan_partitions(cells.rows), cells.rows))
-        table.merge(cells.rows, lambda stored: apply_patches_and_rates(stored, cells.rows))
-
-
-def _moved_rates(seasons: DataFrame, winners: DataFrame) -> DataFrame:
-    touched = seasons.join(winners.select(*SEASON_KEY), SEASON_KEY, "left_semi")
+def _moved_rates(touched: DataFrame, winners: DataFrame) -> DataFrame:
     before = touched.withColumns({f"old_{name}": F.col(name) for name in RATE_NAMES})
     moved = any_of(~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in RATE_NAMES)
     return apply_patches_and_rates(before, winners).filter(moved).select(*RATE_CHANGE.names)
 
 
 def rate_changes(warehouse: Warehouse) -> DataFrame:
-    """Old and new rates of each season that a run after the first has moved."""
-    return warehouse.journal("rate_changes").read(RATE_CHANGE)
+    """Old and new rates of each season that the last finished run moved; none for the first run.
+
+    The journal `rate_changes` has the same for every earlier run.
+    """
+    last_run = _positions(warehouse, "finished").last_number() or 0
+    return warehouse.journal("rate_changes").read(RATE_CHANGE, last_run)
 
 
 def incremental_rates_refresh(

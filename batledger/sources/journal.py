@@ -1,6 +1,8 @@
 """Append-only output that is safe to write twice."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ DEFAULT_ENTRY = "latest"
 
 _ENTRY = "entry"
 _COMPLETE = "_COMPLETE"
+_APPLIED = "_APPLIED"
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,27 @@ class Journal:
         """Tell whether the entry was written to its end."""
         return (self._folder(entry) / _COMPLETE).exists()
 
+    def entries(self) -> list[str]:
+        """The names of the entries that were written to their end."""
+        names = (name.removeprefix(f"{_ENTRY}=") for name in self.location.names())
+        return [name for name in names if self.has(name)]
+
+    @contextmanager
+    def logging_ahead(self, entry: str | int, rows: DataFrame) -> Iterator[DataFrame]:
+        """Log what the block is about to change, and give it the logged rows.
+
+        A run that repeats a stopped one may find the change already made and have nothing to
+        report. So until the block has once come to its end, the first log stands.
+        """
+        if self.is_applied(entry) or not self.has(entry):
+            self.write(entry, rows)
+        yield self.read(rows.schema, entry)
+        (self._folder(entry) / _APPLIED).touch()
+
+    def is_applied(self, entry: str | int) -> bool:
+        """Tell whether the block of `logging_ahead` for this entry came to its end."""
+        return (self._folder(entry) / _APPLIED).exists()
+
     def read(self, schema: StructType, entry: str | int | None = None) -> DataFrame:
         """The given columns of one entry or of all; no rows if nothing was written."""
         folder = self.location if entry is None else self._folder(entry)

@@ -38,6 +38,10 @@ class Location:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def last_number(self) -> int | None:
+        """The greatest name in a folder whose names are all numbers, or None if it has none."""
+        return max(map(int, self.names()), default=None)
+
     def touch(self) -> None:
         """Create an empty marker file."""
         system, path = self._handles

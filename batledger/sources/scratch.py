@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,8 +51,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="batledger-"))
-    return context.getCheckpointDir()
+    # A local master runs on this machine alone, so its temporary folder is shared by all tasks.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @dataclass(frozen=True)

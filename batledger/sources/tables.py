@@ -5,6 +5,10 @@ in full beside the table and marked ready before any of the table is overwritten
 before the mark, the table is untouched; if it stops after, the next writer finishes the
 overwrite from the staged copy. Either way no row is lost or doubled.
 
+Frequent small changes would pay for whole partitions each time. They are `amend`ments instead:
+only the touched rows are written, beside the table, and `scan` lays them over it. They are folded
+in together, which is when plain SQL on the catalog table gets to see them.
+
 A table takes one writer at a time. Readers never repair it, since they cannot tell a stopped
 writer from a busy one; a scan is refused until the overwrite is finished.
 """
@@ -12,6 +16,7 @@ writer from a busy one; a scan is refused until the overwrite is finished.
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +25,15 @@ from pyspark.sql.types import StructType
 from batledger.operators import upsert
 from batledger.operators.keys import latest, require_keys, require_unique
 from batledger.operators.shaping import conform, no_rows
+from batledger.sources.journal import Journal
 from batledger.sources.locations import Location
 
+# So many amendments are folded into the table at once.
+FOLD_AFTER = 16
+
+# The folders that lie beside the tables of one root.
+STAGING, AMENDMENTS = "staging", "amendments"
+
 _READY = "_READY"
 _REPLAYED = "_REPLAYED"
 
@@ -57,7 +69,8 @@ class KeyedTable:
         self.spark = root.spark
         self.name = f"{identifier(namespace)}.{identifier(spec.name)}"
         self.location = root / spec.name
-        self._staging = root / "staging" / spec.name
+        self._staging = root / STAGING / spec.name
+        self._amendments = root / AMENDMENTS / spec.name
 
     def register(self) -> None:
         """Add the table to the catalog if it is missing, keeping the rows of earlier sessions."""
@@ -81,6 +94,7 @@ class KeyedTable:
         """Empty the table and take it out of the catalog."""
         self.register()
         self.recover()
+        self._close_amendments()
         self._overwrite(no_rows(self.spark, self.spec.schema), "static")
         self.unregister()
 
@@ -96,7 +110,14 @@ class KeyedTable:
             raise RuntimeError(
                 f"{self.name} is being overwritten. If that job has stopped, run it or setup again."
             )
-        return self.spark.table(self.name).to(self.spec.schema)
+        rows, amended = self.spark.table(self.name), self._amended_rows()
+        if amended is not None:
+            rows = upsert.upsert_rows(rows, amended, self.spec.key)
+        return rows.to(self.spec.schema)
+
+    def is_empty(self) -> bool:
+        """Tell, without reading it, whether nothing has been written to the table."""
+        return not any(self.location.names()) and not self._open_amendments().entries()
 
     def scan_partitions(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which `changes` has rows; no others are read."""
@@ -111,7 +132,7 @@ class KeyedTable:
 
     def fill(self, rows: DataFrame) -> None:
         """Copy already keyed rows into the empty table. With nothing to lose, nothing is staged."""
-        if any(self.location.names()):
+        if not self.is_empty():
             raise ValueError(f"{self.name} is not empty.")
         self._overwrite(self.clustered(rows))
 
@@ -144,22 +165,60 @@ class KeyedTable:
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace all rows by `transform` of them, which must keep every stored key."""
-        self.recover()
+        self.fold()
         self._publish(transform(self.scan()))
 
     def merge(self, changes: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Like `rewrite`, but only for the partitions in which `changes` has rows."""
-        self.recover()
-        if not any(self.location.names()):
+        self.fold()
+        if self.is_empty():
             self.fill(transform(no_rows(self.spark, self.spec.schema)))
         else:
             self._publish(self.clustered(transform(self.scan_partitions(changes))))
 
+    def amend(self, changes: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert `transform` of the stored rows whose keys `changes` names, writing no others."""
+        self.recover()
+        journal = self._open_amendments()
+        number = len(journal.entries()) + 1
+        journal.write(number, conform(transform(self.lookup(changes)), self.spec.schema))
+        if number >= FOLD_AFTER:
+            self.fold()
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with the given keys; only their partitions are read."""
+        key = self.spec.key
+        return self.scan_partitions(keys).join(keys.select(*key), key, "left_semi")
+
+    def fold(self) -> None:
+        """Finish any stopped write, and move the amendments into the table's own files."""
+        self.recover()
+        if (amended := self._amended_rows()) is not None:
+            self._publish(self.clustered(self.scan_partitions(amended)))
+            # After a stop just here they are laid over the table once more, which changes nothing.
+            self._close_amendments()
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows into few, well-sized files per partition; large partitions are split."""
         column = self.spec.partition_by
         return rows.hint("rebalance", column) if column else rows
 
+    def _open_amendments(self) -> Journal:
+        return Journal(self._amendments / str(self._amendments.last_number() or 0))
+
+    def _close_amendments(self) -> None:
+        (self._amendments / str((self._amendments.last_number() or 0) + 1)).make_folder()
+
+    def _amended_rows(self) -> DataFrame | None:
+        journal = self._open_amendments()
+        layers = [
+            journal.read(self.spec.schema, entry).withColumn("_layer", F.lit(int(entry)))
+            for entry in journal.entries()
+        ]
+        if not layers:
+            return None
+        return latest(reduce(DataFrame.union, layers), self.spec.key, ["_layer"]).drop("_layer")
+
     def _publish(self, rows: DataFrame) -> None:
         staged = self._staging.new_subfolder("rows")
         try:

@@ -11,7 +11,14 @@ from batledger import schemas
 from batledger.sources.journal import Journal
 from batledger.sources.locations import Location
 from batledger.sources.scratch import scratch_folder
-from batledger.sources.tables import KeyedTable, TableSpec, identifier, location_clause
+from batledger.sources.tables import (
+    AMENDMENTS,
+    STAGING,
+    KeyedTable,
+    TableSpec,
+    identifier,
+    location_clause,
+)
 
 SEASON_TABLE = TableSpec(
     "player_batting_by_year", schemas.RATED_BATTING, schemas.SEASON_KEY, partition_by="yearid"
@@ -35,8 +42,10 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.location = Location(spark, str(location)).qualified()
-        self.seasons = self._table(replace(SEASON_TABLE, name=season_table))
-        self.people = self._table(PEOPLE_TABLE)
+        self._generations = self.location / "generations"
+        seasons = replace(SEASON_TABLE, name=season_table)
+        self.seasons = KeyedTable(seasons, namespace, self.location)
+        self.people = KeyedTable(PEOPLE_TABLE, namespace, self.location)
 
     @classmethod
     def temporary(
@@ -61,35 +70,44 @@ class Warehouse:
         return self
 
     def ensure(self) -> "Warehouse":
-        """Like `open`, and also finish the writes of stopped jobs. Existing rows are kept."""
+        """Like `open`, and also finish stopped writes and fold in amendments. No row changes."""
         self.open()
-        self.seasons.recover()
-        self.people.recover()
+        self.seasons.fold()
+        self.people.fold()
         return self
 
     def reset(self) -> "Warehouse":
-        """Drop both tables with their rows and create them again. Journals are kept."""
+        """Drop both tables with their rows, create them again, and begin a new `state`."""
         self._ensure_namespace()
+        for name in set((self.state / "tables").names()) - {STAGING, AMENDMENTS}:
+            self.spark.sql(f"DROP TABLE IF EXISTS {identifier(self.namespace)}.{identifier(name)}")
+        (self._generations / str((self._generations.last_number() or 0) + 1)).make_folder()
         self.seasons.drop()
         self.people.drop()
         return self.open()
 
+    @property
+    def state(self) -> Location:
+        """The folder of all journals, positions, stream checkpoints and further tables.
+
+        They describe the present rows, so each reset takes a new one. The old ones stay on disk
+        for the record, and no job reads them again.
+        """
+        return self._generations / str(self._generations.last_number() or 0)
+
     def open_table(self, spec: TableSpec) -> KeyedTable:
         """A further table of this namespace, created if missing."""
-        table = self._table(spec)
+        table = KeyedTable(spec, self.namespace, self.state / "tables")
         table.register()
         return table
 
     def journal(self, name: str) -> Journal:
         """The log or history with the given name."""
-        return Journal(self.location / "journals" / name)
+        return Journal(self.state / "journals" / name)
 
     def quarantine(self, name: str) -> Journal:
         """The journal for refused input of the given kind."""
-        return Journal(self.location / "quarantine" / name)
-
-    def _table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(spec, self.namespace, self.location)
+        return Journal(self.state / "quarantine" / name)
 
     def _ensure_namespace(self) -> None:
         name = identifier(self.namespace)

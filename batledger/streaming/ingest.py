@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batledger.functions.rates import RATE_NAMES, row_rates
-from batledger.operators.upsert import upsert_rows
 from batledger.schemas import BATTING, INT, LONG, SEASON_KEY, TEXT, layout
 from batledger.sources.csv_records import BATTING_CSV, accepted, parse_lines, rejected
 from batledger.sources.datasets import Datasets
@@ -32,7 +31,7 @@ def follow_batting_lines(
     def store(batch_id: int, batch: DataFrame) -> None:
         changed = warehouse.journal(_CHANGES).write(batch_id, batch)
         rated = changed.select(*BATTING.names).withColumns(row_rates())
-        warehouse.seasons.merge(changed, lambda stored: upsert_rows(stored, rated, SEASON_KEY))
+        warehouse.seasons.amend(changed, lambda _: rated)
 
     quarantine = warehouse.quarantine("streamed_batting_lines")
     return [

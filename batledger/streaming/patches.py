@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from batledger.functions.eras import utc_day_number
 from batledger.functions.rates import RATE_NAMES
 from batledger.operators.conflicts import CONFLICT, new_conflicts
 from batledger.operators.patches import (
@@ -14,7 +15,7 @@ from batledger.operators.patches import (
 )
 from batledger.schemas import CELL_KEY, PATCH, SEASON_KEY
 from batledger.sources.datasets import Datasets
-from batledger.sources.scratch import materialize
+from batledger.sources.scratch import materialize, snapshot
 from batledger.sources.warehouse import Warehouse
 from batledger.streaming.runtime import await_all, latest_so_far, replay, start
 
@@ -33,7 +34,7 @@ def follow_patches(
 
     def store(batch_id: int, batch: DataFrame) -> None:
         cells = warehouse.journal(_CELL_WRITES).write(batch_id, batch)
-        warehouse.seasons.merge(cells, lambda stored: apply_patches_and_rates(stored, cells))
+        warehouse.seasons.amend(cells, lambda touched: apply_patches_and_rates(touched, cells))
 
     winners = latest_so_far(valid_patches(patches), CELL_KEY, WRITE_ORDER)
     quarantine = warehouse.quarantine("streamed_patches")
@@ -60,13 +61,25 @@ def patched_seasons(warehouse: Warehouse) -> DataFrame:
 def follow_patch_conflicts(
     warehouse: Warehouse, patches: DataFrame, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Log each pair of rival writes once, in the batch that brings the later arrival of the two."""
-    seen = warehouse.journal("patches_seen")
+    """Log each pair of rival writes once, in the batch that brings the later arrival of the two.
+
+    Patches are filed by the week they were written in, and a batch reads only the weeks that lie
+    within a day of one of its own.
+    """
+    seen, day = warehouse.state / "patches_seen", utc_day_number("written_at")
 
     def alert(batch_id: int, batch: DataFrame) -> None:
-        arrived = seen.write(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("long")))
-        touched = materialize(arrived.select(*CELL_KEY).distinct())
-        rivals = seen.read(arrived.schema).join(touched, CELL_KEY, "left_semi")
+        filing = {"week": F.floor(day / 7), "batch": F.lit(batch_id).cast("long")}
+        near = (F.collect_set(F.floor((day + step) / 7)) for step in (-1, 1))
+        arrived = snapshot(batch.withColumns(filing), weeks=F.array_union(*near))
+        writer = arrived.rows.hint("rebalance", "week").write.partitionBy(*filing)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(seen.path, "overwrite")
+
+        weeks = (seen / f"week={week}" for week in arrived.measured["weeks"])
+        reader = warehouse.spark.read.schema(arrived.rows.schema).option("basePath", seen.path)
+        nearby = reader.parquet(*(week.path for week in weeks if week.exists()))
+        touched = materialize(arrived.rows.select(*CELL_KEY).distinct())
+        rivals = nearby.join(touched, CELL_KEY, "left_semi")
         conflicts = new_conflicts(rivals, is_new=F.col("batch") == batch_id)
         warehouse.journal(_CONFLICTS).write(batch_id, conflicts)
 

@@ -71,7 +71,7 @@ def start(
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", (warehouse.location / "streams" / name).path)
+        .option("checkpointLocation", (warehouse.state / "streams" / name).path)
         .trigger(**trigger)
     )
     with _STARTING, _defaults(rows.sparkSession, STATE_SETTINGS):

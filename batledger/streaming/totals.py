@@ -1,8 +1,9 @@
 """Whole-season totals and leaderboards, kept current while stints and corrections stream in.
 
 A batch moves a season by the difference between the new and the old versions of the stints that
-it touches. The season's other stints are not summed again, however many there are. Each row notes
-the last batch added to it, so a batch that is repeated after a failure is not added twice.
+it touches. The season's other stints are not summed again, however many there are, and only the
+current version of each stint is kept. Each row notes the last batch added to it, so a batch that
+is repeated after a failure is not added twice.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,9 @@ from batledger.functions.columns import all_present, or_zero, wide
 from batledger.functions.eras import decade
 from batledger.functions.rates import RATE_NAMES, RATE_OPERANDS, rate_parts, rates_of_parts
 from batledger.operators.keys import REVISION_ORDER, current_stints, old_and_new_versions, top_rows
-from batledger.schemas import DOUBLE, INT, LONG, SEASON_KEY, STINT_KEY, TEXT, layout
+from batledger.schemas import DOUBLE, INSTANT, INT, LONG, SEASON_KEY, STINT_KEY, TEXT, layout
 from batledger.sources.datasets import Datasets
+from batledger.sources.scratch import materialize
 from batledger.sources.tables import TableSpec
 from batledger.sources.warehouse import Warehouse
 from batledger.streaming.runtime import await_all, replay, start
@@ -41,7 +43,15 @@ class SeasonTotals:
             (DOUBLE, " ".join(rates)),
         )
         self.table = warehouse.open_table(TableSpec(name, schema, _KEY, partition_by="decade"))
-        self._versions = warehouse.journal(f"{name}_versions")
+        versions = layout(
+            (TEXT, "playerid"),
+            (INT, "yearid stint decade"),
+            (INSTANT, "revised_at"),
+            (LONG, " ".join(["record_id", *amounts])),
+        )
+        self._stints = warehouse.open_table(
+            TableSpec(f"{name}_stints", versions, ["decade", *STINT_KEY], partition_by="decade")
+        )
         self._amounts, self._rates = amounts, rates
 
     def versions_of(self, records: DataFrame) -> DataFrame:
@@ -51,17 +61,18 @@ class SeasonTotals:
         return keyed.select(*STINT_KEY, decade().alias("decade"), *REVISION_ORDER, *amounts)
 
     def add_batch(self, batch_id: int, versions: DataFrame) -> DataFrame:
-        """Log a batch of versions and move the totals accordingly; return the logged batch."""
-        newest = current_stints(versions).withColumn("batch", F.lit(batch_id).cast("long"))
-        arrived = self._versions.write(batch_id, newest)
-        changes = self._changes(batch_id, arrived)
-        self.table.merge(arrived, lambda stored: self._added(stored, changes, batch_id))
+        """Move the totals by a batch of versions, and return the newest of each of its stints."""
+        self._stints.recover()
+        arrived = materialize(current_stints(versions))
+        known = self._stints.lookup(arrived).withColumn("was_known", F.lit(True))
+        rivals = known.unionByName(arrived, allowMissingColumns=True)
+        # The totals go first: once the stints are replaced, the differences are gone.
+        self.table.amend(arrived, lambda old: self._added(old, self._changes(rivals), batch_id))
+        self._stints.amend(arrived, lambda _: current_stints(rivals))
         return arrived
 
-    def _changes(self, batch_id: int, arrived: DataFrame) -> DataFrame:
-        touched = arrived.select(*STINT_KEY)
-        history = self._versions.read(arrived.schema).join(touched, STINT_KEY, "left_semi")
-        stints = old_and_new_versions(history, F.struct(*self._amounts), F.col("batch") < batch_id)
+    def _changes(self, rivals: DataFrame) -> DataFrame:
+        stints = old_and_new_versions(rivals, F.struct(*self._amounts), F.col("was_known"))
         differences = (
             F.sum(F.col("new")[name] - or_zero(F.col("old")[name])).alias(name)
             for name in self._amounts
@@ -69,14 +80,14 @@ class SeasonTotals:
         return stints.groupBy(*SEASON_KEY).agg(F.struct(*differences).alias("change"))
 
     def _added(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        is_due = F.col("change").isNotNull() & ~F.col("last_batch").eqNullSafe(batch_id)
+        is_due = ~F.col("last_batch").eqNullSafe(batch_id)
         columns = {
             name: or_zero(name) + F.when(is_due, F.col("change")[name]).otherwise(0)
             for name in self._amounts
         }
-        columns["last_batch"] = F.when(is_due, batch_id).otherwise(F.col("last_batch"))
+        columns["last_batch"] = F.lit(batch_id)
         columns["decade"] = decade()
-        moved = stored.join(changes, SEASON_KEY, "full").withColumns(columns)
+        moved = changes.join(stored, SEASON_KEY, "left").withColumns(columns)
         return moved.withColumns(self._rates)
 
 
@@ -113,12 +124,12 @@ def follow_home_run_leaders(
     board = warehouse.open_table(HOME_RUN_BOARD)
 
     def publish(batch_id: int, versions: DataFrame) -> None:
-        touched = totals.table.partitions_of(totals.add_batch(batch_id, versions))
-        hitters = totals.table.scan().filter(F.col("decade").isin(touched) & (F.col("hr") > 0))
-        leaders = top_rows(hitters, ["yearid"], [F.desc("hr"), "playerid"], places)
-        board.rewrite(
-            lambda old: old.filter(~decade().isin(touched)).union(leaders.select(*old.columns))
-        )
+        years = totals.add_batch(batch_id, versions).select("decade", "yearid").distinct()
+        hitters = totals.table.scan_partitions(years).filter(F.col("hr") > 0)
+        contenders = hitters.join(years, "yearid", "left_semi")
+        leaders = top_rows(contenders, ["yearid"], [F.desc("hr"), "playerid"], places)
+        leaders = leaders.select(*HOME_RUN_BOARD.schema.names)
+        board.rewrite(lambda old: old.join(years, "yearid", "left_anti").unionByName(leaders))
 
     return [start(warehouse, "home_run_leaders", totals.versions_of(records), publish, interval)]
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from batledger.functions import rates
 from batledger.jobs.rates import write_rates
 from batledger.operators.shaping import filter_early_era, filter_modern_era, project_metric
+from batledger.operators.upsert import upsert_columns
 from batledger.schemas import BATTING, DOUBLE, INT, TEXT, layout
+from batledger.sources import tables
 from batledger.sources.scratch import scratch_folder, scratch_scope
 from batledger.sources.tables import KeyedTable
 from batledger.sources.warehouse import Warehouse
@@ -119,6 +121,36 @@ def test_reset_leaves_nothing_even_after_a_stop(spark, warehouse, table):
     assert content(in_later_session(warehouse).seasons) == []
 
 
+def amend(table, *rows):
+    cells = patch(table.spark, *rows)
+    table.amend(cells, lambda touched: upsert_columns(touched, cells, table.spec.key))
+
+
+def test_amendments_write_only_their_rows_until_enough_have_gathered(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 3)
+    files = set(table.scan().inputFiles())
+    amend(table, ("a", 2000, 0.4), ("c", 2020, 0.1))
+    amend(table, ("a", 2000, 0.5))
+    wanted = [STORED[0], ("a", 2000, 3, 0.5), STORED[2], ("c", 2020, None, 0.1)]
+    assert content(table) == wanted
+    assert set(spark.table(table.name).inputFiles()) == files
+    assert spark.read.parquet(*set(table.scan().inputFiles()) - files).count() == 3
+
+    amend(table, ("b", 2000, None))
+    assert tuples(spark.table(table.name), "playerid", "yearid", "hits", "slg") == wanted
+
+
+def test_amendments_survive_a_stopped_fold_and_never_hide_a_later_write(warehouse, table):
+    amend(table, ("a", 2000, 0.5))
+    with stopping(KeyedTable, "_close_amendments"):
+        table.fold()
+    assert content(table) == [STORED[0], ("a", 2000, 3, 0.5), STORED[2]]
+    table.update({"slg": F.lit(None)})
+    assert content(table) == STORED
+    amend(table, ("a", 2000, 0.6))
+    assert content(warehouse.reset().seasons) == []
+
+
 def test_finished_write_leaves_no_staged_copy(warehouse, table):
     write_rates(table)
     assert list((local_path(warehouse.location) / "staging").rglob("*.parquet")) == []
