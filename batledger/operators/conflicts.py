@@ -32,7 +32,7 @@ def new_conflicts(patches: DataFrame, is_new: Column) -> DataFrame:
     bursts = writes.groupBy("burst").agg(
         F.count("*").alias("size"), F.min("write.at").alias("start"), F.max("write.at").alias("end")
     )
-    rivals = materialize(_rival_bursts(bursts))
+    rivals = materialize(_rival_bursts(materialize(bursts)))
     pairs = tiled_join(
         rivals.join(writes.toDF("one", "a"), "one"),
         rivals.join(writes.toDF("other", "b"), "other"),
@@ -54,9 +54,11 @@ def _rival_bursts(bursts: DataFrame) -> DataFrame:
     whole = F.struct(*bursts.columns)
     earlier = bursts.select(*cell, F.explode(F.array(day, day + 1)).alias("day"), whole.alias("a"))
     later = bursts.select(*cell, day, whole.alias("b"))
+    key = [*CELL_KEY, "day"]
+    crowds = materialize(earlier.groupBy(*key).agg(F.count("*").alias("crowd")))
     a, b = F.col("a"), F.col("b")
     return (
-        earlier.join(later, [*CELL_KEY, "day"])
+        tiled_join(earlier.join(crowds, key), later.join(crowds, key), key, "crowd")
         .filter((a.burst < b.burst) & (a.burst.is_new | b.burst.is_new))
         .filter(~a.burst.new_value.eqNullSafe(b.burst.new_value))
         .filter(b.start - a.end <= MICROS_PER_DAY)

@@ -23,7 +23,6 @@ CELL_POINTS = 50_000
 
 _LEAF_POINTS = 256
 _SAMPLE_PER_CELL = 16
-_MAX_CELLS = 2**15
 _DISTANCES_AT_ONCE = 2**16
 
 # Keeps rounding from hiding a neighbour that lies exactly on the radius.
@@ -129,7 +128,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int | None = None
 
 def _cell_tree(vectors: DataFrame, count: int, cell_points: int) -> _Tree:
     cells = task_count(vectors.sparkSession, count, cell_points, _LEAF_POINTS)
-    size = min(cells, _MAX_CELLS) * _SAMPLE_PER_CELL
+    size = cells * _SAMPLE_PER_CELL
     sample = vectors.select("vector").sample(min(1.0, size / max(count, 1)), seed=0).collect()
     return _Tree.grow(np.array([row.vector for row in sample]), _SAMPLE_PER_CELL)
 

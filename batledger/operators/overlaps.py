@@ -22,7 +22,7 @@ def shared_groups(memberships: DataFrame, member: str, group: list[str], k: int)
     groups = materialize(
         unique.groupBy(*group)
         .agg(F.count("*").alias("size"))
-        .orderBy("size")
+        .orderBy("size", *group)
         .withColumn("rank", F.monotonically_increasing_id())
     )
     spots = unique.join(groups, group).select("member", "rank", "size")

@@ -1,11 +1,12 @@
 """Breadth-first search from many sources through shared groups."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batledger.sources.scratch import materialize, scratch_folder, snapshot
+from batledger.sources.scratch import scratch_folder, snapshot
 
 
 def nearest_sources(
@@ -15,9 +16,10 @@ def nearest_sources(
 
     One degree is one shared group. A step goes from the newest members to their groups and on to
     those groups' members, aggregating after each hop, so a group of n members costs n rows. Each
-    step writes only the members it reached, and runs until none is left to reach.
+    step writes only the members it reached, and runs until none is left to reach. Whenever half of
+    the remaining groups have been crossed, their memberships are dropped from the search.
     """
-    spots = materialize(memberships.select(member, *group))
+    spots, groups_left = _counting_groups(memberships.select(member, *group), group)
     starts = sources.select(member, F.col(member).alias("nearest_source")).distinct()
     layers = scratch_folder(spots.sparkSession, "layers")
     nearest = F.min("nearest_source").alias("nearest_source")
@@ -27,14 +29,26 @@ def nearest_sources(
         layer.write.parquet(folder.path)
         return folder.read_parquet(starts.schema)
 
-    earlier, frontier = starts.limit(0), keep(starts, 0)
+    earlier, frontier, crossed = starts.limit(0), keep(starts, 0), []
     for degrees in count(1):
         joined = spots.join(frontier, member).groupBy(*group).agg(nearest)
-        with snapshot(joined, found=F.count("*")) as groups:
-            if not groups.measured["found"]:
-                break
-            # Links run both ways, so a neighbour is either new or in one of the last two layers.
-            neighbours = spots.join(groups.rows, group).groupBy(member).agg(nearest)
-            new = neighbours.join(frontier.union(earlier), member, "left_anti")
-            earlier, frontier = frontier, keep(new, degrees)
+        if crossed:
+            joined = joined.join(crossed[-1].rows, group, "left_anti")
+        groups = snapshot(joined, found=F.count("*"))
+        if not groups.measured["found"]:
+            break
+        # Links run both ways, so a neighbour is either new or in one of the last two layers.
+        neighbours = spots.join(groups.rows, group).groupBy(member).agg(nearest)
+        new = neighbours.join(frontier.union(earlier), member, "left_anti")
+        earlier, frontier = frontier, keep(new, degrees)
+        crossed.append(groups)
+        if 2 * sum(step.measured["found"] for step in crossed) >= groups_left:
+            done = reduce(DataFrame.union, (step.rows for step in crossed))
+            spots, groups_left = _counting_groups(spots.join(done, group, "left_anti"), group)
+            crossed = []
     return layers.read_parquet(starts.schema).select(member, "degrees", "nearest_source")
+
+
+def _counting_groups(spots: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
+    written = snapshot(spots, groups=F.approx_count_distinct(F.xxhash64(*group)))
+    return written.rows, written.measured["groups"]

@@ -37,7 +37,9 @@ def probable_duplicates(people: DataFrame) -> DataFrame:
 
 
 def _clean(name: str) -> Column:
-    return F.lower(F.trim(F.pandas_udf(_composed, TEXT)(name)))
+    # ASCII names are composed already, so Python gets a null for them and skips it.
+    accented = F.when(F.octet_length(name) > F.length(name), F.col(name))
+    return F.lower(F.trim(F.coalesce(F.pandas_udf(_composed, TEXT)(accented), name)))
 
 
 def _composed(names: pd.Series) -> pd.Series:

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from batledger import schemas
 from batledger.functions.rates import RATE_NAMES
+from batledger.operators import tiling
+from batledger.operators.conflicts import new_conflicts
 from batledger.operators.patches import invalid_patches
+from batledger.sources import tables
 from batledger.sources.csv_records import BATTING_CSV, parse_lines, rejected
 from batledger.sources.warehouse import Warehouse
 from batledger.streaming import feed, ingest, patches, totals
 from batledger.streaming.runtime import await_all, replay, start, watch
-from tests.support import assert_matches_sql, local_path, tuples
+from tests.support import assert_matches_sql, day, frame, local_path, stopping, tuples
 
 LINES = "batting_csv_lines", schemas.CSV_LINE
 RECORDS = "batting_stints", schemas.STINT_RECORD
@@ -34,7 +37,7 @@ JOBS = {
 
 def forget_last_commit(warehouse):
     """Leave the checkpoints as a stop just after the last batch's writes would."""
-    for commits in (local_path(warehouse.location) / "streams").glob("*/commits"):
+    for commits in (local_path(warehouse.state) / "streams").glob("*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for path in (commits / str(last), commits / f".{last}.crc"):
             path.unlink(missing_ok=True)
@@ -107,3 +110,45 @@ def test_failure_of_one_query_stops_the_others(warehouse, awkward_data):
     with pytest.raises(Exception, match="bad batch"):
         await_all(queries)
     assert not any(query.isActive for query in queries)
+
+
+def home_run_versions(spark, sums, revision):
+    stint = {"playerid": "a", "yearid": 2000, "hr": revision, "revised_at": day(revision)}
+    rows = [{**stint, "stint": n, "record_id": 10 * revision + n} for n in range(5)]
+    return sums.versions_of(frame(spark, schemas.STINT_RECORD, rows))
+
+
+def test_rows_read_per_batch_stay_flat_while_the_same_stints_are_revised(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 4)
+    lookup, rows_read = tables.KeyedTable.lookup, []
+
+    def counting(table, keys):
+        files = (path.removeprefix("file://") for path in table.scan().inputFiles())
+        rows_read[-1] += sum(pq.read_metadata(path).num_rows for path in files)
+        return lookup(table, keys)
+
+    monkeypatch.setattr(tables.KeyedTable, "lookup", counting)
+    sums = totals.SeasonTotals(warehouse, "sums", {"hr": F.col("hr")}, {})
+    for batch in range(20):
+        rows_read.append(0)
+        sums.add_batch(batch, home_run_versions(warehouse.spark, sums, batch))
+    assert rows_read[4:] == 4 * rows_read[4:8]
+    assert tuples(sums.table.scan(), "hr") == [(5 * 19,)]
+
+
+def test_a_stop_between_the_totals_and_the_stints_adds_nothing_twice(spark, warehouse):
+    sums = totals.SeasonTotals(warehouse, "sums", {"hr": F.col("hr")}, {})
+    with stopping(tables.KeyedTable, "amend", after=True):
+        sums.add_batch(0, home_run_versions(spark, sums, 1))
+    for batch in (0, 1):
+        sums.add_batch(batch, home_run_versions(spark, sums, batch + 1))
+    assert tuples(sums.table.scan(), "hr") == [(10,)]
+
+
+def test_many_values_for_one_cell_in_a_day_are_paired_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_ROWS", 25)
+    cell = {"playerid": "a", "yearid": 2000, "stat": "hr"}
+    rows = [{**cell, "patch_id": n, "new_value": n, "written_at": day(n / 99)} for n in range(150)]
+    found = new_conflicts(frame(spark, schemas.PATCH, rows), F.lit(True))
+    wanted = [(a, b) for a in range(150) for b in range(a + 1, min(a + 100, 150))]
+    assert tuples(found, "first_patch_id", "second_patch_id") == wanted
