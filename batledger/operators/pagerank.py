@@ -1,80 +1,80 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by accelerated power iteration, in joins and sums at every size.
 
 When nodes without edges spread their score evenly, PageRank is the solution of
-`mass = 1 + damping * inflow(mass)`, scaled to sum to 1. Nodes are hashed into blocks of bounded
-size. In every pass Spark sums the flow that crosses between blocks, and each block then settles
-its inner edges within one task. A pass gains at least as much as a step of power iteration.
+`mass = 1 + damping * inflow(mass)`, scaled to sum to 1. The residual, what a guess still lacks, is
+pushed along the edges a few times in one job, which shuffles the edges once. Power iteration would
+add up these pushes. Here they get the weights that leave the least residual (restarted GMRES),
+which takes only their inner products.
 """
 
-import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batledger.sources.scratch import materialize, snapshot
+from batledger.sources.scratch import Snapshot, materialize, snapshot
 
-ROWS_PER_BLOCK = 1_000_000
+PUSHES_PER_JOB = 6
+
+_PUSHES = [f"push_{step}" for step in range(PUSHES_PER_JOB + 1)]
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    rows_per_block: int | None = None,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The `score` of each text `node`, given distinct edges `src`, `dst` with positive `weight`."""
+    """The `score` of each `node`, given distinct edges `src`, `dst` with positive `weight`.
+
+    The errors of all scores add up to about `tolerance` at most.
+    """
     outflow = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outflow")))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = snapshot(edges.join(outflow, "src").select("src", "dst", share), size=F.count("*"))
-    # The part of a node's mass that it does not pass on.
-    leak = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("leak")
-    start = nodes.join(outflow.withColumnRenamed("src", "node"), "node", "left")
-    state = snapshot(start.select("node", leak, F.lit(1.0).alias("mass")), size=F.count("*"))
-    node_count, scale = state.measured["size"], 1.0
-    size = links.measured["size"] + node_count
-    blocks = max(1, math.ceil(size / (rows_per_block or ROWS_PER_BLOCK)))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    inner = links.rows.filter(block("src") == block("dst")).withColumn("block", block("dst"))
-    crossing = links.rows.filter(block("src") != block("dst"))
-    mass = F.col("mass")
-    while True:
-        masses = state.rows.withColumn("mass", mass * scale)
-        inflow = (
-            crossing.join(masses.select(F.col("node").alias("src"), mass), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * mass).alias("inflow"))
-        )
-        settled = (
-            masses.join(inflow, "node", "left")
-            .withColumn("block", block("node"))
-            .groupBy("block")
-            .cogroup(inner.groupBy("block"))
-            .applyInPandas(_settle, "node string, leak double, mass double, change double")
-        )
-        with state:
-            leaked = F.sum(mass * F.col("leak"))
-            state = snapshot(settled, total=F.sum(mass), change=F.sum("change"), leaked=leaked)
-        total = state.measured["total"]
-        if blocks == 1 or state.measured["change"] <= tolerance * (1 - damping) * total:
-            links.discard()
-            return state.rows.select("node", (mass / total).alias("score"))
-        # At the solution as much leaks out as is put in. Scaling to that saves most passes.
-        scale = node_count / state.measured["leaked"]
-
-
-def _settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Iterate one block's inner edges to a fixed point, holding the outside inflow constant."""
-    index = pd.Index(nodes["node"])
-    src, dst = index.get_indexer(edges["src"]), index.get_indexer(edges["dst"])
-    share = edges["share"].to_numpy()
-    given = 1 + nodes["inflow"].fillna(0).to_numpy()
-    mass, before = nodes["mass"].to_numpy(), 0
-    while not np.allclose(mass, before, rtol=1e-14, atol=0):
-        mass, before = given + np.bincount(dst, share * mass[src], len(mass)), mass
-    return nodes[["node", "leak"]].assign(mass=mass, change=abs(mass - nodes["mass"]))
+    shares = edges.join(outflow, "src").select(
+        "src", "dst", damping * F.col("weight") / F.col("outflow"), F.lit(False)
+    )
+    # A loop without a share lets each node's own figures pass through the same join.
+    loops = nodes.select("node", "node", F.lit(0.0), F.lit(True))
+    guess, written = nodes.select("node", F.lit(0.0), F.lit(1.0)), None
+    with snapshot(shares.union(loops).toDF("node", "dst", "share", "is_loop")) as links:
+        while True:
+            outdated, written = written, _pushed(guess, links.rows)
+            if outdated:
+                outdated.discard()
+            guess, error, total = _improved(written)
+            if error <= tolerance * (1 - damping) * total:
+                return guess.select("node", (F.col("mass") / total).alias("score"))
+
+
+def _pushed(guess: DataFrame, links: DataFrame) -> Snapshot:
+    """Each node's mass and `_PUSHES`, from its mass and residual, with the inner `products`."""
+    state = guess.toDF("node", "mass", _PUSHES[0])
+    for last, push in pairwise(_PUSHES):
+        own = (F.expr(f"sum(if(is_loop, {name}, 0)) AS {name}") for name in state.columns[1:])
+        inflow = F.sum(F.col("share") * F.col(last)).alias(push)
+        state = links.join(state, "node").groupBy(F.col("dst").alias("node")).agg(*own, inflow)
+    # Adding a push to the mass takes its difference from the next one off the residual.
+    terms = [_PUSHES[0], *(f"({own} - {following})" for own, following in pairwise(_PUSHES))]
+    products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a in terms[1:] for b in terms)
+    return snapshot(state, products=F.expr(f"array({products})"))
+
+
+def _improved(pushed: Snapshot) -> tuple[DataFrame, float, float]:
+    """The next guess, its summed absolute residual and its total mass.
+
+    Least squares can stall where plain iteration cannot, so the better of the two is taken.
+    """
+    products = np.reshape(pushed.measured["products"], (PUSHES_PER_JOB, -1))
+    fitted = np.linalg.lstsq(products[:, 1:], products[:, 0])[0]
+    guesses = [_combined(weights) for weights in (fitted.tolist(), [1.0] * PUSHES_PER_JOB)]
+    sums = (F.struct(F.sum(F.abs(residual)), F.sum(mass)) for mass, residual in guesses)
+    figures = [(error or 0.0, total or 1.0) for error, total in pushed.rows.agg(*sums).first()]
+    mass, residual = guesses[figures.index(min(figures))]
+    return pushed.rows.select("node", mass.alias("mass"), residual), *min(figures)
+
+
+def _combined(weights: Sequence[float]) -> tuple[Column, Column]:
+    """The mass and the residual after adding the pushes with these weights."""
+    mass, residual = F.col("mass"), F.col(_PUSHES[0])
+    for weight, (own, following) in zip(weights, pairwise(map(F.col, _PUSHES))):
+        mass, residual = mass + weight * own, residual - weight * (own - following)
+    return mass, residual

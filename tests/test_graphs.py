@@ -10,7 +10,7 @@ from batledger.operators.components import connected_members
 from batledger.operators.pagerank import pagerank
 from batledger.operators.separation import nearest_sources
 from batledger.schemas import INT, TEXT, layout
-from tests.support import frame, tuples
+from tests.support import frame, session_settings, tuples
 
 MEMBERSHIP = layout((TEXT, "member"), (INT, "club"))
 
@@ -64,10 +64,8 @@ def test_nearest_sources_along_a_chain_and_through_a_crowd(spark):
     assert tuples(found) == sorted((member, *min(options)) for member, options in offers.items())
 
 
-@pytest.mark.parametrize(
-    "rows_per_block, damping, tolerance", [(None, 0.85, 1e-10), (60, 0.4, 1e-4)]
-)
-def test_pagerank_solves_its_linear_system(spark, rows_per_block, damping, tolerance):
+def test_pagerank_solves_its_linear_system_over_several_partitions(spark):
+    damping, tolerance = 0.85, 1e-10
     random, size = Random(5), 40
     weights = np.zeros((size, size), int)
     for _ in range(90):
@@ -85,6 +83,11 @@ def test_pagerank_solves_its_linear_system(spark, rows_per_block, damping, toler
             for src, dst in np.argwhere(weights)
         ],
     )
-    ranked = pagerank(nodes, edges, damping, tolerance, rows_per_block)
+    spread = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, spread):
+        ranked = pagerank(nodes, edges, damping, tolerance)
     scores = [score for _, score in tuples(ranked)]
     assert np.abs(scores - wanted).sum() <= 2 * tolerance
