@@ -1,8 +1,9 @@
-"""k-means: many restarts on a small weighted sample, then Lloyd's passes over all the data.
+"""k-means from the best of many starts, judged and refined on all the data.
 
-A single start can end in a poor local optimum, and restarts over all the data cost many passes.
-The sample is a lightweight coreset (Bachem, Lucic and Krause, KDD 2018): it favours far-out
-points, so a small distant group is not missed.
+A single start can end in a poor local optimum. Many are therefore proposed from a lightweight
+coreset (Bachem, Lucic and Krause, KDD 2018), which favours far-out points so that a small distant
+group is not missed. One pass over all points tells the cost of every start, and Lloyd's passes
+over all points go on from the cheapest.
 """
 
 import numpy as np
@@ -26,8 +27,7 @@ def k_means(points: DataFrame, k: int, sample_points: int | None = None) -> Data
     if not len(sample):
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     random = np.random.default_rng(0)
-    fits = (_fit_sample(sample, weights, k, random) for _ in range(RESTARTS))
-    centres, _ = min(fits, key=lambda fit: fit[1])
+    centres = _cheapest(points, [_propose(sample, weights, k, random) for _ in range(RESTARTS)])
 
     while True:
         assigned = _assign(points, centres)
@@ -47,10 +47,17 @@ def _coreset(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array([row[1] for row in rows]), np.array([row[2] for row in rows])
 
 
-def _fit_sample(
+def _cheapest(points: DataFrame, starts: list[np.ndarray]) -> np.ndarray:
+    """The start whose centres leave the least summed squared distance over all points."""
+    costs = F.array(*(F.array_min(_squared_distances(centres)) for centres in starts))
+    totals = points.select(F.posexplode(costs)).groupBy("pos").agg(F.sum("col").alias("cost"))
+    return starts[totals.orderBy("cost", "pos").first().pos]
+
+
+def _propose(
     sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """One weighted k-means++ start, refined until it stalls: the centres and their cost."""
+) -> np.ndarray:
+    """The centres of one weighted k-means++ start, refined until it stalls."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return sum(np.subtract.outer(c, x) ** 2 for c, x in zip(centres.T, sample.T))
@@ -66,7 +73,7 @@ def _fit_sample(
         distances = squared_distances(centres)
         cost, before = weights @ distances.min(axis=0), cost
         if cost >= before * (1 - 1e-5):
-            return centres, cost
+            return centres
         members = (distances.argmin(axis=0) == np.arange(k)[:, None]) * weights
         used = members.any(axis=1)
         centres[used] = members[used] @ sample / members[used].sum(axis=1, keepdims=True)

@@ -4,31 +4,21 @@ It minimizes `sum(weight * (value - member effect - group effect) ** 2)` plus `p
 sum of all squared effects. Given the group effects each member's effect has a closed form, so the
 members drop out and a linear system over the groups remains.
 
-Up to `DIRECT_GROUPS` groups, that system is summed up in one pass and solved outright. Beyond,
-it is solved by conjugate gradients, with every vector a DataFrame.
+Spark sums that system up in one pass over the members. It has an entry for each pair of groups
+that share a member, so it does not grow with the members, and conjugate gradients solve it.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batledger.sources.scratch import materialize, snapshot
+from batledger.sources.scratch import materialize
 
-# A dense system of this many groups takes 32 MB.
-DIRECT_GROUPS = 2048
+_TOLERANCE = 1e-13
 
 
-def group_effects(
-    cells: DataFrame,
-    member: str,
-    group: list[str],
-    penalty: float,
-    direct_groups: int = DIRECT_GROUPS,
-) -> DataFrame:
+def group_effects(cells: DataFrame, member: str, group: list[str], penalty: float) -> DataFrame:
     """The `effect` of each group.
 
     `cells` is read several times. It has one row per member and group, with the summed `weight`
@@ -40,79 +30,51 @@ def group_effects(
             F.sum("weighted_value").alias("member_value"),
         )
     )
-    share = F.col("weight") / F.col("member_weight")
-    cells = cells.join(members, member).withColumn("share", share)
-    groups = snapshot(
-        cells.groupBy(*group).agg(
+    cells = cells.join(members, member)
+    absorbed = F.col("weight") / F.col("member_weight") * F.col("member_value")
+    system = (
+        cells.groupBy(*group)
+        .agg(
             (F.sum("weight") + penalty).alias("diagonal"),
-            F.sum(F.col("weighted_value") - F.col("share") * F.col("member_value")).alias("target"),
-        ),
-        count=F.count("*"),
+            F.sum(F.col("weighted_value") - absorbed).alias("target"),
+        )
+        .toArrow()
     )
-    if 0 < groups.measured["count"] <= direct_groups:
-        return _solve_directly(cells, groups.rows, member, group)
-    return _solve_iteratively(materialize(cells), groups.rows, member, group)
-
-
-def _solve_directly(
-    cells: DataFrame, groups: DataFrame, member: str, group: list[str]
-) -> DataFrame:
-    spark, system = cells.sparkSession, groups.toArrow()
-    size = len(system)
 
     def per_group(name: str, values: np.ndarray) -> DataFrame:
-        return spark.createDataFrame(system.select(group).append_column(name, pa.array(values)))
+        table = system.select(group).append_column(name, pa.array(values))
+        return cells.sparkSession.createDataFrame(table)
 
-    def couplings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((size, size))
-        for batch in batches:
-            for slots, loads in zip(batch["slots"], batch["loads"]):
-                gram[slots[:, None], slots] += loads[:, None] * loads
-        (entries,) = np.nonzero(np.triu(gram).ravel())
-        yield pd.DataFrame({"entry": entries, "coupling": gram.ravel()[entries]})
-
-    load = F.col("weight") / F.sqrt("member_weight")
-    entries = (
-        cells.join(F.broadcast(per_group("slot", np.arange(size))), group)
+    load = (F.col("weight") / F.sqrt("member_weight")).alias("load")
+    a, b = F.col("a"), F.col("b")
+    couplings = (
+        cells.join(per_group("slot", np.arange(len(system), dtype=np.int32)), group)
         .groupBy(member)
-        .agg(F.collect_list(F.struct("slot", load.alias("load"))).alias("row"))
-        .select(F.col("row.slot").alias("slots"), F.col("row.load").alias("loads"))
-        .mapInPandas(couplings, "entry long, coupling double")
-        .groupBy("entry")
-        .agg(F.sum("coupling").alias("coupling"))
+        .agg(F.collect_list(F.struct("slot", load)).alias("loads"))
+        .select("loads", F.explode("loads").alias("a"))
+        .select(a, F.explode("loads").alias("b"))
+        .filter(a.slot <= b.slot)
+        .groupBy(a.slot.alias("row"), b.slot.alias("column"))
+        .agg(F.sum(a.load * b.load))
         .toArrow()
     )
-    upper = np.zeros((size, size))
-    upper.flat[entries["entry"].to_numpy()] = entries["coupling"].to_numpy()
-    matrix = np.diag(system["diagonal"].to_numpy()) - upper - np.triu(upper, 1).T
-    return per_group("effect", np.linalg.solve(matrix, system["target"].to_numpy()))
-
-
-def _solve_iteratively(
-    cells: DataFrame, groups: DataFrame, member: str, group: list[str], tolerance: float = 1e-10
-) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal."""
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    diagonal, image = F.col("diagonal"), F.col("image")
-    product = diagonal * direction - F.col("absorbed")
-    error = F.sum(residual * residual / diagonal)
-
-    start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
-    state = snapshot(groups.withColumns(start), error=error)
-    goal, momentum = (state.measured["error"] or 0) * tolerance**2, 0.0
-    while (last_error := state.measured["error"] or 0) > goal:
-        aimed = state.rows.withColumn("direction", residual / diagonal + momentum * direction)
-        pull = F.sum(F.col("weight") * direction).alias("pull")
-        with state, snapshot(cells.join(aimed, group).groupBy(member).agg(pull)) as pulls:
-            absorbed = F.sum(F.col("share") * F.col("pull")).alias("absorbed")
-            coupled = cells.join(pulls.rows, member).groupBy(*group).agg(absorbed)
-            applied = snapshot(
-                aimed.join(coupled, group).withColumn("image", product),
-                curvature=F.sum(direction * image),
-            )
-        with applied:
-            step = last_error / applied.measured["curvature"]
-            moved = {"effect": effect + step * direction, "residual": residual - step * image}
-            state = snapshot(applied.rows.withColumns(moved).drop("absorbed", "image"), error=error)
-        momentum = state.measured["error"] / last_error
-    return state.rows.select(*group, "effect")
+    parts = (*couplings.columns, system["diagonal"], system["target"])
+    return per_group("effect", _solve(*(part.to_numpy() for part in parts)))
+
+
+def _solve(
+    rows: np.ndarray, columns: np.ndarray, upper: np.ndarray, diagonal: np.ndarray, goal: np.ndarray
+) -> np.ndarray:
+    """Preconditioned conjugate gradients on `diagonal` less the couplings in an `upper` half."""
+    upper = np.where(rows == columns, upper / 2, upper)
+    effects, residual, direction = np.zeros(len(goal)), goal, goal / diagonal
+    error = start = goal @ direction
+    while error > start * _TOLERANCE**2:
+        image = diagonal * direction
+        for own, other in ((rows, columns), (columns, rows)):
+            image -= np.bincount(own, upper * direction[other], len(goal))
+        step = error / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        error, before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / before * direction
+    return effects
