@@ -7,6 +7,8 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from batledger.schemas import COUNTS
+
 ColumnOrName = Column | str
 
 
@@ -45,7 +47,20 @@ def all_present(columns: Iterable[ColumnOrName]) -> Column:
     return all_of(as_column(column).isNotNull() for column in columns)
 
 
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
-    """Hold a value within a range; null stays null."""
-    value = as_column(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def usual_top(size: ColumnOrName) -> Column:
+    """Aggregate: the magnitude that only a twentieth of the sizes exceed, for `credence`."""
+    return F.percentile(F.abs(wide(size)), 0.95)
+
+
+def credence(size: ColumnOrName, top: Column) -> Column:
+    """A row's weight in a fit: all but 1 for ordinary sizes, fading smoothly far beyond `top`.
+
+    It fades faster than a size's square grows, so no absurd count can steer least squares, and
+    no row has to be dropped or clipped.
+    """
+    return 1 / (1 + or_zero(as_column(size) / (4 * (top + 1))) ** 4)
+
+
+def record_size() -> Column:
+    """The summed magnitude of a batting record's counts."""
+    return F.expr(" + ".join(f"coalesce(abs(bigint({name})), 0)" for name in COUNTS))

@@ -1,15 +1,13 @@
 """Expressions over biographies."""
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import ColumnOrName, clamp, wide
+from batledger.functions.columns import ColumnOrName
 
 BATTING_HANDS = ["L", "R", "B"]
 THROWING_HANDS = ["L", "R"]
 
-USUAL_DEBUT_AGE = 24
-
 
 def trimmed_or_null(text: ColumnOrName) -> Column:
     """The text without outer spaces, or null if nothing else is in it."""
@@ -26,11 +24,3 @@ def season_age() -> Column:
     """The player's age on June 30 of the season; an unknown birth month counts as early."""
     birthday_to_come = F.when(F.col("birthmonth") > 6, 1).otherwise(0)
     return F.try_subtract(F.try_subtract("yearid", "birthyear"), birthday_to_come)
-
-
-def modelling_age() -> Column:
-    """An age from 20 to 40 for every season, guessed from the debut without a usable birth year."""
-    debut_year = F.min("yearid").over(Window.partitionBy("playerid").orderBy(wide("yearid")))
-    guessed = wide("yearid") - debut_year + USUAL_DEBUT_AGE
-    age = F.when(season_age().between(15, 60), season_age()).otherwise(guessed)
-    return clamp(age, 20, 40).cast("int")

@@ -1,16 +1,17 @@
 """Seasons whose counts are unlikely for that player, age and era: probable recording errors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import or_zero
-from batledger.functions.people import modelling_age
+from batledger.functions.columns import credence, or_zero, usual_top
+from batledger.functions.people import season_age
+from batledger.operators.keys import latest
 from batledger.plans.quality.rules import count_rules
-from batledger.schemas import COUNTS, MAX_PLAUSIBLE_COUNT, SEASON_KEY
+from batledger.schemas import COUNTS, SEASON_KEY
 from batledger.sources.datasets import Datasets
-from batledger.sources.scratch import materialize, snapshot
-
-CHECKED_COUNTS = ["runs", "hits", "doubles", "triples", "hr", "rbi", "sb", "bb", "so"]
+from batledger.sources.scratch import materialize
 
 # Each factor of an expectation is pulled toward 1 as if by this many events that went as expected.
 PRIOR_EVENTS = 4
@@ -18,43 +19,48 @@ PRIOR_EVENTS = 4
 # Sound seasons rarely stray by this many standard deviations in any count.
 SUSPECT_SCORE = 4.5
 
+# Each count is compared among seasons with at-bats, or among those without.
+_KIND = ["stat", "batted"]
+
 
 def score_seasons(seasons: DataFrame, people: DataFrame) -> DataFrame:
     """Each season's most surprising count, and whether someone should look at the record.
 
-    A count's expectation is the at-bats times a factor each for the year, the age and the player,
-    the last taken from the player's other seasons only. `score` is the distance of the `observed`
-    count `stat` from its `expected` value in standard deviations. `broken_rules` names what is
-    outright impossible; such seasons are always suspect and shape no expectation.
+    All 17 counts are scored. A count's expectation is its exposure times a factor each for the
+    year, the age and the player, the last taken from the player's other seasons only. The exposure
+    is the at-bats, or the games where those are missing or are the count in question. `score` is
+    the distance of the `observed` count `stat` from its `expected` value in standard deviations.
+    `broken_rules` names what is outright impossible; such seasons are always suspect and shape no
+    expectation. The others do so by their `credence`.
     """
     broken = F.concat_ws(",", *(F.when(rule, name) for name, rule in count_rules().items()))
-    is_sound = (broken == "") & (F.greatest(*COUNTS) <= MAX_PLAUSIBLE_COUNT) & (F.col("ab") > 0)
     rows = materialize(
         seasons.join(people, "playerid", "left").select(
             *SEASON_KEY,
-            "ab",
-            *CHECKED_COUNTS,
-            modelling_age().alias("age"),
+            *COUNTS,
+            season_age().alias("age"),
             F.nullif(broken, F.lit("")).alias("broken_rules"),
-            is_sound.alias("is_sound"),
         )
     )
-    at_bats = F.when(F.col("ab") > 0, F.col("ab"))
-    rows = rows.withColumns({_expected(name): at_bats for name in CHECKED_COUNTS})
-    rows = _with_player_factor(_with_factor(_with_factor(rows, "yearid"), "age"))
+    tops = rows.agg(*(usual_top(name).alias(name) for name in COUNTS)).first()
+    factors = []
+
+    def expecting(some: DataFrame) -> DataFrame:
+        return reduce(_scaled, factors, _cells(some, tops))
+
+    for group in (F.lit(0), "yearid", "age"):
+        factors.append(_factors(expecting(rows), group))
+    # Whole seasons are shuffled once, before they are spread into their cells.
+    cells = materialize(_with_deviation(expecting(rows.repartition("playerid"))))
 
     # Talent drifts from year to year, so each count's real scatter is measured, not assumed.
-    deviations = snapshot(
-        rows,
-        **{
-            name: F.avg(F.when(F.col("is_sound"), F.col(_deviation(name)) ** 2))
-            for name in CHECKED_COUNTS
-        },
-    )
-    worst = F.greatest(*(_finding(*scatter) for scatter in deviations.measured.items()))
+    variance = F.try_divide(F.sum(F.col("weight") * F.col("deviation") ** 2), F.sum("weight"))
+    scatter = materialize(cells.groupBy(*_KIND).agg(variance.alias("variance")))
+    score = F.abs("deviation") / F.sqrt(F.greatest("variance", F.lit(0.5)))
+    scored = cells.join(scatter, _KIND).withColumn("score", score)
     return (
-        deviations.rows.withColumn("worst", worst)
-        .select(*SEASON_KEY, "worst.*", "broken_rules")
+        rows.join(latest(scored, SEASON_KEY, ["score", "stat"]), SEASON_KEY, "left")
+        .select(*SEASON_KEY, "score", "stat", "observed", "expected", "broken_rules")
         .fillna(0.0, ["score"])
         .withColumn(
             "is_suspect", F.col("broken_rules").isNotNull() | (F.col("score") >= SUSPECT_SCORE)
@@ -62,61 +68,55 @@ def score_seasons(seasons: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _expected(name: str) -> str:
-    return f"expected_{name}"
+def _cells(seasons: DataFrame, tops: Row) -> DataFrame:
+    """One row per known count, with its exposure as `expected` and its `weight` as evidence."""
+    batted = or_zero("ab") > 0
+    games = F.greatest("games", F.lit(1))
 
+    def cell(name: str) -> Column:
+        without_at_bats = 1 if name == "games" else games
+        exposure = games if name == "ab" else F.when(batted, F.col("ab")).otherwise(without_at_bats)
+        return F.struct(
+            F.lit(name).alias("stat"), F.col(name).alias("observed"), exposure.alias("expected")
+        )
 
-def _deviation(name: str) -> str:
-    return f"deviation_{name}"
+    trust = F.least(*(credence(name, F.lit(tops[name])) for name in COUNTS))
+    weight = F.when(F.isnull("broken_rules"), trust).otherwise(0)
+    return (
+        seasons.withColumns({"batted": batted, "weight": weight})
+        .select(*SEASON_KEY, "age", "batted", "weight", F.inline(F.array(*map(cell, COUNTS))))
+        .filter(F.col("observed").isNotNull())
+    )
 
 
-def _evidence(name: str) -> tuple[Column, Column]:
-    """A season's observed and so far expected count, both null unless it can be learned from."""
-    usable = F.col("is_sound") & F.col(name).isNotNull()
-    return F.when(usable, F.col(name)), F.when(usable, F.col(_expected(name)))
+def _evidence() -> tuple[Column, Column]:
+    """What a cell adds to the observed and to the so far expected events."""
+    return F.col("weight") * F.col("observed"), F.col("weight") * F.col("expected")
 
 
-def _with_factor(rows: DataFrame, group: str) -> DataFrame:
-    """Scale the expectations so that they match what each group really did."""
+def _factors(cells: DataFrame, group: Column | str) -> tuple[Column, DataFrame]:
+    """A key, in which an unknown age is a value too, and what makes each key's expectations fit."""
+    key = F.struct(*_KIND, group)
+    observed, expected = (F.sum(part) + PRIOR_EVENTS for part in _evidence())
+    factors = cells.groupBy(key.alias("key")).agg((observed / expected).alias("factor"))
+    return key, materialize(factors)
 
-    def factor(name: str) -> Column:
-        observed, expected = (or_zero(F.sum(part)) + PRIOR_EVENTS for part in _evidence(name))
-        return (observed / expected).alias(name)
 
-    factors = rows.groupBy(group).agg(F.struct(*map(factor, CHECKED_COUNTS)).alias("factor"))
-    scaled = {
-        _expected(name): F.col(_expected(name)) * F.col("factor")[name] for name in CHECKED_COUNTS
-    }
-    return rows.join(materialize(factors), group).withColumns(scaled).drop("factor")
+def _scaled(cells: DataFrame, keyed_factors: tuple[Column, DataFrame]) -> DataFrame:
+    key, factors = keyed_factors
+    joined = cells.join(factors, key == F.col("key"))
+    return joined.withColumn("expected", F.col("expected") * F.col("factor")).drop("key", "factor")
 
 
-def _with_player_factor(rows: DataFrame) -> DataFrame:
+def _with_deviation(cells: DataFrame) -> DataFrame:
     """Scale the expectations by the player's other seasons, and measure each count against its."""
-    career, columns = Window.partitionBy("playerid"), {}
-    for name in CHECKED_COUNTS:
-        seen, foreseen = (
-            or_zero(F.sum(part).over(career)) - or_zero(part) + PRIOR_EVENTS
-            for part in _evidence(name)
-        )
-        expected = F.col(_expected(name)) * seen / foreseen
-        # Anscombe's transform gives a Poisson count variance 1; doubt about the player adds more.
-        distance = 2 * (F.sqrt(F.abs(F.col(name) + 0.375)) - F.sqrt(expected + 0.375))
-        columns |= {
-            _expected(name): expected,
-            _deviation(name): distance / F.sqrt(1 + expected / seen),
-        }
-    return rows.withColumns(columns)
-
-
-def _finding(name: str, variance: float | None) -> Column:
-    score = F.abs(_deviation(name)) / max(variance or 1, 0.5) ** 0.5
-    finding = F.struct(
-        score.alias("score"),
-        F.lit(name).alias("stat"),
-        F.col(name).alias("observed"),
-        F.col(_expected(name)).alias("expected"),
-    )
-    return F.when(score.isNotNull(), finding)
+    career = Window.partitionBy("playerid", *_KIND)
+    seen, foreseen = (F.sum(part).over(career) - part + PRIOR_EVENTS for part in _evidence())
+    expected = F.col("expected") * seen / foreseen
+    # Anscombe's transform gives a Poisson count variance 1; doubt about the player adds more.
+    distance = 2 * (F.sqrt(F.abs(F.col("observed") + 0.375)) - F.sqrt(expected + 0.375))
+    deviation = distance / F.sqrt(1 + expected / seen)
+    return cells.withColumns({"expected": expected, "deviation": deviation}).drop("age")
 
 
 def suspect_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import clamp
+from batledger.functions.columns import credence, record_size, usual_top
 from batledger.functions.eras import is_modern_era
 from batledger.functions.rates import pooled, times_on_base, trips_without_flies
 from batledger.models.regression import fit_linear
-from batledger.schemas import COUNTS, MAX_PLAUSIBLE_COUNT, SEASON_KEY
+from batledger.schemas import COUNTS, SEASON_KEY
 from batledger.sources.datasets import Datasets
 
 PREDICTORS = [name for name in COUNTS if name != "sf"]
@@ -28,14 +28,14 @@ def estimate_sacrifice_flies(seasons: DataFrame) -> DataFrame:
         F.when(F.col("yearid") % HOLD_OUT_EVERY == 0, "test").otherwise("train"),
     ).otherwise("unknown")
     used = seasons.filter(F.col("ab") >= 0).withColumn("split", split)
-    # One absurd count would otherwise decide a least-squares fit.
-    train = used.filter((F.col("split") == "train") & (F.greatest(*COUNTS) <= MAX_PLAUSIBLE_COUNT))
-
-    counts = [clamp(name, 0, MAX_PLAUSIBLE_COUNT) for name in PREDICTORS]
-    usual = train.agg(*(pooled(count, "ab") for count in counts)).first()
-    stand_ins = (F.col("ab") * (rate or 0.0) for rate in usual)
-    features = list(map(F.coalesce, counts, stand_ins))
-    estimate = F.greatest(fit_linear(train, features, F.col("sf")), F.lit(0.0))
+    train = used.filter(F.col("split") == "train")
+    top = train.agg(usual_top(record_size())).first()[0]
+    train, weight = train.withColumn("weight", credence(record_size(), F.lit(top))), F.col("weight")
+
+    usual = train.agg(*(pooled(weight * F.col(name), weight * F.col("ab")) for name in PREDICTORS))
+    stand_ins = (F.col("ab") * (rate or 0.0) for rate in usual.first())
+    features = list(map(F.coalesce, PREDICTORS, stand_ins))
+    estimate = F.greatest(fit_linear(train, features, F.col("sf"), weight), F.lit(0.0))
 
     flies = F.when(F.col("split") == "unknown", F.col("sf_estimate")).otherwise(F.col("sf"))
     comparable = F.try_divide(times_on_base(), trips_without_flies() + flies)

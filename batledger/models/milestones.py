@@ -3,7 +3,7 @@
 A player's pace is their average season over the last three years. For past players it is known
 how many such seasons' worth they still had in them. That spread, among players of the same age
 and similar pace, gives the projection and the odds. Where such players are few, those of the same
-age and any pace fill in.
+age and any pace fill in. Players of unknown age are compared with each other, by seasons played.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,9 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import clamp, or_zero, wide
-from batledger.functions.people import modelling_age
-from batledger.schemas import MAX_PLAUSIBLE_COUNT
+from batledger.functions.columns import credence, or_zero, usual_top, wide
+from batledger.functions.people import season_age
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
@@ -25,11 +24,13 @@ HINDSIGHT_YEARS = 15
 # The players of the same age weigh as much as this many of the same age and pace.
 FILL_IN_PLAYERS = 10
 
-_PEER_GROUP = ["stat", "age", "tier"]
+# The length of the remaining career is projected once per player, from the pace in this count.
+PLAYING_TIME = "games"
 
-# What is left of a career is counted in quarters of a season at the present pace.
-_STEPS_PER_SEASON = 4
-_MAX_SEASONS = 30
+_PEER_GROUP = ["stat", "cohort", "tier"]
+
+# What is left of a career, in seasons at the present pace, is counted on a logarithmic scale.
+_STEPS_PER_DOUBLING = 16
 
 
 def milestone_odds(
@@ -37,53 +38,61 @@ def milestone_odds(
 ) -> DataFrame:
     """Per player of the latest year and milestone: the total so far, projections and the chance.
 
-    Projections and an open chance are null where history holds no player of that age.
+    `age` is the true one, or null. Projections and an open chance are null where history holds no
+    player of that age.
     """
     latest_year = seasons.agg(F.max(wide("yearid"))).scalar()
-    standings = materialize(_standings(seasons, people, list(milestones))).select(
-        "playerid", "yearid", "age", "seasons_left", F.inline("counts")
+    stats = list(dict.fromkeys([*milestones, PLAYING_TIME]))
+    standings = materialize(_standings(seasons, people, stats)).select(
+        "playerid", "yearid", "cohort", "seasons_left", F.inline("counts")
     )
     standings = standings.withColumn("tier", F.floor(2 * F.log2(F.col("pace") + 1)))
     fates = materialize(_fates(standings.filter(F.col("yearid") <= latest_year - HINDSIGHT_YEARS)))
     peers = fates.withColumnRenamed("fate", "peers")
     same_age = fates.filter(F.isnull("tier")).drop("tier").withColumnRenamed("fate", "same_age")
 
+    seasons_left = F.when(F.col("stat") == PLAYING_TIME, _blended(lambda fate: fate.seasons))
     targets = F.create_map(*(F.lit(part) for pair in milestones.items() for part in pair))
     return _project(
         standings.filter(F.col("yearid") == latest_year)
         .join(peers, _PEER_GROUP, "left")
-        .join(same_age, ["stat", "age"], "left")
+        .join(same_age, ["stat", "cohort"], "left")
+        .withColumn("projected_seasons", F.max(seasons_left).over(Window.partitionBy("playerid")))
         .withColumn("milestone", F.explode(targets[F.col("stat")]))
     )
 
 
+def _blended(weighted_sum: Callable[[Column], Column]) -> Column:
+    """A mean over the fates of the `peers`, filled in from all of the `same_age`."""
+    peers, same_age = F.col("peers"), F.col("same_age")
+    fill_in = FILL_IN_PLAYERS * (F.col("pace") + 1)
+    filled = or_zero(weighted_sum(peers)) + fill_in * weighted_sum(same_age) / same_age.weight
+    return filled / (or_zero(peers.weight) + fill_in)
+
+
+def _steps(seasons_worth: Column) -> Column:
+    return _STEPS_PER_DOUBLING * F.log2(1 + seasons_worth)
+
+
 def _project(chases: DataFrame) -> DataFrame:
-    """Projections and chance from the fates of the `peers` and of all of the `same_age`."""
     pace, missing = F.col("pace"), F.col("milestone") - F.col("career_total")
-    out_of_reach = _MAX_SEASONS * _STEPS_PER_SEASON + 1
-    needed = F.least(F.try_divide(missing, pace) * _STEPS_PER_SEASON, F.lit(out_of_reach))
 
     def reached(fate: Column) -> Column:
         step = F.col("steps_needed").cast("int")
         at_step, beyond = (or_zero(F.get(fate.lasting, place)) for place in (step, step + 1))
-        # The step that the need falls into counts in part.
-        return at_step + (beyond - at_step) * (F.col("steps_needed") - step)
-
-    def blended(weighted_sum: Callable[[Column], Column]) -> Column:
-        peers, same_age = F.col("peers"), F.col("same_age")
-        fill_in = FILL_IN_PLAYERS * (pace + 1)
-        filled = or_zero(weighted_sum(peers)) + fill_in * weighted_sum(same_age) / same_age.weight
-        return filled / (or_zero(peers.weight) + fill_in)
+        # The step that the need falls into counts in part. Without any pace, no step is enough.
+        return or_zero(at_step + (beyond - at_step) * (F.col("steps_needed") - step))
 
-    return chases.withColumn("steps_needed", F.greatest(needed, F.lit(0))).select(
+    total = F.col("career_total") + pace * _blended(lambda fate: fate.worth)
+    return chases.withColumn("steps_needed", _steps(F.try_divide(missing, pace))).select(
         "playerid",
         "stat",
         "milestone",
-        "age",
+        "cohort.age",
         "career_total",
-        blended(lambda fate: fate.seasons).alias("projected_seasons"),
-        (F.col("career_total") + pace * blended(lambda fate: fate.worth)).alias("projected_total"),
-        F.when(missing <= 0, 1.0).otherwise(F.round(blended(reached), 9)).alias("chance"),
+        "projected_seasons",
+        total.alias("projected_total"),
+        F.when(missing <= 0, 1.0).otherwise(F.round(_blended(reached), 9)).alias("chance"),
     )
 
 
@@ -96,18 +105,18 @@ def _standings(seasons: DataFrame, people: DataFrame, stats: list[str]) -> DataF
         return or_zero(total.over(whole)) - or_zero(total.over(career))
 
     def standing(stat: str) -> Column:
-        count = clamp(stat, 0, MAX_PLAUSIBLE_COUNT)
         return F.struct(
             F.lit(stat).alias("stat"),
             or_zero(F.sum(stat).over(career)).alias("career_total"),
-            or_zero(F.avg(count).over(career.rangeBetween(-2, 0))).alias("pace"),
-            later(F.sum(count)).alias("remaining"),
+            F.greatest(F.avg(stat).over(career.rangeBetween(-2, 0)), F.lit(0)).alias("pace"),
+            later(F.sum(stat)).alias("remaining"),
         )
 
+    experience = F.when(season_age().isNull(), F.count("*").over(career)).alias("experience")
     return seasons.join(people, "playerid", "left").select(
         "playerid",
         "yearid",
-        modelling_age().alias("age"),
+        F.struct(season_age().alias("age"), experience).alias("cohort"),
         later(F.count("*")).alias("seasons_left"),
         F.array(*map(standing, stats)).alias("counts"),
     )
@@ -117,21 +126,25 @@ def _fates(examples: DataFrame) -> DataFrame:
     """Per count, age and tier of pace (null for all tiers), sums over what followed.
 
     `lasting[n]` is the weight of the examples that had at least n steps' worth left in them.
-    Examples are weighted by their pace: the ratios of marginal players are mostly noise.
+    Examples are weighted by their pace, as the ratios of marginal players are mostly noise, and by
+    their `credence`.
     """
-    worth = F.least(F.col("remaining") / F.col("pace"), F.lit(_MAX_SEASONS))
+    worth, weight = F.col("remaining") / F.col("pace"), F.col("weight")
     # Players who added nothing get a step of their own, below every need.
-    step = F.when(F.col("remaining") > 0, F.floor(worth * _STEPS_PER_SEASON)).otherwise(-1)
+    step = F.when(F.col("remaining") > 0, F.floor(_steps(worth))).otherwise(-1)
+    size = F.col("pace") + F.abs("remaining")
+    examples = examples.filter(F.col("pace") > 0)
+    tops = materialize(examples.groupBy("stat").agg(usual_top(size).alias("top")))
     sums = ["weight", "worth", "seasons"]
-    group = ["stat", "age", "step"]
+    group = ["stat", "cohort", "step"]
     bars = (
-        examples.filter(F.col("pace") > 0)
-        .withColumn("step", step)
+        examples.join(tops, "stat")
+        .withColumns({"step": step, "weight": F.col("pace") * credence(size, F.col("top"))})
         .groupingSets([[*group, "tier"], group], *group, "tier")
         .agg(
-            F.sum("pace").alias("weight"),
-            F.sum(F.col("pace") * worth).alias("worth"),
-            F.sum(F.col("pace") * F.col("seasons_left")).alias("seasons"),
+            F.sum(weight).alias("weight"),
+            F.sum(weight * worth).alias("worth"),
+            F.sum(weight * F.col("seasons_left")).alias("seasons"),
         )
     )
     downwards = Window.partitionBy(*_PEER_GROUP).orderBy(F.desc("step"))

@@ -7,19 +7,19 @@ features come from birth data, build and the seasons up to it, never from later
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import clamp, or_zero, wide
-from batledger.functions.people import modelling_age
+from batledger.functions.columns import credence, or_zero, record_size, usual_top, wide
+from batledger.functions.people import season_age
 from batledger.functions.rates import pooled, slugging
 from batledger.models.regression import fit_linear, fit_logistic
 from batledger.operators.shaping import REGULAR_AT_BATS
-from batledger.schemas import MAX_PLAUSIBLE_COUNT, SEASON_KEY
+from batledger.schemas import SEASON_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
 FIRST_SCORED_YEAR = 2000
 
-# Form is measured over each of these spans, given in calendar years up to the season.
-FORM_SPANS = {"season_form": 1, "recent_form": 3, "career_form": 30}
+# Form is measured from so many calendar years before the season up to it.
+FORM_SPANS = {"season_form": 0, "recent_form": -2, "career_form": Window.unboundedPreceding}
 
 # Form is pulled toward the league's level as if by this many average at-bats.
 FORM_PRIOR_AT_BATS = 300
@@ -28,39 +28,40 @@ PEAK_AGE = 27
 LAST_PRIME_AGE = 29
 USUAL_WEIGHT = 185.0
 
+# Ages enter the models on a scale that flattens smoothly over so many years, so that a mistyped
+# birth year cannot steer a fit.
+AGE_SCALE = 20
 
-def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
+
+def track_records(seasons: DataFrame, people: DataFrame, first_year: int) -> DataFrame:
     """Each season with what was known at its end, and the outcomes `next_slg` and `was_last`.
 
     Form is slugging above that year's overall level, and playing time is measured against that
     year's too, since seasons have grown longer. A player has at most one row per year, which bounds
-    the windows.
+    the windows. Seasons weigh by their at-bats and their `credence` among the training years.
     """
-    rated = seasons.withColumns(
-        {
-            "slg": slugging(),
-            "sound_slg": clamp(slugging(), 0, 4),
-            "at_bats": or_zero(clamp("ab", 0, MAX_PLAUSIBLE_COUNT)),
-        }
+    top = seasons.filter(F.col("yearid") < first_year).agg(usual_top(record_size())).first()[0]
+    rated = seasons.withColumn("credence", credence(record_size(), F.lit(top))).withColumns(
+        {"slg": slugging(), "at_bats": F.col("credence") * F.greatest("ab", F.lit(0))}
     )
     years = rated.groupBy("yearid").agg(
-        pooled(F.col("sound_slg") * F.col("at_bats"), "at_bats").alias("level"),
+        pooled(F.col("slg") * F.col("at_bats"), "at_bats").alias("level"),
         F.avg("at_bats").alias("usual_at_bats"),
     )
 
     career = Window.partitionBy("playerid").orderBy(wide("yearid"))
-    surplus = (F.col("sound_slg") - F.col("level")) * F.col("at_bats")
+    surplus = (F.col("slg") - F.col("level")) * F.col("at_bats")
     rated_at_bats = F.when(surplus.isNotNull(), F.col("at_bats"))
 
-    def form(years: int) -> Column:
-        span = career.rangeBetween(1 - years, 0)
+    def form(first: int) -> Column:
+        span = career.rangeBetween(first, 0)
         at_bats = F.sum(rated_at_bats).over(span) + FORM_PRIOR_AT_BATS
         return or_zero(F.sum(surplus).over(span) / at_bats)
 
     # Pitchers and substitutes keep their jobs with few at-bats.
     seldom_bats = F.sum("at_bats").over(career) < 2 * or_zero(F.sum("games").over(career))
     regular_slg = F.when(F.col("ab") >= REGULAR_AT_BATS, F.col("slg"))
-    weight = F.when(F.col("weight").between(100, 350), F.col("weight")).otherwise(USUAL_WEIGHT)
+    build = or_zero(F.tanh(F.log(F.col("weight") / USUAL_WEIGHT)))
     return materialize(
         rated.join(materialize(years), "yearid")
         .join(people, "playerid", "left")
@@ -69,11 +70,12 @@ def track_records(seasons: DataFrame, people: DataFrame) -> DataFrame:
             "level",
             or_zero(F.try_divide("at_bats", "usual_at_bats")).alias("playing_time"),
             seldom_bats.cast("int").alias("seldom_bats"),
-            modelling_age().alias("age"),
-            weight.alias("weight"),
-            *(form(years).alias(name) for name, years in FORM_SPANS.items()),
+            season_age().alias("age"),
+            build.alias("build"),
+            *(form(first).alias(name) for name, first in FORM_SPANS.items()),
             regular_slg.alias("slg"),
             F.max(regular_slg).over(career.rangeBetween(1, 1)).alias("next_slg"),
+            F.max("credence").over(career.rangeBetween(1, 1)).alias("next_credence"),
             F.lead("yearid").over(career).isNull().alias("was_last"),
         )
     )
@@ -83,11 +85,13 @@ def forecast_slugging(
     seasons: DataFrame, people: DataFrame, first_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """For each regular's season, a `forecast` of next year's slugging beside the true value."""
-    regulars = track_records(seasons, people).filter(F.col("slg").isNotNull())
+    regulars = track_records(seasons, people, first_year).filter(F.col("slg").isNotNull())
     train = regulars.filter((F.col("yearid") < first_year) & F.col("next_slg").isNotNull())
-    past_peak = F.col("age") - PEAK_AGE
-    features = [*map(F.col, [*FORM_SPANS, "playing_time", "weight"]), past_peak, past_peak**2]
-    above_level = fit_linear(train, features, clamp("next_slg", 0, 1) - F.col("level"))
+    past_peak = _years_past(PEAK_AGE)
+    known = map(F.col, [*FORM_SPANS, "playing_time", "build"])
+    features = [*known, past_peak, past_peak**2, _age_unknown()]
+    label = F.col("next_slg") - F.col("level")
+    above_level = fit_linear(train, features, label, F.col("next_credence"))
     return regulars.filter(F.col("yearid") >= first_year).select(
         *SEASON_KEY, "slg", "next_slg", (F.col("level") + above_level).alias("forecast")
     )
@@ -105,15 +109,24 @@ def retirement_risks(
     """
     latest_year = seasons.agg(F.max(wide("yearid"))).scalar()
     is_settled = F.col("yearid") <= latest_year - years_to_return
-    settled = track_records(seasons, people).filter(is_settled)
-    past_prime = F.greatest(F.col("age") - LAST_PRIME_AGE, F.lit(0))
-    features = [*map(F.col, ["playing_time", "seldom_bats", "career_form"]), past_prime]
+    settled = track_records(seasons, people, first_year).filter(is_settled)
+    past_prime = F.greatest(_years_past(LAST_PRIME_AGE), F.lit(0))
+    known = map(F.col, ["playing_time", "seldom_bats", "career_form"])
+    features = [*known, past_prime, _age_unknown()]
     risk = fit_logistic(settled.filter(F.col("yearid") < first_year), features, F.col("was_last"))
     return settled.filter(F.col("yearid") >= first_year).select(
         *SEASON_KEY, "was_last", risk.alias("risk")
     )
 
 
+def _years_past(age: int) -> Column:
+    return or_zero(F.tanh((wide("age") - age) / AGE_SCALE))
+
+
+def _age_unknown() -> Column:
+    return F.isnull("age").cast("int")
+
+
 def next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's slugging for every regular from 2000 on, learned from the years before."""
     data = Datasets(spark, data_dir)

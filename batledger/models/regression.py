@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 _PENALTY_ROWS = 1.0
 
 
-def fit_linear(train: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The least-squares prediction of `label`, or 0 without examples. Features must not be null."""
+def fit_linear(
+    train: DataFrame, features: Sequence[Column], label: Column, weight: Column
+) -> Column:
+    """The weighted least-squares fit of `label`, or 0 without examples. No input may be null."""
     count, low, high = _count_and_range(train, label)
     if low == high:
         return F.lit(low or 0.0)
     estimator = LinearRegression(solver="normal", regParam=_PENALTY_ROWS / count)
-    return _fitted_score(estimator, train, features, label)
+    return _fitted_score(estimator, train, features, label, weight)
 
 
 def fit_logistic(train: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -29,7 +31,7 @@ def fit_logistic(train: DataFrame, features: Sequence[Column], label: Column) ->
     if low == high:
         return F.lit(((low or 0.0) * count + 1) / (count + 2))
     estimator = LogisticRegression(regParam=_PENALTY_ROWS / count, tol=1e-4)
-    return 1 / (1 + F.exp(-_fitted_score(estimator, train, features, label)))
+    return 1 / (1 + F.exp(-_fitted_score(estimator, train, features, label, F.lit(1.0))))
 
 
 def _count_and_range(train: DataFrame, label: Column) -> tuple[int, float | None, float | None]:
@@ -38,9 +40,14 @@ def _count_and_range(train: DataFrame, label: Column) -> tuple[int, float | None
 
 
 def _fitted_score(
-    estimator: Estimator, train: DataFrame, features: Sequence[Column], label: Column
+    estimator: Estimator,
+    train: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    weight: Column,
 ) -> Column:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    model = estimator.fit(train.select(vector, label.cast("double")).toDF("features", "label"))
+    examples = train.select(vector, label.cast("double"), weight)
+    model = estimator.setWeightCol("weight").fit(examples.toDF("features", "label", "weight"))
     weights = model.coefficients.toArray().tolist()
     return sum(map(mul, features, weights), F.lit(model.intercept))

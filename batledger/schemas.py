@@ -40,9 +40,6 @@ LEAGUE_SEASON_KEY = ["yearid", "lgid"]
 # The counting statistics of a batting record, in the publisher's CSV order.
 COUNTS = "games ab runs hits doubles triples hr rbi sb cs bb so ibb hbp sh sf gidp".split()
 
-# No real season comes near this in any count. Models keep larger values from steering a fit.
-MAX_PLAUSIBLE_COUNT = 1000
-
 # The counts for which records and all-time lists are kept.
 HEADLINE_COUNTS = ["hits", "hr", "rbi", "sb"]
 
