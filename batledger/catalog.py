@@ -4,7 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batledger.jobs import export, history, loading, merging, rates, refresh, report, setup
+from batledger.jobs import (
+    column_writes,
+    export,
+    history,
+    loading,
+    merging,
+    rates,
+    refresh,
+    report,
+    setup,
+)
 from batledger.models import (
     anomalies,
     difficulty,
@@ -12,6 +22,7 @@ from batledger.models import (
     milestones,
     outlook,
     profiles,
+    run_values,
     shrinkage,
 )
 from batledger.plans.careers import curves, peaks
@@ -31,6 +42,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "csv_to_rates": loading.csv_to_rates,
     "yearly_rates": rates.yearly_rates,
     "season_ops_plus": rates.season_ops_plus,
+    "rate_column_writes": column_writes.rate_column_writes,
     "batting_report": report.batting_report,
     "backfill_batting_avg": report.backfill_batting_avg,
     "ensure_tables": setup.ensure_tables,
@@ -106,5 +118,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "last_season_risk": outlook.last_season_risk,
     "similar_careers": profiles.similar_careers,
     "batter_archetypes": profiles.batter_archetypes,
+    "batting_run_values": run_values.batting_run_values,
     "shrunk_batting_avg": shrinkage.shrunk_batting_avg,
 }

@@ -10,9 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batledger import schemas
 from batledger.catalog import QUERIES
-from batledger.jobs import export, history, loading, merging, rates, refresh, report, setup
+from batledger.jobs import (
+    column_writes,
+    export,
+    history,
+    loading,
+    merging,
+    rates,
+    refresh,
+    report,
+    setup,
+)
+from batledger.jobs.release import load_release
+from batledger.models.run_values import credit_runs
 from batledger.session import build_session
 from batledger.sources.csv_files import read_csv_lines
+from batledger.sources.outputs import replace_output
 from batledger.sources.warehouse import SEASON_TABLE, Warehouse
 from batledger.streaming import feed, ingest, patches, totals
 from batledger.streaming.runtime import await_all, watch
@@ -37,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _setup(args: Arguments) -> None:
-    """Create both tables where missing, finish any stopped write, and show what they hold."""
+    """Create both tables where missing, finish stopped and pending writes, and describe them."""
     setup.describe_tables(_warehouse(args).ensure()).show(100, truncate=False)
 
 
@@ -60,6 +73,12 @@ def _load_people(args: Arguments) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _load_release(args: Arguments) -> None:
+    """Upsert the CSV files below a folder's batting/ and people/, skipping copies of files."""
+    log = load_release(_warehouse(args), args.folder, _load_id(args, args.folder))
+    log.groupBy("source").sum("records", "rejected", "rows_written").show()
+
+
 def _check(args: Arguments) -> None:
     """Quarantine and count the CSV lines that a load would reject, loading nothing."""
     rejects = loading.check_lines(_warehouse(args), *_release(args))
@@ -77,6 +96,19 @@ def _rates(args: Arguments) -> None:
     rates.write_rates(_warehouse(args).seasons)
 
 
+def _write_column(args: Arguments) -> None:
+    """Upsert one rate column from Parquet rows with a season key, and count what it changed."""
+    patch, write_id = _spark(args).read.parquet(args.rows), _load_id(args, args.column, args.rows)
+    effect = column_writes.write_rate_column(_warehouse(args), patch, args.column, write_id)
+    effect.groupBy("column_name").sum("cells", "filled", "cleared", "changed").show()
+
+
+def _run_values(args: Arguments) -> None:
+    """Learn the run value of each batting event, and write the runs of every season."""
+    records = _spark(args).read.schema(schemas.STINT_RECORD).parquet(args.records)
+    replace_output(credit_runs(_warehouse(args), records), args.output, "parquet")
+
+
 def _ops(args: Arguments) -> None:
     """Write OPS and league-relative OPS+ into every season."""
     rates.write_ops(_warehouse(args).seasons)
@@ -227,11 +259,14 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="refuse a whole file for a single bad line"
     )
     command("load-people", _load_people, ["csv"], tables, load)
+    command("load-release", _load_release, ["folder"], tables, load)
     command("check", _check, ["batting_csv", "people_csv"], tables, load)
     command("build", _build, ["batting_csv", "people_csv"], tables, load).add_argument(
         "--replace", action="store_true", help="drop what the tables hold first"
     )
     command("rates", _rates, [], tables)
+    command("write-column", _write_column, ["column", "rows"], tables, load)
+    command("run-values", _run_values, ["records", "output"], tables)
     command("ops", _ops, [], tables)
     command("backfill", _backfill, ["output"], tables)
     command("report", _report, ["output"], tables)

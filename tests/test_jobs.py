@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from batledger.functions.rates import RATE_NAMES
-from batledger.jobs import export, history, loading, merging, rates, refresh, report
-from batledger.schemas import BATTING, LONG, PATCH, STINT_RECORD, TEXT, layout
-from batledger.sources.csv_files import read_csv_lines
+from batledger.jobs import column_writes, export, history, loading, merging, rates, refresh, report
+from batledger.schemas import BATTING, BIOGRAPHY, LONG, PATCH, STINT_RECORD, TEXT, layout
+from batledger.sources.csv_files import read_csv_lines, write_csv_files
+from batledger.sources.csv_records import PEOPLE_CSV
 from batledger.sources.journal import Journal
 from batledger.sources.tables import KeyedTable
 from batledger.sources.warehouse import Warehouse
 from batledger.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, day, run_sql, stopping, tuples
+from batledger.streaming import totals
+from batledger.streaming.runtime import await_all, replay
+from tests.support import assert_matches_sql, day, frame, local_path, run_sql, stopping, tuples
 
 REJECT = layout((LONG, "line_id"), (TEXT, "file_name raw_line reason"))
 
@@ -23,10 +26,12 @@ def text_lines(folder):
     return sorted(line for part in parts for line in part.split("\n")[:-1])
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
-def test_build_can_stop_at_any_write_and_start_again(warehouse, awkward_data, awkward_dir, write):
+@pytest.mark.parametrize("write, after", [(1, False), (1, True), (2, True)])
+def test_build_can_stop_at_any_write_and_start_again(
+    warehouse, awkward_data, awkward_dir, write, after
+):
     release = awkward_data.batting_lines, awkward_data.people_lines
-    with stopping(KeyedTable, "_overwrite", call=write, after=write < 3):
+    with stopping(KeyedTable, "_overwrite", call=write, after=after):
         loading.build_tables(warehouse, *release)
     loading.build_tables(warehouse, *release)
 
@@ -110,6 +115,14 @@ def test_csv_export_rebuilds_both_tables(spark, awkward_data, warehouse, tmp_pat
         assert tuples(table.scan().select(*given.columns).union(left_out)) == tuples(given)
 
 
+def test_tiny_and_huge_weights_are_exported_in_plain_decimals(spark, warehouse, tmp_path):
+    weights = [1.25e-7, 180.5, 12345678.9, 1e300]
+    people = frame(spark, BIOGRAPHY, [{"playerid": str(own), "weight": own} for own in weights])
+    assert write_csv_files(people, PEOPLE_CSV, str(tmp_path)).isEmpty()
+    loading.load_people(warehouse, read_csv_lines(spark, str(tmp_path)))
+    assert tuples(warehouse.people.scan(), "weight") == [(own,) for own in weights]
+
+
 def test_merging_delivery_by_delivery_equals_merging_once(spark, awkward_data):
     records = awkward_data.records
     at_once, in_parts = (Warehouse.temporary(spark, awkward_data.seasons) for _ in range(2))
@@ -125,6 +138,28 @@ def test_merging_delivery_by_delivery_equals_merging_once(spark, awkward_data):
     assert keyless and tuples(in_parts.quarantine("batting_records").read(STINT_RECORD)) == keyless
 
 
+@pytest.mark.parametrize("method", ["_overwrite", "merge"])
+def test_a_stopped_merge_reports_the_outcomes_of_a_clean_one(spark, awkward_data, method):
+    clean, stopped = (Warehouse.temporary(spark, awkward_data.seasons) for _ in range(2))
+    wanted = tuples(merging.merge_records(clean, awkward_data.records))
+    with stopping(KeyedTable, method, after=method == "merge"):
+        merging.merge_records(stopped, awkward_data.records)
+    assert tuples(merging.merge_records(stopped, awkward_data.records)) == wanted
+    again = merging.merge_records(stopped, awkward_data.records)
+    assert set(tuples(again, "outcome")) == {("unchanged",)}
+
+
+def test_a_one_year_delivery_reads_only_that_year(spark, awkward_data):
+    warehouse = Warehouse.temporary(spark, awkward_data.seasons)
+    year = awkward_data.records.join(awkward_data.seasons, "yearid").first().yearid
+    for path in local_path(warehouse.seasons.location).rglob("*.parquet"):
+        if path.parent.name != f"yearid={year}":
+            # Corrupted on purpose: reading any other year fails the merge.
+            path.write_bytes(bytes(path.stat().st_size))
+    delivery = awkward_data.records.filter(F.col("yearid") == year)
+    assert merging.merge_records(warehouse, delivery).count() > 0
+
+
 def test_patching_twice_changes_nothing(spark, awkward_data, awkward_dir):
     warehouse = Warehouse.temporary(spark, awkward_data.seasons)
     for _ in range(2):
@@ -135,7 +170,7 @@ def test_patching_twice_changes_nothing(spark, awkward_data, awkward_dir):
     assert refused >= {None, "HR", "hr ", "stint"}
 
 
-@pytest.mark.parametrize("owner, method", [(Journal, "write"), (KeyedTable, "merge")])
+@pytest.mark.parametrize("owner, method", [(Journal, "write"), (KeyedTable, "amend")])
 def test_refresh_survives_stops_and_repeats(spark, awkward_data, awkward_dir, owner, method):
     warehouse, patches = Warehouse.temporary(spark, awkward_data.seasons), awkward_data.patches
     refresh.refresh_rates(warehouse, patches, until=day(273))
@@ -150,6 +185,44 @@ def test_refresh_survives_stops_and_repeats(spark, awkward_data, awkward_dir, ow
     assert merging.stale_rates(seasons).isEmpty()
 
 
+def test_a_stopped_refresh_is_finished_before_more_patches_are_taken(
+    spark, awkward_data, awkward_dir
+):
+    warehouse, patches = Warehouse.temporary(spark, awkward_data.seasons), awkward_data.patches
+    refresh.refresh_rates(warehouse, patches, until=day(100))
+    with stopping(KeyedTable, "amend"):
+        refresh.refresh_rates(warehouse, patches.filter(F.col("received_at") < day(273)))
+    refresh.refresh_rates(warehouse, patches)
+    assert_matches_sql(refresh.rate_changes(warehouse), "incremental_rates_refresh", awkward_dir)
+
+
+def test_after_a_reset_the_refresh_and_the_streams_start_afresh(spark, awkward_data, awkward_dir):
+    warehouse, records = Warehouse.temporary(spark), awkward_data.records
+    for release in (records.withColumn("playerid", F.lit("old release")), records):
+        warehouse.reset().seasons.fill(awkward_data.seasons)
+        refresh.refresh_rates(warehouse, awkward_data.patches)
+        await_all(totals.follow_season_rates(warehouse, replay(release, "delivered_at", 1)))
+    assert merging.stale_rates(warehouse.seasons.scan()).isEmpty()
+    assert_matches_sql(totals.season_rates(warehouse), "stream_season_rates", awkward_dir)
+
+
+def test_column_writes_resume_with_the_same_log_and_touch_no_other_column(
+    spark, awkward_data, awkward_dir
+):
+    warehouse = Warehouse.temporary(spark, awkward_data.seasons.withColumn("ops", F.lit(9.0)))
+    for method, after in (("upsert_columns", True), ("_overwrite", False)):
+        with stopping(KeyedTable, method, call=2, after=after):
+            column_writes.write_rates_by_column(warehouse)
+    log = column_writes.write_rates_by_column(warehouse)
+
+    seasons = warehouse.seasons.scan()
+    assert_matches_sql(log, "rate_column_writes", awkward_dir)
+    assert_matches_sql(seasons.select(*BATTING.names, *RATE_NAMES), "yearly_rates", awkward_dir)
+    assert set(tuples(seasons, "ops")) == {(9.0,)}
+    with pytest.raises(ValueError, match="hits"):
+        column_writes.write_rate_column(warehouse, seasons, "hits")
+
+
 def test_history_table_holds_all_batting_columns(awkward_data, tmp_path):
     written = history.write_history(awkward_data.records, str(tmp_path))
     columns = ["record_id", *BATTING.names]

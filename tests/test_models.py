@@ -16,12 +16,13 @@ from batledger.models import (
     milestones,
     outlook,
     profiles,
+    run_values,
     shrinkage,
 )
 from batledger.operators.clustering import k_means
 from batledger.operators.effects import group_effects
 from batledger.operators.keys import current_stints
-from batledger.schemas import BATTING, DOUBLE, INT, SEASON_KEY, TEXT, layout
+from batledger.schemas import BATTING, COUNTS, DOUBLE, INT, SEASON_KEY, TEXT, layout
 from batledger.sources.datasets import Datasets
 from tests.support import frame, tuples
 
@@ -63,7 +64,7 @@ def test_league_difficulty_minimizes_its_objective(awkward_data):
         assert figures == pytest.approx([len(there), there.hits.sum() / there.ab.sum(), neutral])
 
 
-def test_effects_of_too_many_groups_are_found_iteratively(spark):
+def test_group_effects_equal_the_dense_solution(spark):
     random = np.random.default_rng(9)
     cells = pd.DataFrame({"who": random.integers(0, 30, 70), "club": random.integers(0, 4, 70)})
     cells = cells.drop_duplicates()
@@ -72,7 +73,7 @@ def test_effects_of_too_many_groups_are_found_iteratively(spark):
 
     rows = cells.assign(weighted_value=cells.weight * cells.value).to_dict("records")
     table = frame(spark, layout((INT, "who club"), (DOUBLE, "weight weighted_value")), rows)
-    found = tuples(group_effects(table, "who", ["club"], 5, direct_groups=3))
+    found = tuples(group_effects(table, "who", ["club"], 5))
     assert dict(found) == pytest.approx({club: wanted[f"club {club}"] for club in range(4)})
 
 
@@ -159,6 +160,62 @@ def test_retirement_risk_is_calibrated_and_beats_playing_time(data):
     assert rows.risk.mean() == pytest.approx(rows.was_last.mean(), abs=0.03)
 
 
+def test_retirement_risk_does_not_look_ahead(data):
+    result = outlook.retirement_risks(data.seasons, data.people).filter("yearid <= 2004")
+    is_later = F.col("yearid") > 2004
+    altered = data.seasons.withColumns({n: F.when(is_later, 7).otherwise(F.col(n)) for n in COUNTS})
+    # Players seen from 2000 to 2004 can lose their later seasons without any training label moving.
+    scored = result.select("playerid").distinct().withColumn("scored", F.lit(True))
+    altered = altered.join(scored, "playerid", "left").filter(~is_later | F.isnull("scored"))
+    living = data.people.withColumns({"finalgame": F.lit(None), "deathyear": F.lit(None)})
+    blind = outlook.retirement_risks(altered, living).filter("yearid <= 2004")
+    assert_same_numbers(blind, result, "risk")
+
+
+def test_retirement_features_also_hold_up_on_the_years_before_2000_alone(data):
+    risks = outlook.retirement_risks(data.seasons.filter("yearid < 2000"), data.people, 1975)
+    rows = risks.join(data.seasons, SEASON_KEY).toPandas()
+    assert auc(rows.risk, rows.was_last) > auc(-rows.ab.fillna(0), rows.was_last)
+
+
+def test_absurd_counts_stay_in_the_data_without_steering_the_fits(data):
+    # The greatest 32-bit number as some counts of the training years, made up for the test.
+    draw = F.when(F.col("yearid") < 1990, F.crc32(F.concat_ws("", *SEASON_KEY)) % 600)
+    absurd = {
+        name: F.when(draw == n, 2**31 - 1).otherwise(F.col(name))
+        for n, name in enumerate(["ab", "hits", "rbi", "sf"])
+    }
+    for fit, column, tolerance in (
+        (imputation.estimate_sacrifice_flies, "sf_estimate", 0.05),
+        (lambda seasons: outlook.forecast_slugging(seasons, data.people), "forecast", 0.003),
+    ):
+        sound, damaged = (
+            fit(seasons).filter("yearid >= 2000").toPandas().set_index(SEASON_KEY)[column]
+            for seasons in (data.seasons, data.seasons.withColumns(absurd))
+        )
+        assert rmse(sound - damaged) < tolerance
+
+
+def test_run_values_equal_a_direct_ridge_fit(warehouse, data):
+    stints = current_stints(data.records).toPandas()
+    stints["singles"] = stints.hits - stints.doubles - stints.triples - stints.hr
+    stints = stints.assign(walks=stints.bb + stints.hbp, outs=stints.ab - stints.hits)
+    events = run_values.EVENTS
+    used = stints[(stints[["runs", *events]] >= 0).all(axis=1)]
+    teams = used.groupby(["teamid", "yearid"])[["runs", *events]].sum()
+    values = np.linalg.lstsq(np.vstack([teams[events], np.eye(7)]), np.pad(teams.runs, (0, 7)))[0]
+    used = used.assign(trips=used.ab + used.walks, batting_runs=used[events] @ values)
+    wanted = used.groupby(SEASON_KEY)[["trips", "batting_runs"]].sum()
+    years = wanted.groupby("yearid").transform("sum")
+    wanted["average_runs"] = wanted.trips * years.batting_runs / years.trips
+
+    found = run_values.credit_runs(warehouse, data.records).toPandas().set_index(SEASON_KEY)
+    assert len(found) == len(wanted)
+    assert np.allclose(found.loc[wanted.index], wanted, equal_nan=True)
+    stored = warehouse.open_table(run_values.RUN_VALUES).scan()
+    assert dict(tuples(stored)) == pytest.approx(dict(zip(events, values)))
+
+
 def test_predictions_cover_awkward_seasons(spark, awkward_dir):
     seasons = pd.read_parquet(Path(awkward_dir) / "player_batting_by_year.parquet")
     seasons["slg"] = seasons.eval("(hits + doubles + 2 * triples + 3 * hr) / ab")
@@ -262,12 +319,46 @@ def test_planted_typing_errors_are_suspect_and_sound_seasons_are_not(data):
     assert others[others.hits > others.ab].is_suspect.all()
 
 
-def test_milestone_odds_given_in_1990_came_true(spark, data_root):
+def test_gross_errors_are_found_in_every_count_also_without_at_bats(data):
+    # Two surplus digits in one count of some seasons, made up for the test.
+    draw = F.crc32(F.concat_ws("", *SEASON_KEY)) % 400
+    typos = {
+        name: F.when(draw == n, 100 * (F.coalesce(name, F.lit(0)) + 4)).otherwise(F.col(name))
+        for n, name in enumerate(COUNTS)
+    }
+    scores = anomalies.score_seasons(data.seasons.withColumns(typos), data.people)
+    rows = scores.join(data.seasons.withColumn("draw", draw), SEASON_KEY).toPandas()
+
+    errors, others = rows[rows.draw < len(COUNTS)], rows[rows.draw >= len(COUNTS)]
+    assert errors.draw.nunique() == len(COUNTS) and (errors.ab == 0).sum() >= 10
+    assert errors.is_suspect.all()
+    assert others[others.broken_rules.isna()].is_suspect.mean() <= 0.01
+
+
+@pytest.fixture(scope="module")
+def odds_in_1990(spark, data_root):
     data = Datasets(spark, str(data_root / "sf0.1"))
-    known = data.seasons.filter("yearid <= 1990")
-    odds = milestones.milestone_odds(known, data.people, {"hits": [500, 1000, 1500]})
+    known, chased = data.seasons.filter("yearid <= 1990"), {"hits": [500, 1000, 1500]}
+    odds = milestones.milestone_odds(known, data.people, chased | {"hr": [50, 100, 200]})
+    return data, known, odds
+
+
+def test_each_player_has_their_true_age_and_one_projected_length(odds_in_1990):
+    data, _, odds = odds_in_1990
+    rows = odds.join(data.people, "playerid", "left").toPandas()
+    assert np.allclose(rows.age, 1990 - rows.birthyear - (rows.birthmonth > 6), equal_nan=True)
+    ageless = rows[rows.age.isna()].projected_seasons
+    assert ageless.notna().mean() > 0.9 and ageless.dropna().between(0, 15).all()
+    assert rows.groupby("playerid").projected_seasons.nunique(dropna=False).max() == 1
+
+
+@pytest.mark.parametrize("stat", ["hits", "hr"])
+def test_milestone_odds_given_in_1990_came_true(odds_in_1990, stat):
+    data, known, odds = odds_in_1990
+    odds = odds.filter(F.col("stat") == stat)
     finals = data.seasons.groupBy("playerid").agg(
-        F.sum("hits").alias("final"), F.count_if(F.col("yearid") > 1990).alias("seasons_left")
+        F.coalesce(F.sum(stat), F.lit(0)).alias("final"),
+        F.count_if(F.col("yearid") > 1990).alias("seasons_left"),
     )
     rows = odds.join(finals, "playerid").toPandas().sort_values("milestone")
     assert len(rows) == 3 * known.filter("yearid = 1990").count()
