@@ -27,7 +27,7 @@ _LISTS_PER_DECODE = 256
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A model as `load_piece_model` reads it. `surfaces` holds the bytes that each id stands for."""
+    """A model as `load_piece_model` reads it. `surfaces` holds the bytes of each id."""
 
     definition: bytes
     lattice: PieceLattice

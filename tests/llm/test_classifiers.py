@@ -48,7 +48,9 @@ def assert_scores_every_row(scores, rows):
         (queries.toxicity_classifier, "toxic", 0, 5, 0.5, 0.95 * 0.94),
     ],
 )
-def test_accuracy_on_held_out_labels(spark, data_root, query, label, fold, folds, threshold, recall):
+def test_accuracy_on_held_out_labels(
+    spark, data_root, query, label, fold, folds, threshold, recall
+):
     folder = str(data_root / "sf0.1")
     truth = dict(read_labels(spark, folder).select("doc_id", label).collect())
     outcomes = Counter()
@@ -75,10 +77,11 @@ def test_held_out_labels_teach_nothing(spark, tmp_path, query, fold, folds):
 
 
 def test_the_sample_is_bounded_and_settles_null_and_rival_labels(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (None, "c"), (5, "d")])
+    texts = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (None, "c"), (5, "d")]
     rows = [(1, 1), (2, 0), (3, 1), (4, 0), (4, 1), (None, 1), (5, None), (6, 1)]
-    labels = labels_of(spark, "quality", rows)
-    assert dict(labelled_sample(docs, labels, "quality", 9).collect()) == {"a": 1, "b": 0.5, "": 0.5}
+    docs, labels = documents(spark, texts), labels_of(spark, "quality", rows)
+    sample = labelled_sample(docs, labels, "quality", 9)
+    assert dict(sample.collect()) == {"a": 1, "b": 0.5, "": 0.5}
     assert labelled_sample(docs, labels, "quality", 1).count() == 1
 
 
@@ -143,7 +146,8 @@ def test_toxicity_of_unseen_word_forms_anywhere_in_long_texts_and_of_odd_rows(sp
     labels = labels_of(spark, "toxic", ((i, int(i % 4 == 0)) for i in range(400)))
     model = toxicity.fit_toxicity_model(documents(spark, numbered(texts)), labels)
 
-    probes = [prose(900, 5000), prose(900, 5000) + " Grxbly!", insulted(901, 300, "oid"), "“grxbla”"]
+    long = prose(900, 5000)
+    probes = [long, f"{long} Grxbly!", insulted(901, 300, "oid"), "“grxbla”"]
     scores = sorted(toxicity.toxicity_scores(documents(spark, numbered(probes)), model).collect())
     assert [row.predicted for row in scores] == [0, 1, 1, 1]
     assert 5000 - toxicity.WINDOW < scores[1].worst_word <= 5000

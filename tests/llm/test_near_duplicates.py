@@ -58,14 +58,16 @@ def test_estimates_are_unbiased_and_similar_sets_share_a_band(size):
         union = draw.integers(2**64, size=size, dtype=np.uint64)
         a, b = union[: size * 7 // 8], union[size // 8 :]
         both = sketches(a, b)
-        estimate, _ = hyperminhash.estimate_similarity(both[0], len(a), both[1:], np.array([len(b)]))
+        sizes = np.array([len(b)])
+        estimate, _ = hyperminhash.estimate_similarity(both[0], len(a), both[1:], sizes)
         estimates.append(estimate[0])
         assert np.equal(*hyperminhash.band_keys(both)).any()
     assert np.mean(estimates) == pytest.approx(0.75, abs=0.015)
 
 
 def test_the_collision_correction_matches_what_unrelated_sets_share():
-    registers = sketches(*np.random.default_rng(0).integers(2**64, size=(400, 900), dtype=np.uint64))
+    draw = np.random.default_rng(0)
+    registers = sketches(*draw.integers(2**64, size=(400, 900), dtype=np.uint64))
     shared = [((registers[:i] == own) & (own != 0)).sum() for i, own in enumerate(registers)]
     expected = hyperminhash.expected_collisions(900, np.array([900]))[0]
     assert sum(shared) / (400 * 399 / 2) == pytest.approx(expected, rel=0.1)

@@ -54,7 +54,7 @@ def test_deep_shallow_sort_orders_suffixes_like_sorted(depth):
 
 
 def test_edges_of_the_rule_and_odd_rows(spark):
-    exact, short, halves = (prose(seed, 90).encode("ascii", "ignore").decode() for seed in (1, 2, 3))
+    exact, short, halves = (prose(n, 90).encode("ascii", "ignore").decode() for n in (1, 2, 3))
     texts = [
         f"<{exact[:200]}>",
         f"[{exact[:200]}]",

@@ -32,8 +32,8 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, [*numbered(TEXTS), *PLANTED.items()])
     docs.write.parquet(f"{path}/documents.parquet")
-    labels = [(i, int(i % 4 > 0)) for i in range(100)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(100)], ["doc_id", "quality"])
+    labels.write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 

@@ -12,6 +12,7 @@ from batledger.llm.repetition import LIMITS, measure_repetition, repetition_repo
 from tests.llm.texts import counted, documents, numbered, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+PARTS = st.sampled_from(["a ", "é# ", "a\n", "\n", "b"])
 
 
 def by_hand(text):
@@ -40,7 +41,7 @@ def by_hand(text):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(["a ", "é# ", "a\n", "\n", "b"]), max_size=40), min_size=1))
+@given(st.lists(st.lists(PARTS, max_size=40), min_size=1))
 def test_measures_match_a_plain_count_and_stay_within_each_text(parts):
     texts = ["".join(own) for own in parts]
     found = measure_repetition(TextBlock.of([text.encode() for text in texts]))

@@ -65,7 +65,7 @@ def test_a_unigram_lattice_finds_the_best_of_all_segmentations():
 
 def test_decoding_of_missing_and_strange_ids(spark, model):
     lone_byte = model.byte_ids[0xC3]
-    lists = [(0, None), (1, []), (2, [1, 2]), (3, [lone_byte]), (4, [None]), (5, [-1]), (6, [10**6])]
+    lists = list(enumerate([None, [], [1, 2], [lone_byte], [None], [-1], [10**6]]))
     decoded = decode_documents(spark.createDataFrame(lists, "doc_id long, ids array<int>"), model)
     assert [row.text for row in sorted(decoded.collect())] == ["", "", "", "�", *["⁇ "] * 3]
 
