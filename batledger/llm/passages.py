@@ -141,12 +141,19 @@ def _candidate_segments(texts: DataFrame, length: int, seed: int) -> DataFrame:
                 .agg(F.sort_array(F.collect_set(F.struct("offset", "windows", "anchor"))))
                 .toDF(*KEY, "places")
             )
-    end = F.col("offset") + F.col("windows") + (length - 1)
+
+    def fetched(data: Column) -> Column:
+        def with_bytes(place: Column) -> Column:
+            end = place["offset"] + place["windows"] + (length - 1)
+            return place.withField("bytes", between(data, place["offset"], end))
+
+        return F.transform("places", with_bytes)
+
     with wanted:
         return staged(
             texts.join(wanted.rows, KEY)
-            .select(*KEY, "copies", "bytes", F.inline("places"))
-            .withColumn("bytes", between(F.col("bytes"), F.col("offset"), end))
+            # Reading a binary column copies it, so a text is read once for all its segments.
+            .select(*KEY, "copies", F.inline_outer(let(F.col("bytes"), fetched)))
             .select(*KEY, *_segment_key(_SEGMENT_KEY), "offset", "anchor", "copies", "bytes")
         ).rows
 
