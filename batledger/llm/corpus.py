@@ -1,9 +1,12 @@
 """Documents and their labels: reading them, telling them apart, and staging work on them."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batledger.sources.scratch import Snapshot, snapshot
+from batledger.sources.scratch import Snapshot, scratch_scope, snapshot
 
 # Two non-null longs that identify a document even where ids are null or repeated.
 KEY = ["key_id", "key_hash"]
@@ -78,3 +81,10 @@ def staged(rows: DataFrame, **aggregates: Column) -> Snapshot:
         return snapshot(rows, **aggregates)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def staged_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and free every table that it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(staged, build()).rows

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from batledger.llm import hyperminhash
 from batledger.llm.blocks import TextBlock, blocks_of, per_text
-from batledger.llm.corpus import KEY, document_key, staged, whole_text
+from batledger.llm.corpus import KEY, document_key, staged, staged_outcome, whole_text
 from batledger.operators.components import connected_nodes
 
 # A pair is verified unless its estimate falls short by more than so many standard errors.
@@ -59,17 +59,22 @@ def near_duplicate_groups(docs: DataFrame, linking: Linking = Linking()) -> Data
     A null id is kept only in a group without any other. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    return _groups(docs, linking).select("doc_id", "n_shingles", "component_id", "kept")
+    columns = "doc_id", "n_shingles", "component_id", "kept"
+    return staged_outcome(lambda: _groups(docs, linking).select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_groups`: the smallest id's."""
-    kept = _groups(docs, linking).filter("kept")
-    alone = F.when(F.col("component").isNull(), F.struct(*KEY))
-    chosen = kept.groupBy("component", alone).agg(F.min(F.struct(*KEY)).alias("key"))
+
+    def chosen() -> DataFrame:
+        kept = _groups(docs, linking).filter("kept")
+        alone = F.when(F.col("component").isNull(), F.struct(*KEY))
+        firsts = kept.groupBy("component", alone).agg(F.min(F.struct(*KEY)).alias("key"))
+        return firsts.select("key.*")
+
     return (
         docs.select(*document_key(), F.struct("*").alias("row"))
-        .join(staged(chosen.select("key.*")).rows, KEY, "left_semi")
+        .join(staged_outcome(chosen), KEY, "left_semi")
         .dropDuplicates(KEY)
         .select("row.*")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batledger.llm.blocks import BASE, RollingHash, TextBlock, blocks_of, expand, offsets_of
-from batledger.llm.corpus import KEY, document_key, staged, whole_text, with_text
+from batledger.llm.corpus import KEY, document_key, staged, staged_outcome, whole_text, with_text
 from batledger.llm.expressions import between, let
 from batledger.llm.suffix_sort import suffix_ranks
 from batledger.operators.sizing import task_count
@@ -88,13 +88,16 @@ def _with_spans(docs: DataFrame, length: int, bucket_segments: int) -> DataFrame
         F.lit(1).cast("long").alias("copies"),
         whole_text().cast("binary").alias("bytes"),
     )
-    windows = _repeated_windows(texts, length, (length + 1) // 2, bucket_segments)
-    covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    ranges = windows.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("ranges"))
-    spans = staged(ranges.select(*KEY, let(F.col("ranges"), _merged).alias("spans"))).rows
+
+    def spans() -> DataFrame:
+        windows = _repeated_windows(texts, length, (length + 1) // 2, bucket_segments)
+        covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        ranges = windows.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("ranges"))
+        return ranges.select(*KEY, let(F.col("ranges"), _merged).alias("spans"))
+
     return (
         docs.select(*document_key(), F.struct("*").alias("row"))
-        .join(spans, KEY, "left")
+        .join(staged_outcome(spans), KEY, "left")
         .select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
     )
 
