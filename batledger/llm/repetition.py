@@ -39,6 +39,7 @@ def repetition_report(
     limits: Mapping[str, float] = LIMITS,
     min_words: int = 10,
     max_repeat_percent: int = 20,
+    free_chars: int = 100,
 ) -> DataFrame:
     """Measure every text's repetition and judge it, in one scan without a shuffle.
 
@@ -50,7 +51,8 @@ def repetition_report(
     - the shares named in `LIMITS`: word characters inside a line or n-gram that came before, as a
       part of all. Prose repeats many short n-grams, so up to four words only the commonest counts;
     - `base_failed`: under `min_words` words, or over `max_repeat_percent` of them repeat words;
-    - `kept`: not `base_failed`, and no share above its limit.
+    - `kept`: not `base_failed`, and no share above its limit. A share of up to `free_chars`
+      characters always passes, so that a heading repeated as a footer does not fail a short text.
 
     A null or empty text has only zeros and fails. Null ids and repeated rows are rows like any
     other, other columns are ignored, and an empty table gives an empty result.
@@ -59,7 +61,9 @@ def repetition_report(
     measured = docs.select("doc_id", per_text(measure_repetition, fields, whole_text()).alias("m"))
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    kept = reduce(and_, (F.col(name) <= limit for name, limit in limits.items()), ~failed)
+    free_share = F.try_divide(F.lit(free_chars), "word_chars")
+    passes = (F.col(name) <= F.greatest(F.lit(limit), free_share) for name, limit in limits.items())
+    kept = reduce(and_, passes, ~failed)
     return measured.select("doc_id", "m.*").select(
         "doc_id", *_COUNTS, failed.alias("base_failed"), kept.alias("kept"), *LIMITS
     )

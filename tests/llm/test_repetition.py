@@ -62,7 +62,8 @@ def test_report_on_realistic_and_odd_rows(spark, corpus):
     for doc_id, text in rows:
         own = by_hand(text or "")
         failed = own["n_words"] < 10 or 100 * own["n_repeat_words"] > 20 * own["n_words"]
-        kept = not failed and all(own[name] <= limit for name, limit in LIMITS.items())
+        free = 100 / max(own["word_chars"], 1)
+        kept = not failed and all(own[name] <= max(limit, free) for name, limit in LIMITS.items())
         expected[doc_id, *(own[name] for name in names), failed, kept] += 1
     report = repetition_report(documents(spark, rows))
     assert counted(report, "doc_id", *names, "base_failed", "kept") == expected
@@ -70,8 +71,10 @@ def test_report_on_realistic_and_odd_rows(spark, corpus):
 
 def test_coverage_rejects_short_repeats_that_five_word_windows_miss(spark):
     nagging = "".join(f"{prose(seed, 6)}\nsubscribe immediately\n" for seed in range(20))
-    report = repetition_report(documents(spark, numbered([prose(1, 200), nagging])))
-    assert set(counted(report, "doc_id", "base_failed", "kept")) == {(0, 0, 1), (1, 0, 0)}
+    framed = f"Neighbourhood newsletter\n{prose(2, 8)}\nNeighbourhood newsletter"
+    report = repetition_report(documents(spark, numbered([prose(1, 200), nagging, framed])))
+    verdicts = sorted(counted(report, "doc_id", "base_failed", "kept"))
+    assert verdicts == [(0, False, True), (1, False, False), (2, False, True)]
 
 
 def test_empty_table(no_documents):
