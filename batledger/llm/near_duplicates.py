@@ -13,7 +13,7 @@ shingle sets decide, and only links that join two components come out.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,6 +30,7 @@ from batledger.operators.components import connected_nodes
 # A pair is verified unless its estimate falls short by more than so many standard errors.
 _DOUBT = 5
 
+_CACHED_SHINGLES = 500_000
 _TILE = ["meeting", "tile_row", "tile_column"]
 _MEMBER = ["is_seeker", "node", "component", "n_shingles", "registers", "bytes"]
 
@@ -240,7 +241,8 @@ def _tile_links(members: list[tuple], linking: Linking) -> Iterator[tuple[int, i
     is_seeker, nodes, components, sizes, registers, texts = zip(*members)
     is_seeker, components, sizes = map(np.array, (is_seeker, components, sizes))
     registers = np.frombuffer(b"".join(registers), "<u2").reshape(len(members), -1)
-    shingles = cache(lambda member: hyperminhash.shingle_set(texts[member], linking.width))
+    cached = lru_cache(max(2, _CACHED_SHINGLES // int(sizes.max())))
+    shingles = cached(lambda member: hyperminhash.shingle_set(texts[member], linking.width))
     share = linking.percent / 100
     for own in np.flatnonzero(is_seeker):
         smaller, larger = np.minimum(sizes, sizes[own]), np.maximum(sizes, sizes[own])
