@@ -62,8 +62,6 @@ def refresh_rates(warehouse: Warehouse, patches: DataFrame, until: datetime | No
 
 def _run(warehouse: Warehouse, patches: DataFrame, start: int | None, end: int) -> None:
     table, writes = warehouse.seasons, warehouse.open_table(CELL_WRITES)
-    table.recover()
-    writes.recover()
     arrived = _received_from(patches, start).filter(_received_before(end))
     warehouse.quarantine("patches").write(f"refresh-{end}", invalid_patches(arrived))
     with scratch_scope():
@@ -75,10 +73,8 @@ def _run(warehouse: Warehouse, patches: DataFrame, start: int | None, end: int)
                 lambda rows: table.clustered(apply_patches(rows, cells)).withColumns(row_rates())
             )
         else:
-            moved = _moved_rates(table.lookup(cells), cells)
-            with warehouse.journal("rate_changes").logging_ahead(end, moved):
-                table.amend(cells, lambda touched: apply_patches_and_rates(touched, cells))
-        writes.amend(cells, lambda _: cells)
+            _patch_touched_seasons(warehouse, cells, end)
+        writes.amend(cells)
     (_positions(warehouse, "finished") / str(end)).touch()
 
 
@@ -102,10 +98,14 @@ def _end_of_run(pending: DataFrame, until: datetime | None) -> int:
     return pending.agg(F.unix_micros(F.max("received_at")) + 1).first()[0] or 0
 
 
-def _moved_rates(touched: DataFrame, winners: DataFrame) -> DataFrame:
-    before = touched.withColumns({f"old_{name}": F.col(name) for name in RATE_NAMES})
-    moved = any_of(~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in RATE_NAMES)
-    return apply_patches_and_rates(before, winners).filter(moved).select(*RATE_CHANGE.names)
+def _patch_touched_seasons(warehouse: Warehouse, cells: DataFrame, run: int) -> None:
+    old_rates = {f"old_{name}": F.col(name) for name in RATE_NAMES}
+    before = warehouse.seasons.lookup(cells).withColumns(old_rates)
+    after = materialize(apply_patches_and_rates(before, cells))
+    has_moved = any_of(~rate.eqNullSafe(F.col(old)) for old, rate in old_rates.items())
+    moved = after.filter(has_moved).select(*RATE_CHANGE.names)
+    with warehouse.journal("rate_changes").logging_ahead(run, moved):
+        warehouse.seasons.amend(after)
 
 
 def rate_changes(warehouse: Warehouse) -> DataFrame:

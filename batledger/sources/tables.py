@@ -112,7 +112,8 @@ class KeyedTable:
             )
         rows, amended = self.spark.table(self.name), self._amended_rows()
         if amended is not None:
-            rows = upsert.upsert_rows(rows, amended, self.spec.key)
+            has_files = any(self.location.names())
+            rows = upsert.upsert_rows(rows, amended, self.spec.key) if has_files else amended
         return rows.to(self.spec.schema)
 
     def is_empty(self) -> bool:
@@ -121,10 +122,10 @@ class KeyedTable:
 
     def scan_partitions(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which `changes` has rows; no others are read."""
-        column = self.spec.partition_by
-        if not column:
-            return self.scan()
-        return self.scan().filter(F.col(column).isin(self.partitions_of(changes)))
+        rows, column = self.scan(), self.spec.partition_by
+        if self.is_empty():
+            return rows.limit(0)
+        return rows.filter(F.col(column).isin(self.partitions_of(changes))) if column else rows
 
     def partitions_of(self, changes: DataFrame) -> list:
         """The partition values in `changes`: as many as the catalog lists folders, at most."""
@@ -176,17 +177,17 @@ class KeyedTable:
         else:
             self._publish(self.clustered(transform(self.scan_partitions(changes))))
 
-    def amend(self, changes: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert `transform` of the stored rows whose keys `changes` names, writing no others."""
-        self.recover()
+    def amend(self, rows: DataFrame) -> None:
+        """Add or replace whole rows of unique keys, without reading or writing any others."""
         journal = self._open_amendments()
         number = len(journal.entries()) + 1
-        journal.write(number, conform(transform(self.lookup(changes)), self.spec.schema))
+        journal.write(number, conform(rows, self.spec.schema))
         if number >= FOLD_AFTER:
             self.fold()
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with the given keys; only their partitions are read."""
+        """For the writer: the stored rows with the given keys. Only their partitions are read."""
+        self.recover()
         key = self.spec.key
         return self.scan_partitions(keys).join(keys.select(*key), key, "left_semi")
 
@@ -215,8 +216,8 @@ class KeyedTable:
             journal.read(self.spec.schema, entry).withColumn("_layer", F.lit(int(entry)))
             for entry in journal.entries()
         ]
-        if not layers:
-            return None
+        if len(layers) < 2:
+            return layers[0].drop("_layer") if layers else None
         return latest(reduce(DataFrame.union, layers), self.spec.key, ["_layer"]).drop("_layer")
 
     def _publish(self, rows: DataFrame) -> None:

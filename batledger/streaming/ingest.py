@@ -31,7 +31,7 @@ def follow_batting_lines(
     def store(batch_id: int, batch: DataFrame) -> None:
         changed = warehouse.journal(_CHANGES).write(batch_id, batch)
         rated = changed.select(*BATTING.names).withColumns(row_rates())
-        warehouse.seasons.amend(changed, lambda _: rated)
+        warehouse.seasons.amend(rated)
 
     quarantine = warehouse.quarantine("streamed_batting_lines")
     return [

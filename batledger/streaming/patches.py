@@ -34,7 +34,7 @@ def follow_patches(
 
     def store(batch_id: int, batch: DataFrame) -> None:
         cells = warehouse.journal(_CELL_WRITES).write(batch_id, batch)
-        warehouse.seasons.amend(cells, lambda touched: apply_patches_and_rates(touched, cells))
+        warehouse.seasons.amend(apply_patches_and_rates(warehouse.seasons.lookup(cells), cells))
 
     winners = latest_so_far(valid_patches(patches), CELL_KEY, WRITE_ORDER)
     quarantine = warehouse.quarantine("streamed_patches")

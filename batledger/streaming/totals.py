@@ -62,13 +62,12 @@ class SeasonTotals:
 
     def add_batch(self, batch_id: int, versions: DataFrame) -> DataFrame:
         """Move the totals by a batch of versions, and return the newest of each of its stints."""
-        self._stints.recover()
         arrived = materialize(current_stints(versions))
         known = self._stints.lookup(arrived).withColumn("was_known", F.lit(True))
         rivals = known.unionByName(arrived, allowMissingColumns=True)
         # The totals go first: once the stints are replaced, the differences are gone.
-        self.table.amend(arrived, lambda old: self._added(old, self._changes(rivals), batch_id))
-        self._stints.amend(arrived, lambda _: current_stints(rivals))
+        self.table.amend(self._added(self.table.lookup(arrived), self._changes(rivals), batch_id))
+        self._stints.amend(current_stints(rivals))
         return arrived
 
     def _changes(self, rivals: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def test_reset_leaves_nothing_even_after_a_stop(spark, warehouse, table):
 
 def amend(table, *rows):
     cells = patch(table.spark, *rows)
-    table.amend(cells, lambda touched: upsert_columns(touched, cells, table.spec.key))
+    table.amend(upsert_columns(table.lookup(cells), cells, table.spec.key))
 
 
 def test_amendments_write_only_their_rows_until_enough_have_gathered(spark, table, monkeypatch):
