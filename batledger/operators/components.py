@@ -48,11 +48,9 @@ def connected_nodes(edges: DataFrame, edges_per_task: int | None = None) -> Data
 def _roots(edges: DataFrame, edge_count: int, edges_per_task: int, depth: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     tasks = task_count(edges.sparkSession, edge_count, edges_per_task, _EDGES_WORTH_A_TASK)
-    merged = (
-        edges.repartitionByRange(tasks, "a", "b")
-        .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(depth)) for end in "ab"})
-        .mapInArrow(_merge_locally, f"node {kind}, root {kind}")
-    )
+    dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
+    ranked = dealt.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(depth)) for end in "ab"})
+    merged = ranked.mapInArrow(_merge_locally, f"node {kind}, root {kind}")
     if tasks == 1:
         return materialize(merged)
 
