@@ -125,7 +125,7 @@ def _components(nodes: DataFrame, texts: DataFrame, linking: Linking) -> DataFra
         links = _meet(*_followers(members), suspects.rows, linking)
         members = staged(_with_component(members.drop("leader"), connected_nodes(links))).rows
         members = _without_loners(members, suspects.rows, linking)
-        more = _meet(*_outsiders(members), suspects.rows, linking)
+        more = _meet(*_outsiders(members, linking), suspects.rows, linking)
     return connected_nodes(links.union(more))
 
 
@@ -150,25 +150,43 @@ def _followers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _contested_buckets(members: DataFrame) -> DataFrame:
     """Buckets of several components: the `main` one, all `partners`, and the `seekers` outside."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", F.struct("size", "component")).alias("main"),
         F.sum("size").alias("partners"),
         (F.sum("size") - F.max("size")).alias("seekers"),
-        F.bit_xor("roster").alias("roster"),
     )
     return buckets.filter(F.col("seekers") > 0)
 
 
-def _outsiders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The seekers and partners of contested buckets; those with the same members count once."""
-    buckets = _contested_buckets(members).dropDuplicates(["roster", "partners"]).drop("roster")
-    partners = staged(
-        members.join(staged(buckets).rows, "bucket").withColumnRenamed("bucket", "meeting")
+def _outsiders(members: DataFrame, linking: Linking) -> tuple[DataFrame, DataFrame]:
+    """The seekers and the partners of the contested buckets.
+
+    A large group fills a bucket in every band with much the same nodes. So the buckets of one
+    main component hold a single meeting together, wherever that puts fewer texts into tiles.
+    """
+    rows, columns = _tile_counts(linking)
+    cost = F.col("seekers") * columns + F.col("partners") * rows
+    is_seeker = F.col("component") != F.col("main")
+    buckets = staged(_contested_buckets(members)).rows
+    present = staged(members.join(buckets, "bucket")).rows
+    pooled = staged(present.select("main", "node", "component").distinct()).rows
+    pools = staged(
+        pooled.groupBy("main")
+        .agg(F.count("*").alias("partners"), F.count_if(is_seeker).alias("seekers"))
+        .join(buckets.groupBy("main").agg(F.sum(cost).alias("cost_apart")), "main")
+        .filter(cost < F.col("cost_apart"))
+        .drop("cost_apart")
     ).rows
-    return partners.filter(F.col("component") != F.col("main")), partners
+    together = pooled.join(pools, "main").withColumn("meeting", F.col("main"))
+    apart = present.join(pools, "main", "left_anti").withColumnRenamed("bucket", "meeting")
+    partners = together.unionByName(apart)
+    return partners.filter(is_seeker), partners
+
+
+def _tile_counts(linking: Linking) -> list[Column]:
+    """How many rows and columns of tiles a meeting of `seekers` and `partners` takes."""
+    return [F.ceil(F.col(side) / linking.tile_size) for side in ("seekers", "partners")]
 
 
 def _without_loners(members: DataFrame, suspects: DataFrame, linking: Linking) -> DataFrame:
@@ -214,7 +232,7 @@ def _meet(
     """Links `a`-`b` that connect whatever a seeker and a partner of one meeting can connect."""
 
     def tiled(side: DataFrame, is_seeker: bool) -> DataFrame:
-        rows, columns = (F.ceil(F.col(n) / linking.tile_size) for n in ("seekers", "partners"))
+        rows, columns = _tile_counts(linking)
         own, every = ("tile_row", "tile_column") if is_seeker else ("tile_column", "tile_row")
         own_count, every_count = (rows, columns) if is_seeker else (columns, rows)
         return side.join(suspects, "node").select(
@@ -233,8 +251,8 @@ def _meet(
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     tiles = tiled(seekers, True).unionByName(tiled(partners, False)).select(*_TILE, *_MEMBER)
-    found = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, "a long, b long")
-    return staged(found).rows
+    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return staged(in_order.mapInArrow(link, "a long, b long")).rows
 
 
 def _tile_links(members: list[tuple], linking: Linking) -> Iterator[tuple[int, int]]:
@@ -246,9 +264,8 @@ def _tile_links(members: list[tuple], linking: Linking) -> Iterator[tuple[int, i
     share = linking.percent / 100
     for own in np.flatnonzero(is_seeker):
         smaller, larger = np.minimum(sizes, sizes[own]), np.maximum(sizes, sizes[own])
-        others = np.flatnonzero(
-            ~is_seeker & (components != components[own]) & (100 * smaller >= linking.percent * larger)
-        )
+        sizes_allow = 100 * smaller >= linking.percent * larger
+        others = np.flatnonzero(~is_seeker & (components != components[own]) & sizes_allow)
         estimates, buckets = hyperminhash.estimate_similarity(
             registers[own], sizes[own], registers[others], sizes[others]
         )
@@ -257,7 +274,8 @@ def _tile_links(members: list[tuple], linking: Linking) -> Iterator[tuple[int, i
             if components[other] == components[own]:
                 continue
             common = len(shingles(own) & shingles(other))
-            if 100 * common >= linking.percent * (len(shingles(own)) + len(shingles(other)) - common):
+            either = len(shingles(own)) + len(shingles(other)) - common
+            if 100 * common >= linking.percent * either:
                 components[components == components[other]] = components[own]
                 yield nodes[own], nodes[other]
 
