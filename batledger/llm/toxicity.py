@@ -192,7 +192,10 @@ def _cue_weights(sample: DataFrame, cues: np.ndarray, leanings: np.ndarray) -> n
 
 
 def _telling_windows(sample: DataFrame, embeddings: Embeddings) -> list[tuple[bytes, float]]:
-    """The words of each document's window with the weightiest cues, and the document's label."""
+    """The words of each document's window with the weightiest cues, and the document's label.
+
+    To bound what is collected, a training word keeps at most `_TRAINING_WORD_BYTES`.
+    """
 
     def pick(block: TextBlock) -> dict[str, list]:
         words = Words.of(block)
