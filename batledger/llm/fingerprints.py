@@ -111,17 +111,22 @@ def _anchors(texts: DataFrame, key: list[str], syncmers: Syncmers) -> DataFrame:
             F.substring("bytes", F.col("offset") + 1, _STRETCH + k - 1).alias("stretch"),
         )
     )
-    inner = F.transform(
-        F.sequence(F.lit(1), F.col("last") + (k - s + 1)),
-        lambda start: F.xxhash64(F.substring("stretch", start, s)),
+    # Reading a binary column copies it, so it is read once per stretch and not once per position.
+    starts = F.sequence(F.lit(1), F.col("last") + (k - s + 1))
+    width = F.when(F.col("is_short"), 2 * k).otherwise(s)
+    inner = let(
+        F.col("stretch"),
+        lambda data: F.transform(starts, lambda at: F.xxhash64(F.substring(data, at, width))),
     )
     kmers = stretches.withColumn("inner", inner).select(
         "*", F.explode(F.sequence(F.lit(0), "last")).alias("start")
     )
-    start = F.col("start")
-    inside = [F.get("inner", start + step) for step in range(k - s + 1)]
+    inside = [F.get("inner", F.col("start") + step) for step in range(k - s + 1)]
     is_closed = F.least(inside[0], inside[-1]) == F.least(*inside)
-    kmer = F.substring("stretch", start + 1, F.when(F.col("is_short"), 2 * k).otherwise(k))
+    # A few of the inner substrings cover the whole k-mer, so their hashes make up its own.
+    covering = [*inside[:-1:s], inside[-1]]
     return kmers.filter(F.col("is_short") | is_closed).select(
-        *key, (F.col("offset") + start).alias("position"), F.xxhash64(kmer).alias("hash")
+        *key,
+        (F.col("offset") + F.col("start")).alias("position"),
+        F.xxhash64(*covering).alias("hash"),
     )

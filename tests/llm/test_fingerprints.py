@@ -19,17 +19,22 @@ from tests.llm.texts import counted, documents, numbered, odd_documents, prose
 from tests.support import plan_of
 
 
-def spark_hash(raw):
-    return int.from_bytes(xxhash.xxh64_digest(raw, 42), signed=True)
+def spark_hash(*values):
+    """Spark's xxhash64 of bytes and longs, in which each value's hash seeds the next."""
+    seed = 42
+    for value in values:
+        raw = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(raw, seed)
+    return int.from_bytes(seed.to_bytes(8), signed=True)
 
 
 def by_hand(text, k=16, s=5):
-    raw = (text or "").encode()
+    raw, covering = (text or "").encode(), [*range(0, k - s, s), k - s]
     if len(raw) < 2 * k - s - 1:
-        return [(0, spark_hash(raw))]
+        return [(0, spark_hash(*(spark_hash(raw[step:]) for step in covering)))]
     inner = [spark_hash(raw[i : i + s]) for i in range(len(raw) - s + 1)]
     return [
-        (i, spark_hash(raw[i : i + k]))
+        (i, spark_hash(*(inner[i + step] for step in covering)))
         for i in range(len(raw) - k + 1)
         if min(inner[i : i + k - s + 1]) in (inner[i], inner[i + k - s])
     ]
