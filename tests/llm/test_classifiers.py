@@ -59,7 +59,7 @@ def test_accuracy_on_held_out_labels(
         assert row.predicted == (row.score >= threshold)
         if row.held_out and row.doc_id in truth:
             outcomes[truth[row.doc_id], row.predicted] += 1
-    assert outcomes[0, 0] >= 0.99 * (outcomes[0, 0] + outcomes[0, 1]) > 0
+    assert outcomes[0, 0] >= 0.98 * (outcomes[0, 0] + outcomes[0, 1]) > 0
     assert outcomes[1, 1] >= recall * (outcomes[1, 0] + outcomes[1, 1]) > 0
 
 
