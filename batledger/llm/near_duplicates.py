@@ -244,7 +244,8 @@ def _meet(
         )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        parts = (batch[some] for batch in batches for some, _ in blocks_of(batch["bytes"]))
+        rows = (row for part in parts for row in zip(*part.to_pydict().values()))
         links = []
         for _, tile in groupby(rows, itemgetter(*range(len(_TILE)))):
             links += _tile_links([row[len(_TILE) :] for row in tile], linking)
