@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property, lru_cache
 from itertools import accumulate, pairwise
 
 import ahocorasick
@@ -42,7 +43,7 @@ class Notice:
         if not 0 <= self.max_edits < len(self.plain):
             raise ValueError(f"{self.wording!r} cannot have {self.max_edits} edits.")
 
-    @property
+    @cached_property
     def plain(self) -> str:
         """The wording as it is searched for: words only, in lower case."""
         return _plain_words(self.wording.encode())
@@ -144,10 +145,9 @@ class NoticeFinder:
             notice, plain = self._notices[index]
             start = max(0, origin - notice.max_edits)
             around = words[start : origin + len(plain) + notice.max_edits]
-            for edits in range(notice.max_edits + 1):
-                if match := regex.search(f"(?:{plain}){{e<={edits}}}", around):
-                    yield notice, start + match.start(), start + match.end(), edits
-                    break
+            if match := _closest_match(plain, notice.max_edits, around):
+                first, last, edits = match
+                yield notice, start + first, start + last, edits
 
     def _spans(self, raw: bytes, words: str) -> list[tuple]:
         """The best matches that share no word, as spans of the original text."""
@@ -168,6 +168,22 @@ class NoticeFinder:
         return sorted(spans, key=lambda span: span[1])
 
 
+@cache
+def _within_edits(plain: str, edits: int) -> regex.Pattern:
+    return regex.compile(f"(?:{plain}){{e<={edits}}}")
+
+
+# Notices are boilerplate, so the same few stretches of text come up for verification all the time.
+@lru_cache(1 << 14)
+def _closest_match(plain: str, max_edits: int, around: str) -> tuple[int, int, int] | None:
+    """Start, end and edits of the first match that has the fewest, if any has few enough."""
+    if _within_edits(plain, max_edits).search(around):
+        for edits in range(max_edits + 1):
+            if match := _within_edits(plain, edits).search(around):
+                return *match.span(), edits
+    return None
+
+
 def _base_places(words: str) -> Iterator[tuple[int, str]]:
     padded = f" {words} "
     for phrase, label in BASE_PHRASES.items():

@@ -6,6 +6,8 @@ from collections import Counter
 
 import pytest
 
+from batledger.llm import licenses
+from batledger.llm.blocks import TextBlock
 from batledger.llm.licenses import BASE_PHRASES, NOTICES, Notice, NoticeFinder, scan_licenses
 from batledger.llm.queries import license_scan
 from tests.llm.texts import counted, documents, numbered, odd_documents, prose
@@ -84,6 +86,16 @@ def test_exact_phrases_on_realistic_and_odd_rows(spark, corpus, tmp_path):
         assert 0 < score <= 1 if labels else score == 0
 
 
+def test_a_repeated_notice_is_reported_every_time_but_not_verified_again(monkeypatch):
+    searches, compiled = [], licenses._within_edits
+    monkeypatch.setattr(licenses, "_within_edits", lambda *a: searches.append(a) or compiled(*a))
+    # The misspelling is made up for the test.
+    line = b"Under the Apache Licence, Version 2.0\n"
+    (spans,) = NoticeFinder(NOTICES).scan(TextBlock.of([line * 5000]))["notices"]
+    assert [span[:2] for span in spans] == [("apache", 10 + i * len(line)) for i in range(5000)]
+    assert len(searches) < 100
+
+
 def test_a_notice_needs_a_seed_per_edit():
     with pytest.raises(ValueError):
         Notice("x", "ab", 2)
