@@ -45,7 +45,7 @@ class PieceModel:
             for rows, block in blocks_of(batch["text"], UNIT_BLOCK_BYTES // 2):
                 texts = [raw.decode(errors="replace") for raw in block.texts()]
                 normal = [normalize(text).replace(_SPACE_MARK, " ").encode() for text in texts]
-                ids = encoder.encode(TextBlock.of(normal))
+                ids = self._fuse_unknowns(encoder.encode(TextBlock.of(normal)))
                 same = [text == back for text, back in zip(texts, self.decode(ids))]
                 yield pa.record_batch(
                     {"doc_id": batch["doc_id"][rows], "ids": ids, "round_trip": same}
@@ -78,25 +78,35 @@ class PieceModel:
                     ids.append(self.piece_ids[piece])
                 elif piece == SEPARATOR:
                     offsets.append(len(ids))
-                else:
+                elif self.byte_ids:
                     ids += [self.byte_ids[byte] for byte in piece.encode()]
+                else:
+                    ids.append(self.unknown_id)
         return id_lists(np.array(offsets), np.array(ids))
 
+    def _fuse_unknowns(self, lists: pa.ListArray) -> pa.ListArray:
+        """Without byte fallback, a run of unknown characters is one id."""
+        if self.byte_ids:
+            return lists
+        bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+        goes_on = np.zeros(len(ids) + 1, bool)
+        goes_on[1:-1] = (ids[1:] == self.unknown_id) & (ids[:-1] == self.unknown_id)
+        goes_on[bounds] = False
+        stays = ~goes_on[:-1]
+        return id_lists(offsets_of(stays)[bounds], ids[stays])
+
 
 def load_piece_model(path: str | None = None) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback; only the submitting machine needs the file.
+    """Read a unigram or BPE model; only the submitting machine needs the file.
 
     The default is `piece_bpe_32k.model` in `TOKENIZER_DIR`.
     """
     definition = Path(path or tokenizer_file("piece_bpe_32k.model")).read_bytes()
     model = ModelProto.FromString(definition)
     training, kinds = model.trainer_spec, ModelProto.SentencePiece
-    if (
-        training.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
-        or not training.byte_fallback
-        or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
-    ):
-        raise ValueError("Expected a unigram or BPE model of plain pieces with byte fallback.")
+    is_plain = all(piece.type not in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
+    if training.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not is_plain:
+        raise ValueError("Expected a unigram or BPE model of plain pieces.")
 
     piece_ids, byte_ids, scores, surfaces = {}, {}, {}, [b""] * len(model.pieces)
     surfaces[training.unk_id] = training.unk_surface.encode()
@@ -122,9 +132,10 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per input row: `doc_id`, the `ids` of its whole text, and `round_trip`. Takes no shuffle.
 
     The ids are those that the `sentencepiece` library gives. `round_trip` tells whether decoding
-    them restores the text; it does not where the model normalizes, or for U+2581, which stands
-    for a space. A null or empty text has no ids. Null ids and repeated rows are rows like any
-    other, other columns are ignored, and an empty table gives an empty result.
+    them restores the text; it does not where the model normalizes or cannot spell a character, or
+    for U+2581, which stands for a space. A null or empty text has no ids. Null ids and repeated
+    rows are rows like any other, other columns are ignored, and an empty table gives an empty
+    result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(model.encode, "doc_id long, ids array<int>, round_trip boolean")

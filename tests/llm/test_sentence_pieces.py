@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from batledger.llm.lattice import PieceLattice
 from batledger.llm.sentence_pieces import decode_documents, encode_documents, load_piece_model
@@ -45,6 +46,28 @@ def test_ids_equal_the_librarys_on_pieces_glued_at_random(model, library):
     assert encoded["round_trip"].to_pylist() == ["▁" not in text for text in texts]
 
 
+@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_other_kinds_of_model_give_the_librarys_ids(model, corpus, tmp_path, kind, byte_fallback):
+    draw, proto = random.Random(2), ModelProto.FromString(model.definition)
+    proto.trainer_spec.model_type = getattr(TrainerSpec, kind)
+    proto.trainer_spec.byte_fallback = byte_fallback
+    # The scores are made up for the test. Sums of sixteenths are exact in 32 bits, and often tie.
+    for piece in proto.pieces:
+        if piece.type == piece.NORMAL and kind == "UNIGRAM":
+            piece.score = -draw.randint(16, 200) / 16
+        elif piece.type == piece.BYTE and not byte_fallback:
+            piece.type = piece.CONTROL
+    path = tmp_path / "other.model"
+    path.write_bytes(proto.SerializeToString())
+
+    texts = ["", "𒀱", "𒀱𒀱\n", "a𒀱𒀱 𒀱b\n\nc", "a" * 99, "", *(text for _, text in corpus[:200])]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": texts})
+    batches = iter([batch[:1], batch[1:]])
+    encoded = pa.Table.from_batches(load_piece_model(str(path)).encode(batches))
+    assert encoded["ids"].to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
+
+
 def test_a_unigram_lattice_finds_the_best_of_all_segmentations():
     draw = random.Random(1)
     longer = ("".join(draw.choices("abé", k=draw.randint(2, 4))) for _ in range(40))
