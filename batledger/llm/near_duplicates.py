@@ -3,9 +3,10 @@
 Equal texts are first reduced to one node. Nodes that agree on a band of their HyperMinHash
 registers share a bucket, and only those have their text fetched. No bucket is expanded to pairs:
 
-1. Every node meets the one bucket leader that it shares most buckets with. That already joins a
-   group of any size, at one comparison per member.
-2. Where a bucket still spans several components, those outside its largest one meet all members.
+1. Every node meets the one bucket leader that it shares most buckets with, small buckets counting
+   more. That already joins a group of any size, at one comparison per member.
+2. Where a bucket still spans several camps, those outside its largest one meet all members. A camp
+   is a set of nodes that need not meet: one component, or many that provably have no link.
 
 Nodes meet in tiles of bounded size. There the sketches rule out unlikely partners, the full
 shingle sets decide, and only links that join two components come out.
@@ -30,6 +31,9 @@ from batledger.operators.components import connected_nodes
 # A pair is verified unless its estimate falls short by more than so many standard errors.
 _DOUBT = 5
 
+# The camp of the components that cannot be linked with each other. No node has this number.
+_DISTANT = -1
+
 _CACHED_SHINGLES = 500_000
 _TILE = ["meeting", "tile_row", "tile_column"]
 _MEMBER = ["is_seeker", "node", "component", "n_shingles", "registers", "bytes"]
@@ -117,14 +121,15 @@ def _components(nodes: DataFrame, texts: DataFrame, linking: Linking) -> DataFra
         sizes = banded.rows.groupBy("bucket").agg(
             F.min("node").alias("leader"), F.count("*").alias("size")
         )
-        with staged(sizes.filter(F.col("size") > 1).drop("size")) as shared:
+        with staged(sizes.filter(F.col("size") > 1)) as shared:
             members = staged(banded.rows.join(shared.rows, "bucket")).rows
     wanted = nodes.join(members.select("node").distinct(), "node")
     fetched = texts.join(wanted, KEY).dropDuplicates(KEY)
     with staged(fetched.select("node", "n_shingles", "registers", "bytes")) as suspects:
         links = _meet(*_followers(members), suspects.rows, linking)
-        members = staged(_with_component(members.drop("leader"), connected_nodes(links))).rows
-        members = _without_loners(members, suspects.rows, linking)
+        placed = _with_component(members.select("bucket", "node"), connected_nodes(links))
+        members = staged(placed).rows.withColumn("camp", F.col("component"))
+        members = _thin_crowds(members, suspects.rows, linking)
         more = _meet(*_outsiders(members, linking), suspects.rows, linking)
     return connected_nodes(links.union(more))
 
@@ -135,11 +140,14 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _followers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Leaders as seekers, and as their partners the nodes that share most buckets with them."""
+    """Leaders as seekers, and as their partners the nodes whose buckets point to them most."""
     followers = staged(
         members.filter(F.col("node") != F.col("leader"))
+        .repartition("node")
+        .groupBy("node", "leader")
+        .agg(F.sum(1 / F.col("size")).alias("affinity"))
         .groupBy("node")
-        .agg(F.mode("leader", deterministic=True).alias("meeting"))
+        .agg(F.max_by("leader", F.struct("affinity", "leader")).alias("meeting"))
     ).rows
     sizes = staged(
         followers.groupBy("meeting").agg(F.lit(1).alias("seekers"), F.count("*").alias("partners"))
@@ -149,10 +157,10 @@ def _followers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _contested_buckets(members: DataFrame) -> DataFrame:
-    """Buckets of several components: the `main` one, all `partners`, and the `seekers` outside."""
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    """Buckets of several camps: the `main` one, all `partners`, and the `seekers` outside."""
+    parts = members.groupBy("bucket", "camp").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"),
+        F.max_by("camp", F.struct("size", "camp")).alias("main"),
         F.sum("size").alias("partners"),
         (F.sum("size") - F.max("size")).alias("seekers"),
     )
@@ -163,14 +171,14 @@ def _outsiders(members: DataFrame, linking: Linking) -> tuple[DataFrame, DataFra
     """The seekers and the partners of the contested buckets.
 
     A large group fills a bucket in every band with much the same nodes. So the buckets of one
-    main component hold a single meeting together, wherever that puts fewer texts into tiles.
+    main camp hold a single meeting together, wherever that puts fewer texts into tiles.
     """
     rows, columns = _tile_counts(linking)
     cost = F.col("seekers") * columns + F.col("partners") * rows
-    is_seeker = F.col("component") != F.col("main")
+    is_seeker = F.col("camp") != F.col("main")
     buckets = staged(_contested_buckets(members)).rows
     present = staged(members.join(buckets, "bucket")).rows
-    pooled = staged(present.select("main", "node", "component").distinct()).rows
+    pooled = staged(present.select("main", "node", "component", "camp").distinct()).rows
     pools = staged(
         pooled.groupBy("main")
         .agg(F.count("*").alias("partners"), F.count_if(is_seeker).alias("seekers"))
@@ -189,11 +197,14 @@ def _tile_counts(linking: Linking) -> list[Column]:
     return [F.ceil(F.col(side) / linking.tile_size) for side in ("seekers", "partners")]
 
 
-def _without_loners(members: DataFrame, suspects: DataFrame, linking: Linking) -> DataFrame:
-    """Thin out the buckets that a common passage has filled with unrelated texts.
+def _thin_crowds(members: DataFrame, suspects: DataFrame, linking: Linking) -> DataFrame:
+    """Spare the tiles of buckets that a common passage or template has filled, losing no link.
 
-    A text that has too many shingles to itself, among all members of such buckets, cannot be
-    linked with any of them. So no link is lost, and the tiles do not grow with the square.
+    Of a text's n shingles, let s also occur in another component of such buckets. Its similarity
+    to any text there is at most s / n, so it leaves if that is too little. If the other text has
+    at least as many shingles to itself, the bound is s / (2n - s). Every link therefore has one
+    end that reaches this second bound, and the components that lie wholly in the crowds without
+    such a text form one camp.
     """
     crowded = staged(
         _contested_buckets(members).filter(F.col("seekers") > linking.tile_size).select("bucket"),
@@ -202,28 +213,50 @@ def _without_loners(members: DataFrame, suspects: DataFrame, linking: Linking) -
     if not crowded.measured["size"]:
         return members
 
+    marks = crowded.rows.withColumn("in_crowd", F.lit(True))
+    marked = members.drop("camp").join(marks, "bucket", "left").fillna(False, ["in_crowd"])
+    nodes = staged(
+        marked.groupBy("node", "component").agg(F.bool_or("in_crowd").alias("in_crowd"))
+    ).rows
+    counted = _shared_shingles(suspects.join(nodes.filter("in_crowd"), "node"), linking.width)
+    shared, size = F.col("shared"), F.col("n_shingles")
+    hopeful = staged(
+        counted.filter(100 * shared >= linking.percent * size).select(
+            "node", (100 * shared >= linking.percent * (2 * size - shared)).alias("is_close")
+        )
+    ).rows
+    may_link = F.bool_or(~F.col("in_crowd") | F.col("is_close"))
+    camps = staged(
+        nodes.join(hopeful, "node", "left")
+        .groupBy("component")
+        .agg(F.when(may_link, F.col("component")).otherwise(_DISTANT).alias("camp"))
+    ).rows
+    return staged(
+        marked.join(hopeful, "node", "left")
+        .filter(~F.col("in_crowd") | F.col("is_close").isNotNull())
+        .join(camps, "component")
+        .select(*members.columns)
+    ).rows
+
+
+def _shared_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """The nodes that have shingles in common with other components, and how many are `shared`."""
+    owner = ["node", "component", "n_shingles"]
+
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in blocks_of(batch["bytes"]):
-                text, hashes = hyperminhash.shingle_hashes(block, linking.width)
-                node = batch["node"][rows].take(text)
-                yield pa.record_batch({"node": node, "shingle": hashes.view(np.int64)})
-
-    crowd = staged(members.join(crowded.rows, "bucket")).rows
-    loners = (
-        suspects.join(crowd, "node", "left_semi")
-        .select("node", "bytes")
-        .mapInArrow(shingles, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        .filter(F.col("owners") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-        .join(suspects.select("node", "n_shingles"), "node")
-        .filter(100 * F.col("private") > (100 - linking.percent) * F.col("n_shingles"))
+                text, hashes = hyperminhash.shingle_hashes(block, width)
+                owners = batch.select(owner).take(rows.start + text)
+                yield owners.append_column("shingle", pa.array(hashes.view(np.int64)))
+
+    owned = texts.select(*owner, "bytes").mapInArrow(
+        shingles, "node long, component long, n_shingles long, shingle long"
     )
-    elsewhere = members.join(crowded.rows, "bucket", "left_anti")
-    return staged(elsewhere.unionByName(crowd.join(loners, "node", "left_anti"))).rows
+    is_common = (F.min("component") != F.max("component")).alias("is_common")
+    common = staged(owned.groupBy("shingle").agg(is_common).filter("is_common")).rows
+    in_common = owned.join(common, "shingle", "left_semi")
+    return in_common.groupBy(*owner).agg(F.count("*").alias("shared"))
 
 
 def _meet(

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from batledger.llm import hyperminhash
+from batledger.llm import hyperminhash, near_duplicates
 from batledger.llm.near_duplicates import Linking, drop_near_duplicates, near_duplicate_groups
 from tests.llm.texts import (
     assert_passes_columns_through,
@@ -104,6 +104,24 @@ def test_large_groups_and_a_common_passage_across_small_tiles(spark):
     assert counted(found, "*") == by_hand(rows)
 
 
+def test_texts_from_one_template_that_just_miss_each_other_do_not_meet(spark, monkeypatch):
+    meet, seekers = near_duplicates._meet, []
+
+    def counting(seeking, *rest):
+        seekers.append(seeking.select("node").distinct().count())
+        return meet(seeking, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_meet", counting)
+    template = run_of_words("form", 0, 154)
+    # With 150 shingles in common, two texts are linked if their own words add up to 50 at most.
+    own_words = [20, 30, 30, *[31] * 200]
+    texts = [f"{template} {run_of_words(f'own{i}x', 0, n)}" for i, n in enumerate(own_words)]
+    rows = numbered([*(f"{text} again" for text in texts[10::20]), *texts[::-1]])
+    found = near_duplicate_groups(documents(spark, rows), Linking(tile_size=8))
+    assert counted(found, "*") == by_hand(rows)
+    assert seekers[-1] < 10
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (3, text.upper()[:9] + text[9:])]
