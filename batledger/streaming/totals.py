@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batledger.functions.columns import all_present, or_zero, wide
 from batledger.functions.eras import decade
 from batledger.functions.rates import RATE_NAMES, RATE_OPERANDS, rate_parts, rates_of_parts
-from batledger.operators.keys import REVISION_ORDER, current_stints, old_and_new_versions, top_rows
+from batledger.operators.keys import REVISION_ORDER, current_stints, top_rows
 from batledger.schemas import DOUBLE, INSTANT, INT, LONG, SEASON_KEY, STINT_KEY, TEXT, layout
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
@@ -63,20 +63,27 @@ class SeasonTotals:
     def add_batch(self, batch_id: int, versions: DataFrame) -> DataFrame:
         """Move the totals by a batch of versions, and return the newest of each of its stints."""
         arrived = materialize(current_stints(versions))
-        known = self._stints.lookup(arrived).withColumn("was_known", F.lit(True))
-        rivals = known.unionByName(arrived, allowMissingColumns=True)
+        newer = self._newer(arrived)
         # The totals go first: once the stints are replaced, the differences are gone.
-        self.table.amend(self._added(self.table.lookup(arrived), self._changes(rivals), batch_id))
-        self._stints.amend(current_stints(rivals))
+        self.table.amend(self._added(self.table.lookup(newer), self._changes(newer), batch_id))
+        self._stints.amend(newer)
         return arrived
 
-    def _changes(self, rivals: DataFrame) -> DataFrame:
-        stints = old_and_new_versions(rivals, F.struct(*self._amounts), F.col("was_known"))
-        differences = (
-            F.sum(F.col("new")[name] - or_zero(F.col("old")[name])).alias(name)
-            for name in self._amounts
+    def _newer(self, arrived: DataFrame) -> DataFrame:
+        """The versions that are new or replace a stored one, each with that one as `old`."""
+        if self._stints.is_empty():
+            return arrived.withColumn("old", F.when(F.lit(False), F.struct(*self._amounts)))
+        stored = self._stints.lookup(arrived).select(
+            *STINT_KEY,
+            F.struct(*REVISION_ORDER).alias("revision"),
+            F.struct(*self._amounts).alias("old"),
         )
-        return stints.groupBy(*SEASON_KEY).agg(F.struct(*differences).alias("change"))
+        is_newer = F.col("old").isNull() | (F.struct(*REVISION_ORDER) > F.col("revision"))
+        return materialize(arrived.join(stored, STINT_KEY, "left").filter(is_newer))
+
+    def _changes(self, newer: DataFrame) -> DataFrame:
+        differences = (f"sum({name} - coalesce(old.{name}, 0)) AS {name}" for name in self._amounts)
+        return newer.groupBy(*SEASON_KEY).agg(F.struct(*map(F.expr, differences)).alias("change"))
 
     def _added(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
         is_due = ~F.col("last_batch").eqNullSafe(batch_id)

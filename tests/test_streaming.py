@@ -145,6 +145,15 @@ def test_a_stop_between_the_totals_and_the_stints_adds_nothing_twice(spark, ware
     assert tuples(sums.table.scan(), "hr") == [(10,)]
 
 
+def test_late_and_resent_versions_write_no_row(spark, warehouse):
+    sums = totals.SeasonTotals(warehouse, "sums", {"hr": F.col("hr")}, {})
+    for batch, revision in enumerate([3, 2, 3]):
+        sums.add_batch(batch, home_run_versions(spark, sums, revision))
+    assert tuples(sums.table.scan(), "hr") == [(15,)]
+    files = local_path(warehouse.state).rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 5 + 1
+
+
 def test_many_values_for_one_cell_in_a_day_are_paired_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiling, "TILE_ROWS", 25)
     cell = {"playerid": "a", "yearid": 2000, "stat": "hr"}
