@@ -58,6 +58,20 @@ class Location:
         folder.make_folder()
         return folder
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder, replacing nothing.
+
+        Object stores move a folder file by file, so a stop can leave it in both places. Moving
+        it again then adds what the target still lacks.
+        """
+        system, path = self._handles
+        if not target.exists():
+            if not system.rename(path, target._handles[1]):
+                raise OSError(f"Could not move {self.path} to {target.path}.")
+        elif system.getFileStatus(path).isDirectory():
+            for name in list(self.names()):
+                (self / name).move_to(target / name)
+
     def read_parquet(self, schema: StructType) -> DataFrame:
         """Read the Parquet files below this folder."""
         return self.spark.read.schema(schema).parquet(self.path)

@@ -1,9 +1,11 @@
 """Catalog tables in Parquet that hold one row per key.
 
-Parquet has no MERGE, so a change rewrites the partitions it touches. The new content is staged
-in full beside the table and marked ready before any of the table is overwritten. If the job stops
-before the mark, the table is untouched; if it stops after, the next writer finishes the
-overwrite from the staged copy. Either way no row is lost or doubled.
+Parquet has no MERGE, so a change rewrites the partitions it touches. The new content is written
+once, beside the table and in its layout, and marked ready. Then the old partitions are moved aside
+and the new ones take their place. If the job stops before the mark, the table is untouched; if it
+stops after, the next writer finishes the moves. Either way no row is lost or doubled.
+
+Replaced partitions are kept and never read again. When they expire is up to the storage's owner.
 
 Frequent small changes would pay for whole partitions each time. They are `amend`ments instead:
 only the touched rows are written, beside the table, and `scan` lays them over it. They are folded
@@ -16,6 +18,7 @@ writer from a busy one; a scan is refused until the overwrite is finished.
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,9 +35,11 @@ from batledger.sources.locations import Location
 FOLD_AFTER = 16
 
 # The folders that lie beside the tables of one root.
-STAGING, AMENDMENTS = "staging", "amendments"
+STAGING, AMENDMENTS, REPLACED = "staging", "amendments", "replaced"
 
+_CONTENT = "content"
 _READY = "_READY"
+_CLEARED = "_CLEARED"
 _REPLAYED = "_REPLAYED"
 
 
@@ -71,6 +76,7 @@ class KeyedTable:
         self.location = root / spec.name
         self._staging = root / STAGING / spec.name
         self._amendments = root / AMENDMENTS / spec.name
+        self._replaced = root / REPLACED / spec.name
 
     def register(self) -> None:
         """Add the table to the catalog if it is missing, keeping the rows of earlier sessions."""
@@ -95,13 +101,13 @@ class KeyedTable:
         self.register()
         self.recover()
         self._close_amendments()
-        self._overwrite(no_rows(self.spark, self.spec.schema), "static")
+        self._set_aside(set(self.location.names()))
         self.unregister()
 
     def recover(self) -> None:
         """Finish an overwrite that an earlier run staged but did not complete."""
         for staged in self._unfinished():
-            self._overwrite(staged.read_parquet(self.spec.schema))
+            self._overwrite(staged)
             (staged / _REPLAYED).touch()
 
     def scan(self) -> DataFrame:
@@ -118,7 +124,8 @@ class KeyedTable:
 
     def is_empty(self) -> bool:
         """Tell, without reading it, whether nothing has been written to the table."""
-        return not any(self.location.names()) and not self._open_amendments().entries()
+        has_files = any(self.location.names())
+        return not (has_files or self._open_amendments().entries() or self._unfinished())
 
     def scan_partitions(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which `changes` has rows; no others are read."""
@@ -132,10 +139,10 @@ class KeyedTable:
         return changes.agg(F.collect_set(self.spec.partition_by)).first()[0]
 
     def fill(self, rows: DataFrame) -> None:
-        """Copy already keyed rows into the empty table. With nothing to lose, nothing is staged."""
+        """Copy already keyed rows into the empty table."""
         if not self.is_empty():
             raise ValueError(f"{self.name} is not empty.")
-        self._overwrite(self.clustered(rows))
+        self._publish(self.clustered(rows))
 
     def upsert_rows(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
         """Add or replace whole rows; columns that `rows` lacks become null.
@@ -223,12 +230,13 @@ class KeyedTable:
     def _publish(self, rows: DataFrame) -> None:
         staged = self._staging.new_subfolder("rows")
         try:
-            conform(rows, self.spec.schema).write.mode("append").parquet(staged.path)
+            writer = conform(rows, self.spec.schema).write
+            writer.parquet((staged / _CONTENT).path, partitionBy=self.spec.partition_by)
         except Exception:
             staged.remove()
             raise
         (staged / _READY).touch()
-        self._overwrite(staged.read_parquet(self.spec.schema))
+        self._overwrite(staged)
         staged.remove(first=_READY)
 
     def _unfinished(self) -> list[Location]:
@@ -236,13 +244,29 @@ class KeyedTable:
         ready = (copy for copy in copies if (copy / _READY).exists())
         return [copy for copy in ready if not (copy / _REPLAYED).exists()]
 
-    def _overwrite(self, rows: DataFrame, partitions: str = "dynamic") -> None:
-        writer = conform(rows, self.spec.schema).write.mode("overwrite")
-        if self.spec.partition_by:
-            writer = writer.partitionBy(self.spec.partition_by)
-        writer.option("partitionOverwriteMode", partitions).parquet(self.location.path)
+    def _overwrite(self, staged: Location) -> None:
+        content = staged / _CONTENT
+        # The mark keeps a repeated attempt from taking new partitions for old ones.
+        if not (staged / _CLEARED).exists():
+            stored = set(self.location.names())
+            self._set_aside(stored & set(content.names()) if self.spec.partition_by else stored)
+            (staged / _CLEARED).touch()
+        # A reader may create the table's folder at any moment, so none is renamed to its place.
+        self.location.make_folder()
+        content.move_to(self.location)
         self._refresh()
 
+    def _set_aside(self, names: set[str]) -> None:
+        if not names:
+            return
+        folder = self._replaced.new_subfolder(f"{datetime.now(UTC):%Y%m%dT%H%M%S}") / _CONTENT
+        if names == set(self.location.names()):
+            self.location.move_to(folder)
+        else:
+            folder.make_folder()
+            for name in names:
+                (self.location / name).move_to(folder / name)
+
     def _refresh(self) -> None:
         if self.spec.partition_by:
             self.spark.catalog.recoverPartitions(self.name)

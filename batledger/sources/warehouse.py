@@ -13,6 +13,7 @@ from batledger.sources.locations import Location
 from batledger.sources.scratch import scratch_folder
 from batledger.sources.tables import (
     AMENDMENTS,
+    REPLACED,
     STAGING,
     KeyedTable,
     TableSpec,
@@ -79,7 +80,7 @@ class Warehouse:
     def reset(self) -> "Warehouse":
         """Drop both tables with their rows, create them again, and begin a new `state`."""
         self._ensure_namespace()
-        for name in set((self.state / "tables").names()) - {STAGING, AMENDMENTS}:
+        for name in set((self.state / "tables").names()) - {STAGING, AMENDMENTS, REPLACED}:
             self.spark.sql(f"DROP TABLE IF EXISTS {identifier(self.namespace)}.{identifier(name)}")
         (self._generations / str((self._generations.last_number() or 0) + 1)).make_folder()
         self.seasons.drop()

@@ -12,6 +12,7 @@ from batledger.operators.shaping import filter_early_era, filter_modern_era, pro
 from batledger.operators.upsert import upsert_columns
 from batledger.schemas import BATTING, DOUBLE, INT, TEXT, layout
 from batledger.sources import tables
+from batledger.sources.locations import Location
 from batledger.sources.scratch import scratch_folder, scratch_scope
 from batledger.sources.tables import KeyedTable
 from batledger.sources.warehouse import Warehouse
@@ -114,6 +115,46 @@ def test_stop_that_loses_a_partition_is_repaired_by_the_next_session(spark, ware
     assert content(repaired) == STORED
 
 
+def data_files(folder):
+    return {path.name: path.read_bytes() for path in folder.rglob("*.parquet")}
+
+
+def test_staged_files_become_the_table_and_the_replaced_ones_are_kept(warehouse, table):
+    root, folder = local_path(warehouse.location), local_path(table.location)
+    before = data_files(folder)
+    with stopping(KeyedTable, "_overwrite"):
+        write_rates(table)
+    staged = data_files(root / tables.STAGING)
+    table.recover()
+    assert data_files(folder) == staged != before
+    assert data_files(root / tables.REPLACED) == before
+    warehouse.reset()
+    assert data_files(root / tables.REPLACED) == before | staged
+
+
+@pytest.mark.parametrize("years", [(2000, 2020), (1950, 2000)])
+@pytest.mark.parametrize("after", [False, True])
+def test_stop_at_any_move_is_repaired(spark, warehouse, years, after):
+    added = [("c", year, None, 0.5) for year in years]
+    for move in range(1, 5):
+        table = warehouse.reset().seasons
+        table.fill(seasons(spark, *STORED))
+        with stopping(Location, "move_to", call=move, after=after):
+            table.upsert_columns(patch(spark, *(("c", year, 0.5) for year in years)))
+        assert not table.is_empty()
+        assert content(warehouse.ensure().seasons) == STORED + added
+
+
+def test_half_moved_folder_is_completed(spark, tmp_path):
+    for name in ("new/a/1", "new/a/2", "new/b/3", "table/a/0", "table/a/1"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name[-1])
+    root = Location(spark, str(tmp_path))
+    (root / "new").move_to(root / "table")
+    moved = {path.parent.name + path.read_text() for path in tmp_path.glob("table/*/*")}
+    assert moved == {"a0", "a1", "a2", "b3"}
+
+
 def test_reset_leaves_nothing_even_after_a_stop(spark, warehouse, table):
     with stopping(KeyedTable, "_overwrite"):
         table.upsert_columns(patch(spark, ("a", 2000, 0.5)))
