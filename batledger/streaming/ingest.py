@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batledger.functions.rates import RATE_NAMES, row_rates
 from batledger.schemas import BATTING, INT, LONG, SEASON_KEY, TEXT, layout
-from batledger.sources.csv_records import BATTING_CSV, accepted, parse_lines, rejected
+from batledger.sources.csv_records import BATTING_CSV, accepted, parse_lines, rejected_lines
 from batledger.sources.datasets import Datasets
 from batledger.sources.warehouse import Warehouse
 from batledger.streaming.runtime import await_all, latest_so_far, replay, start
@@ -33,10 +33,11 @@ def follow_batting_lines(
         rated = changed.select(*BATTING.names).withColumns(row_rates())
         warehouse.seasons.amend(rated)
 
+    rejects = rejected_lines(lines, BATTING_CSV)
     quarantine = warehouse.quarantine("streamed_batting_lines")
     return [
         start(warehouse, "batting_load", winners, store, interval),
-        start(warehouse, "batting_rejects", rejected(parsed), quarantine.write, interval),
+        start(warehouse, "batting_rejects", rejects, quarantine.write, interval),
     ]
 
 
