@@ -78,11 +78,15 @@ def _rate_writes() -> Iterator[tuple[str, Column, Column]]:
 
 def _effect(stored: DataFrame, patch: DataFrame, column: str) -> DataFrame:
     old, new, written = F.col("old"), F.col("new"), F.col("written")
-    before = stored.select(*SEASON_KEY, F.col(column).alias("old"))
+    before = stored.select(*SEASON_KEY, F.col(column).alias("old")).filter(old.isNotNull())
     after = patch.toDF(*SEASON_KEY, "new").withColumn("written", F.lit(True))
+    cells = before.join(after, SEASON_KEY, "full")
+    # An empty cell counts like a missing row. Where all are empty, the join falls away.
+    if before.isEmpty():
+        # The mean's last digit depends on the order of the sum, so that stays as the join has it.
+        cells = after.withColumn("old", F.lit(None).cast(DOUBLE)).sortWithinPartitions(*SEASON_KEY)
     return (
-        before.join(after, SEASON_KEY, "full")
-        .groupBy("yearid")
+        cells.groupBy("yearid")
         .agg(
             F.lit(column).alias("column_name"),
             F.count(written).alias("cells"),

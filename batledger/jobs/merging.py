@@ -56,7 +56,6 @@ def _merge_and_log(
 ) -> DataFrame:
     """Read only the partitions that the rows name, and write only those in which a row differs."""
     key, log = table.spec.key, warehouse.journal(f"{table.spec.name}_merges")
-    merge = upsert.upsert_columns if keep_other_columns else upsert.upsert_rows
     table.recover()
     with (
         snapshot(rows) as new,
@@ -64,7 +63,12 @@ def _merge_and_log(
         log.logging_ahead(load_id, judged.rows.select(*key, *_OUTCOME)) as outcomes,
     ):
         changes = judged.rows.filter(F.col("outcome") != "unchanged").select(*rows.columns)
-        table.merge(changes, lambda stored: merge(stored, changes, key))
+        if keep_other_columns:
+            table.merge_in_ranges(
+                changes, lambda stored, ranges: upsert.upsert_columns(stored, changes, key, ranges)
+            )
+        else:
+            table.merge(changes, lambda stored: upsert.upsert_rows(stored, changes, key))
     return outcomes
 
 
@@ -75,7 +79,9 @@ def patch_cells(warehouse: Warehouse, patches: DataFrame, load_id: str = DEFAULT
     """
     warehouse.quarantine("patches").write(load_id, invalid_patches(patches))
     with snapshot(winning_patches(patches)) as winners:
-        warehouse.seasons.merge(winners.rows, lambda stored: apply_patches(stored, winners.rows))
+        warehouse.seasons.merge_in_ranges(
+            winners.rows, lambda stored, ranges: apply_patches(stored, winners.rows, ranges)
+        )
 
 
 def stale_rates(seasons: DataFrame) -> DataFrame:

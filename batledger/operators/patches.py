@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batledger.functions.columns import all_present
 from batledger.functions.rates import row_rates
 from batledger.operators.keys import latest
-from batledger.operators.upsert import upsert_cells
+from batledger.operators.upsert import KeyRanges, upsert_cells
 from batledger.schemas import CELL_KEY, COUNTS, SEASON_KEY
 
 # Among the patches of one cell, the greatest in these columns wins, whenever it arrives.
@@ -33,9 +33,11 @@ def winning_patches(patches: DataFrame) -> DataFrame:
     return latest(valid_patches(patches), CELL_KEY, WRITE_ORDER)
 
 
-def apply_patches(seasons: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_patches(
+    seasons: DataFrame, winners: DataFrame, ranges: KeyRanges | None = None
+) -> DataFrame:
     """All seasons with the winning patches applied, plus a row for each newly named season."""
-    return upsert_cells(seasons, winners, SEASON_KEY, COUNTS)
+    return upsert_cells(seasons, winners, SEASON_KEY, COUNTS, ranges=ranges)
 
 
 def apply_patches_and_rates(seasons: DataFrame, winners: DataFrame) -> DataFrame:

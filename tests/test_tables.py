@@ -16,7 +16,7 @@ from batledger.sources.locations import Location
 from batledger.sources.scratch import scratch_folder, scratch_scope
 from batledger.sources.tables import KeyedTable
 from batledger.sources.warehouse import Warehouse
-from tests.support import frame, local_path, plan_of, stopping, tuples
+from tests.support import frame, local_path, plan_of, session_settings, stopping, tuples
 
 SLUGGING_PATCH = layout((TEXT, "playerid"), (INT, "yearid"), (DOUBLE, "slg"))
 STORED = [("a", 1950, 1, None), ("a", 2000, 3, None), ("b", 2000, 5, None)]
@@ -58,6 +58,20 @@ def test_column_patch_sets_adds_and_clears(spark, table):
     assert content(table) == [STORED[0], ("a", 2000, 3, 0.5), STORED[2], ("c", 2020, None, 0.1)]
 
 
+def test_column_patch_too_large_to_broadcast_takes_one_shuffle(spark, table, monkeypatch):
+    publish, plans = table._publish, []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        publish(rows)
+
+    monkeypatch.setattr(table, "_publish", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.upsert_columns(patch(spark, ("a", 2000, 0.5), ("c", 2020, 0.1)))
+    assert content(table) == [STORED[0], ("a", 2000, 3, 0.5), STORED[2], ("c", 2020, None, 0.1)]
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_untouched_partitions_keep_their_files(spark, table):
     folder = local_path(table.location) / "yearid=1950"
     files = sorted(folder.iterdir())

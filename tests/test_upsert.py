@@ -4,7 +4,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from batledger.operators.keys import latest
-from batledger.operators.upsert import classify_rows, upsert_cells, upsert_columns, upsert_rows
+from batledger.operators.upsert import (
+    KeyRanges,
+    classify_rows,
+    upsert_cells,
+    upsert_columns,
+    upsert_rows,
+)
 from batledger.schemas import INT, TEXT, layout
 from tests.support import frame, plan_of, tuples
 
@@ -55,6 +61,15 @@ def test_cells_touch_nothing_else(spark, stored, cells):
     assert tuples(merged) == table_rows(wanted)
 
 
+def test_merge_in_ranges_equals_the_join_on_null_and_repeated_keys(spark):
+    stored = table_frame(spark, {"a": (1, 1), "b": (2, 2), "c": (None, None), None: (3, 3)})
+    stored = stored.union(table_frame(spark, {"a": (4, 4), "c": (5, 5)}))
+    cells = {"a": 7, "b": None, "d": 8, None: 9}
+    patch = frame(spark, PATCH, [{"key": key, "x": x} for key, x in cells.items()])
+    merged = upsert_columns(stored, patch, ["key"], KeyRanges(["key"], 3))
+    assert tuples(merged) == tuples(upsert_columns(stored, patch, ["key"]))
+
+
 def test_classification_treats_null_as_a_value(spark):
     stored = table_frame(spark, {"same": (None, 1), "one": (1, None), "both": (1, 1)})
     rows = {"same": (None, 1), "one": (1, 0), "both": (None, 2), "new": (None, None)}
