@@ -1,15 +1,16 @@
 """Seasons whose counts are unlikely for that player, age and era: probable recording errors."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import credence, or_zero, usual_top
+from batledger.functions.columns import all_present, credence, or_zero, usual_top
 from batledger.functions.people import season_age
-from batledger.operators.keys import latest
+from batledger.operators.sizing import spread_by_key
 from batledger.plans.quality.rules import count_rules
-from batledger.schemas import COUNTS, SEASON_KEY
+from batledger.schemas import COUNTS, PLAYER_KEY, SEASON_KEY
 from batledger.sources.datasets import Datasets
 from batledger.sources.scratch import materialize
 
@@ -19,8 +20,8 @@ PRIOR_EVENTS = 4
 # Sound seasons rarely stray by this many standard deviations in any count.
 SUSPECT_SCORE = 4.5
 
-# Each count is compared among seasons with at-bats, or among those without.
-_KIND = ["stat", "batted"]
+# So many seasons are sorted into careers by one task, in a few hundred MB.
+SEASONS_PER_TASK = 400_000
 
 
 def score_seasons(seasons: DataFrame, people: DataFrame) -> DataFrame:
@@ -46,21 +47,19 @@ def score_seasons(seasons: DataFrame, people: DataFrame) -> DataFrame:
     factors = []
 
     def expecting(some: DataFrame) -> DataFrame:
-        return reduce(_scaled, factors, _cells(some, tops))
+        return reduce(_scaled, factors, _with_exposure(some, tops))
 
     for group in (F.lit(0), "yearid", "age"):
         factors.append(_factors(expecting(rows), group))
-    # Whole seasons are shuffled once, before they are spread into their cells.
-    cells = materialize(_with_deviation(expecting(rows.repartition("playerid"))))
-
-    # Talent drifts from year to year, so each count's real scatter is measured, not assumed.
-    variance = F.try_divide(F.sum(F.col("weight") * F.col("deviation") ** 2), F.sum("weight"))
-    scatter = materialize(cells.groupBy(*_KIND).agg(variance.alias("variance")))
-    score = F.abs("deviation") / F.sqrt(F.greatest("variance", F.lit(0.5)))
-    scored = cells.join(scatter, _KIND).withColumn("score", score)
+    # The deviations are several times the size of the counts: cheaper to compute twice than keep.
+    careers = spread_by_key(rows, PLAYER_KEY, rows.count(), SEASONS_PER_TASK)
+    deviations = _with_deviation(expecting(careers))
     return (
-        rows.join(latest(scored, SEASON_KEY, ["score", "stat"]), SEASON_KEY, "left")
-        .select(*SEASON_KEY, "score", "stat", "observed", "expected", "broken_rules")
+        deviations.join(_scatter(deviations), "batted")
+        .select(*SEASON_KEY, _most_surprising().alias("top"), "broken_rules")
+        .withColumn("top", F.max("top").over(Window.partitionBy(*SEASON_KEY)))
+        .withColumn("top", F.when(all_present(SEASON_KEY), F.col("top")))
+        .select(*SEASON_KEY, "top.*", "broken_rules")
         .fillna(0.0, ["score"])
         .withColumn(
             "is_suspect", F.col("broken_rules").isNotNull() | (F.col("score") >= SUSPECT_SCORE)
@@ -68,55 +67,100 @@ def score_seasons(seasons: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _cells(seasons: DataFrame, tops: Row) -> DataFrame:
-    """One row per known count, with its exposure as `expected` and its `weight` as evidence."""
+def _per_count(figure: str, value: Callable[[str], Column]) -> dict[str, Column]:
+    """A column `<figure>_<count>` for each count, so that a season stays one row throughout."""
+    return {f"{figure}_{name}": value(name) for name in COUNTS}
+
+
+def _with_exposure(seasons: DataFrame, tops: Row) -> DataFrame:
+    """Add each known count's exposure as its expectation, and the season's `weight` as evidence."""
+    # Each count is compared among seasons with at-bats, or among those without.
     batted = or_zero("ab") > 0
     games = F.greatest("games", F.lit(1))
 
-    def cell(name: str) -> Column:
+    def exposure(name: str) -> Column:
         without_at_bats = 1 if name == "games" else games
-        exposure = games if name == "ab" else F.when(batted, F.col("ab")).otherwise(without_at_bats)
-        return F.struct(
-            F.lit(name).alias("stat"), F.col(name).alias("observed"), exposure.alias("expected")
-        )
+        chances = games if name == "ab" else F.when(batted, F.col("ab")).otherwise(without_at_bats)
+        return F.when(F.isnotnull(name), chances)
 
     trust = F.least(*(credence(name, F.lit(tops[name])) for name in COUNTS))
     weight = F.when(F.isnull("broken_rules"), trust).otherwise(0)
-    return (
-        seasons.withColumns({"batted": batted, "weight": weight})
-        .select(*SEASON_KEY, "age", "batted", "weight", F.inline(F.array(*map(cell, COUNTS))))
-        .filter(F.col("observed").isNotNull())
-    )
+    expected = _per_count("expected", exposure)
+    return seasons.withColumns({"batted": batted, "weight": weight, **expected})
 
 
-def _evidence() -> tuple[Column, Column]:
-    """What a cell adds to the observed and to the so far expected events."""
-    return F.col("weight") * F.col("observed"), F.col("weight") * F.col("expected")
+def _evidence(name: str) -> tuple[Column, Column]:
+    """What a season adds to a count's observed and to its so far expected events."""
+    return F.col("weight") * F.col(name), F.col("weight") * F.col(f"expected_{name}")
 
 
-def _factors(cells: DataFrame, group: Column | str) -> tuple[Column, DataFrame]:
+def _factors(seasons: DataFrame, group: Column | str) -> tuple[Column, DataFrame]:
     """A key, in which an unknown age is a value too, and what makes each key's expectations fit."""
-    key = F.struct(*_KIND, group)
-    observed, expected = (F.sum(part) + PRIOR_EVENTS for part in _evidence())
-    factors = cells.groupBy(key.alias("key")).agg((observed / expected).alias("factor"))
-    return key, materialize(factors)
 
+    def factor(name: str) -> Column:
+        observed, expected = (F.sum(part) + PRIOR_EVENTS for part in _evidence(name))
+        return (observed / expected).alias(name)
 
-def _scaled(cells: DataFrame, keyed_factors: tuple[Column, DataFrame]) -> DataFrame:
+    key, fitted = F.struct("batted", group), F.struct(*map(factor, COUNTS))
+    return key, materialize(seasons.groupBy(key.alias("key")).agg(fitted.alias("factor")))
+
+
+def _scaled(seasons: DataFrame, keyed_factors: tuple[Column, DataFrame]) -> DataFrame:
     key, factors = keyed_factors
-    joined = cells.join(factors, key == F.col("key"))
-    return joined.withColumn("expected", F.col("expected") * F.col("factor")).drop("key", "factor")
+    scaled = _per_count("expected", lambda name: F.col(f"expected_{name}") * F.col("factor")[name])
+    return seasons.join(factors, key == F.col("key")).withColumns(scaled).drop("key", "factor")
 
 
-def _with_deviation(cells: DataFrame) -> DataFrame:
+def _with_deviation(seasons: DataFrame) -> DataFrame:
     """Scale the expectations by the player's other seasons, and measure each count against its."""
-    career = Window.partitionBy("playerid", *_KIND)
-    seen, foreseen = (F.sum(part).over(career) - part + PRIOR_EVENTS for part in _evidence())
-    expected = F.col("expected") * seen / foreseen
-    # Anscombe's transform gives a Poisson count variance 1; doubt about the player adds more.
-    distance = 2 * (F.sqrt(F.abs(F.col("observed") + 0.375)) - F.sqrt(expected + 0.375))
-    deviation = distance / F.sqrt(1 + expected / seen)
-    return cells.withColumns({"expected": expected, "deviation": deviation}).drop("age")
+    career = Window.partitionBy("playerid", "batted")
+    others = {
+        f"{figure}_{name}": F.sum(part).over(career) - part + PRIOR_EVENTS
+        for name in COUNTS
+        for figure, part in zip(("seen", "foreseen"), _evidence(name))
+    }
+
+    def expectation(name: str) -> Column:
+        return F.col(f"expected_{name}") * F.col(f"seen_{name}") / F.col(f"foreseen_{name}")
+
+    def deviation(name: str) -> Column:
+        expected = F.col(f"expected_{name}")
+        # Anscombe's transform gives a Poisson count variance 1; doubt about the player adds more.
+        distance = 2 * (F.sqrt(F.abs(F.col(name) + 0.375)) - F.sqrt(expected + 0.375))
+        return distance / F.sqrt(1 + expected / F.col(f"seen_{name}"))
+
+    return (
+        seasons.withColumns(others)
+        .withColumns(_per_count("expected", expectation))
+        .withColumns(_per_count("deviation", deviation))
+    )
+
+
+def _scatter(seasons: DataFrame) -> DataFrame:
+    """Talent drifts from year to year, so each count's real scatter is measured, not assumed."""
+
+    def variance(name: str) -> Column:
+        weight = F.when(F.isnotnull(name), F.col("weight"))
+        squares = F.sum(weight * F.col(f"deviation_{name}") ** 2)
+        return F.try_divide(squares, F.sum(weight)).alias(f"variance_{name}")
+
+    return materialize(seasons.groupBy("batted").agg(*map(variance, COUNTS)))
+
+
+def _most_surprising() -> Column:
+    """The known count with the highest score; of equal ones, the last by name."""
+
+    def scored(name: str) -> Column:
+        spread = F.sqrt(F.greatest(f"variance_{name}", F.lit(0.5)))
+        cell = F.struct(
+            (F.abs(f"deviation_{name}") / spread).alias("score"),
+            F.lit(name).alias("stat"),
+            F.col(name).alias("observed"),
+            F.col(f"expected_{name}").alias("expected"),
+        )
+        return F.when(F.isnotnull(name), cell)
+
+    return F.greatest(*map(scored, COUNTS))
 
 
 def suspect_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,6 +241,26 @@ def test_predictions_cover_awkward_seasons(spark, awkward_dir):
     assert len(scores) == len(seasons) and all(0 <= score < math.inf for (score,) in scores)
 
 
+def test_scoring_keeps_no_table_with_more_rows_than_seasons(spark, monkeypatch):
+    materialize, sizes = anomalies.materialize, []
+
+    def counting(rows):
+        kept = materialize(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(anomalies, "materialize", counting)
+    usual = {"games": 150, "ab": 500, "hits": 140, "sb": 10}
+    rows = [{"playerid": f"p{n // 4}", "yearid": 2000 + n % 4, **usual} for n in range(200)]
+    # A recording error, made up for the test.
+    rows[0]["sb"] = 100
+    people = frame(spark, layout((TEXT, "playerid"), (INT, "birthyear birthmonth")), [])
+    scores = anomalies.score_seasons(frame(spark, BATTING, rows), people)
+    suspects = tuples(scores.filter("is_suspect"), *SEASON_KEY, "stat", "observed")
+    assert suspects == [("p0", 2000, "sb", 100)]
+    assert max(sizes) == len(rows)
+
+
 def least_cost(points, k):
     random, costs = np.random.default_rng(11), []
     for attempt in range(60):
