@@ -4,6 +4,9 @@ Work that stays within a player needs a single shuffle once each player's rows a
 however many steps it has. That would also put a placeholder id with a third of all rows into one
 task. So the hot keys are found first, and only they take the route on which every step aggregates
 and shuffles by its own, finer key.
+
+All steps of the ordinary route hold their rows in the same task at once. Its tasks are therefore
+counted from the rows, not taken from the session's settings or the shuffle's compressed size.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batledger.operators.keys import current_stints
+from batledger.operators.sizing import spread_by_key
 from batledger.schemas import PLAYER_KEY
 
 # Keys with more rows than about this many are hot.
@@ -20,6 +24,9 @@ HOT_KEY_ROWS = 30_000
 # With more hot keys than this, all keys are treated as hot instead of being listed.
 MOST_HOT_KEYS = 1000
 
+# About so many rows of ordinary keys are sorted and summed by one task, in a few hundred MB.
+ROWS_PER_TASK = 250_000
+
 _SAMPLED_PER_HOT_KEY = 100
 
 
@@ -32,13 +39,13 @@ def split_by_heat(
     estimate picks each key's route and has no bearing on the result.
     """
     fingerprint = F.xxhash64(*key)
-    hot = _frequent_values(rows, fingerprint)
+    hot, other_rows = _frequent_values(rows, fingerprint)
     if len(hot) > MOST_HOT_KEYS:
         return transform(rows, True)
     if not hot:
-        return transform(rows.repartition(*key), False)
+        return transform(spread_by_key(rows, key, other_rows, ROWS_PER_TASK), False)
     is_hot = fingerprint.isin(hot)
-    ordinary = transform(rows.filter(~is_hot).repartition(*key), False)
+    ordinary = transform(spread_by_key(rows.filter(~is_hot), key, other_rows, ROWS_PER_TASK), False)
     return ordinary.unionByName(transform(rows.filter(is_hot), True))
 
 
@@ -47,8 +54,11 @@ def per_player(records: DataFrame, summarize: Callable[[DataFrame], DataFrame])
     return split_by_heat(records, PLAYER_KEY, lambda part, _: summarize(current_stints(part)))
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+def _frequent_values(rows: DataFrame, value: Column) -> tuple[list[int], int]:
+    """The hot values of a column without nulls, and about how many rows have other values."""
     share = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(value.alias("value")).sample(share, seed=0).groupBy("value").count()
+    counts = rows.select(value.alias("value")).sample(share, seed=0).rollup("value").count()
     frequent = counts.filter(F.col("count") > share * HOT_KEY_ROWS).orderBy("value")
-    return [row.value for row in frequent.take(MOST_HOT_KEYS + 1)]
+    sampled = dict(frequent.take(MOST_HOT_KEYS + 2))
+    total = sampled.pop(None, 0)
+    return list(sampled), round((total - sum(sampled.values())) / share)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from batledger.catalog import QUERIES
 from batledger.operators import hot_keys
+from batledger.operators.shaping import conform
+from batledger.plans.totals.players import season_lines
+from batledger.schemas import STINT_RECORD
 from tests.support import assert_matches_sql, plan_of, session_settings, tuples
 
 PER_PLAYER = ["true_season_totals", "career_to_date", "peak_five_seasons", "stint_collapse_loss"]
@@ -45,3 +48,21 @@ def test_key_with_a_third_of_the_rows_is_hot_even_if_null(spark, monkeypatch, mo
         rows, ["key"], lambda part, is_hot: part.withColumn("hot", F.lit(is_hot))
     )
     assert tuples(routed.groupBy("hot").count()) == wanted
+
+
+def stints_of(spark, players, unidentified):
+    """One stint for each of so many players, and further ones under a single placeholder id."""
+    rows = spark.range(players + unidentified).selectExpr(
+        f"if(id < {players}, string(id), 'unknown') AS playerid",
+        *("2000 AS yearid", "int(id) AS stint", "'T' AS teamid", "4 AS ab", "1 AS hits"),
+    )
+    return conform(rows, STINT_RECORD)
+
+
+@pytest.mark.parametrize("players, unidentified", [(60_000, 0), (120_000, 60_000)])
+def test_more_players_take_more_tasks_not_larger_ones(spark, monkeypatch, players, unidentified):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 2000, raising=False)
+    lines = hot_keys.per_player(stints_of(spark, players, unidentified), season_lines)
+    tasks = tuples(lines.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("ab")))
+    assert sum(at_bats for _, _, at_bats in tasks) == 4 * (players + unidentified)
+    assert max(seasons for _, seasons, _ in tasks) < 3000
