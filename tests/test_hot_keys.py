@@ -1,5 +1,6 @@
 """Hot keys take another route, and results stay the same."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,8 +10,9 @@ from batledger.catalog import QUERIES
 from batledger.operators import hot_keys
 from batledger.operators.shaping import conform
 from batledger.plans.totals.players import season_lines
-from batledger.schemas import STINT_RECORD
-from tests.support import assert_matches_sql, plan_of, session_settings, tuples
+from batledger.plans.totals.teams import team_lines
+from batledger.schemas import FRANCHISE, STINT_RECORD, TEAM_SEASON
+from tests.support import assert_matches_sql, frame, plan_of, session_settings, tuples
 
 PER_PLAYER = ["true_season_totals", "career_to_date", "peak_five_seasons", "stint_collapse_loss"]
 BUILT_ON_PLAYERS = ["career_totals", "league_rates_rollup", "season_leaders", "team_season_batting"]
@@ -66,3 +68,12 @@ def test_more_players_take_more_tasks_not_larger_ones(spark, monkeypatch, player
     tasks = tuples(lines.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("ab")))
     assert sum(at_bats for _, _, at_bats in tasks) == 4 * (players + unidentified)
     assert max(seasons for _, seasons, _ in tasks) < 3000
+
+
+def test_team_lines_sum_their_players_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 2000, raising=False)
+    teams = frame(spark, TEAM_SEASON, [{"teamid": "T", "yearid": 2000}])
+    lines = team_lines(stints_of(spark, 60_000, 0), teams, frame(spark, FRANCHISE, []))
+    (tasks,) = re.findall(r"hashpartitioning\(playerid#\d+, (\d+)\)", plan_of(lines))
+    assert 60_000 / int(tasks) < 3000
+    assert tuples(lines, "players", "ab", "batting_avg") == [(60_000, 240_000, 0.25)]
