@@ -6,7 +6,8 @@ task. So the hot keys are found first, and only they take the route on which eve
 and shuffles by its own, finer key.
 
 All steps of the ordinary route hold their rows in the same task at once. Its tasks are therefore
-counted from the rows, not taken from the session's settings or the shuffle's compressed size.
+counted from the rows, not taken from the session's settings or the shuffle's compressed size. So
+are the tasks that sort the stints of hot players, which grow in number with the data too.
 """
 
 from collections.abc import Callable
@@ -14,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batledger.functions.columns import all_present
 from batledger.operators.keys import current_stints
 from batledger.operators.sizing import spread_by_key
-from batledger.schemas import PLAYER_KEY
+from batledger.schemas import PLAYER_KEY, STINT_KEY
 
 # Keys with more rows than about this many are hot.
 HOT_KEY_ROWS = 30_000
@@ -51,7 +53,17 @@ def split_by_heat(
 
 def per_player(records: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`summarize` of the current stints, for a summary that treats each player on their own."""
-    return split_by_heat(records, PLAYER_KEY, lambda part, _: summarize(current_stints(part)))
+
+    def summary(part: DataFrame, is_hot: bool) -> DataFrame:
+        return summarize(_spread_current_stints(part) if is_hot else current_stints(part))
+
+    return split_by_heat(records, PLAYER_KEY, summary)
+
+
+def _spread_current_stints(records: DataFrame) -> DataFrame:
+    """The current stints in tasks of bounded size; a hot stint is cut down before it shuffles."""
+    keyed = records.filter(all_present(STINT_KEY))
+    return split_by_heat(keyed, STINT_KEY, lambda part, _: current_stints(part))
 
 
 def _frequent_values(rows: DataFrame, value: Column) -> tuple[list[int], int]:

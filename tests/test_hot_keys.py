@@ -77,3 +77,29 @@ def test_team_lines_sum_their_players_in_bounded_tasks(spark, monkeypatch):
     (tasks,) = re.findall(r"hashpartitioning\(playerid#\d+, (\d+)\)", plan_of(lines))
     assert 60_000 / int(tasks) < 3000
     assert tuples(lines, "players", "ab", "batting_avg") == [(60_000, 240_000, 0.25)]
+
+
+@pytest.mark.parametrize("most_hot_keys", [1, 0])
+def test_more_stints_of_a_hot_id_take_more_tasks_not_larger_ones(spark, monkeypatch, most_hot_keys):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(hot_keys, "MOST_HOT_KEYS", most_hot_keys)
+    # The years vary because Spark would drop a literal from the key, unlike a stored column.
+    records = stints_of(spark, 1000, 60_000).withColumn("yearid", 2000 + F.col("stint") % 2)
+    stints = hot_keys.per_player(records, lambda stints: stints)
+    tasks = tuples(stints.groupBy(F.spark_partition_id()).count())
+    assert sum(rows for _, rows in tasks) == 61_000
+    assert max(rows for _, rows in tasks) < 3000
+
+
+def test_versions_of_a_hot_stint_are_cut_down_before_they_shuffle(spark):
+    versions = stints_of(spark, 0, 61_000).withColumns(
+        {
+            "record_id": F.col("stint").cast("long"),
+            "hr": F.when(F.col("stint") == 60_999, 1),
+            "stint": F.least("stint", F.lit(999)),
+        }
+    )
+    teams = frame(spark, TEAM_SEASON, [{"teamid": "T", "yearid": 2000}])
+    lines = team_lines(versions, teams, frame(spark, FRANCHISE, []))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(lines))
+    assert tuples(lines, "players", "ab", "hr") == [(1, 4000, 1)]
