Stop shuffling the same rows twice in long_time_teammates

Symptom: long_time_teammates shuffled eight times its input: 341 MB written and 367 MB read for 42 MB of batting records.
Evidence: The distinct team count took two shuffles (76 MB), each side of the pair join wrote its own copy of the roster lists (72 MB), and the memberships were shuffled for a distinct (22 MB) and then twice for one roster join (47 MB).
Fix: Join the rosters once and drop repeats while building each player's list. Both sides of the pair join share one shuffle, which carries only the rosters still to compare. Pairs are summed after a single shuffle. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 600 s, shuffle 2.98 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.74 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 298 MB; at 6 GB of input CPU 3977 -> 2658 s, shuffle 27.66 -> 17.19 GB, spill 0.92 -> 0.00 GB, read 6.67 -> 5.66 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 565 -> 540 s, shuffle 2.30 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.67 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 231 MB.

@@ -3,13 +3,14 @@
 Rank all groups by size. If two members have k groups in common, the lowest-ranked of those is not
 among the k - 1 highest of either (Chaudhuri, Ganti and Kaushik, ICDE 2006). So members need to
 meet only in their smaller groups, and those with fewer than k groups never meet at all. Each
-brings its list of groups along, so a pair is judged on the spot and only true matches leave the
-join. The few members whose lists are too long to carry are matched by counting instead.
+brings the list of its higher-ranked groups along, so a pair is judged on the spot and only true
+matches leave the join. The few members with too many rows for a list are matched by counting.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batledger.functions.columns import all_present
 from batledger.operators.tiling import tiled_join
 from batledger.sources.scratch import materialize, snapshot
 
@@ -17,57 +18,71 @@ LONGEST_LIST = 256
 
 
 def shared_groups(memberships: DataFrame, member: str, group: list[str], k: int) -> DataFrame:
-    """For each pair `first` < `second` with `k` or more groups in common, a row per such group."""
-    unique = materialize(memberships.select(F.col(member).alias("member"), *group).distinct())
+    """For each pair `first` < `second` with `k` or more groups in common, a row per such group.
+
+    A repeated membership counts once, and one with a null in it matches nothing.
+    """
+    complete = memberships.filter(all_present([member, *group]))
+    # Sizes and counts only steer the work, so repeats can stay until a member's rows are together.
+    rows = materialize(complete.select(F.col(member).alias("member"), *group))
     groups = materialize(
-        unique.groupBy(*group)
+        rows.groupBy(*group)
         .agg(F.count("*").alias("size"))
         .orderBy("size", *group)
         .withColumn("rank", F.monotonically_increasing_id())
     )
-    spots = unique.join(groups, group).select("member", "rank", "size")
-    counts = unique.groupBy("member").count()
+    counts = rows.groupBy("member").count()
     hubs = snapshot(counts.filter(F.col("count") > LONGEST_LIST), found=F.count("*"))
 
-    shared = _by_lists(spots.join(hubs.rows, "member", "left_anti"), k)
+    def ranked(part: DataFrame) -> DataFrame:
+        return part.join(groups, group).select("member", "rank", "size")
+
+    lists = materialize(_group_lists(ranked(rows.join(hubs.rows, "member", "left_anti")), k))
+    shared = _by_lists(lists, k)
     if hubs.measured["found"]:
-        shared = shared.unionByName(_by_counting(spots, hubs.rows, k))
+        of_hubs = materialize(ranked(rows.join(hubs.rows, "member", "left_semi").distinct()))
+        shared = shared.unionByName(_by_counting(of_hubs, lists, k))
     return shared.join(groups, "rank").select(
         F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), *group
     )
 
 
-def _by_lists(spots: DataFrame, k: int) -> DataFrame:
-    prefixes = (
-        spots.groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("groups"))
+def _group_lists(spots: DataFrame, k: int) -> DataFrame:
+    # The spots arrive by group, so partial lists would be as many as the rows, and larger.
+    return (
+        spots.repartition("member")
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_set(F.struct("rank", "size"))).alias("groups"))
         .filter(F.size("groups") >= k)
-        .select(
-            "member",
-            F.col("groups.rank").alias("ranks"),
-            F.inline(F.slice("groups", 1, F.size("groups") - k + 1)),
-        )
     )
-    left, right = (prefixes.toDF(side, f"{side}_ranks", "rank", "size") for side in "ab")
-    common = F.col("common")
+
+
+def _by_lists(lists: DataFrame, k: int) -> DataFrame:
+    prefix = F.slice("groups", 1, F.size("groups") - k + 1)
+    higher = F.slice("ranks", F.col("pos") + 2, F.size("ranks"))
+    prefixes = lists.select(
+        "member", F.col("groups.rank").alias("ranks"), F.posexplode(prefix).alias("pos", "group")
+    ).select("member", higher, "group.rank", "group.size")
+    left, right = (prefixes.toDF(side, f"{side}_higher", "rank", "size") for side in "ab")
+    common, here = F.col("common"), F.array("rank")
+    # A pair is sure to meet in all its groups but the k - 1 highest, which its last match adds.
+    found = F.when(F.size(common) == k - 1, F.concat(here, common)).otherwise(here)
     return (
-        tiled_join(left, right, ["rank"], "size")
+        tiled_join(left, right, ["rank"], "size", same_rows=True)
         .filter(F.col("a") < F.col("b"))
         # Filters cannot be pushed through a generator, so the lists are intersected only once.
-        .withColumn("common", F.explode(F.array(F.array_intersect("a_ranks", "b_ranks"))))
-        # A pair may meet several times; it counts where it meets first.
-        .filter((F.size(common) >= k) & (F.array_min(common) == F.col("rank")))
-        .select("a", "b", F.explode(common).alias("rank"))
+        .withColumn("common", F.explode(F.array(F.array_intersect("a_higher", "b_higher"))))
+        .filter(F.size(common) >= k - 1)
+        .select("a", "b", F.explode(found).alias("rank"))
     )
 
 
-def _by_counting(spots: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
-    marked = spots.join(hubs, "member", "left").select(
-        "member", "rank", "size", F.col("count").isNotNull().alias("is_hub")
-    )
-    of_hubs = spots.join(hubs, "member", "left_semi").withColumnRenamed("member", "a")
+def _by_counting(of_hubs: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    others = lists.select("member", F.inline("groups"), F.lit(False).alias("is_hub"))
+    marked = others.unionByName(of_hubs.withColumn("is_hub", F.lit(True)))
+    left, right = of_hubs.withColumnRenamed("member", "a"), marked.withColumnRenamed("member", "b")
     met = materialize(
-        tiled_join(of_hubs, marked.withColumnRenamed("member", "b"), ["rank"], "size")
+        tiled_join(left, right, ["rank"], "size")
         .filter(~F.col("is_hub") | (F.col("a") < F.col("b")))
         .select("a", "b", "rank")
     )

@@ -7,13 +7,21 @@ TILE_ROWS = 1000
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: list[str], size: str, tile_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: list[str],
+    size: str,
+    tile_rows: int | None = None,
+    same_rows: bool = False,
 ) -> DataFrame:
     """Inner join on `key`, where both sides carry the key's row count in the column `size`.
 
     Adaptive execution splits keys by the bytes going in, so it misses a key whose input is small
     and whose output is huge. Here a large key becomes a grid of tiles, each of which meets about
     `tile_rows` rows from either side. Small keys have one tile and are not copied.
+
+    Where both sides are the `same_rows` under other names, each tile shares a task with its mirror
+    image. The sides are then dealt out alike, so Spark writes one shuffle for the two.
     """
     tiles = F.ceil(F.col(size) / (tile_rows or TILE_ROWS))
 
@@ -21,9 +29,21 @@ def tiled_join(
         placed = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), tiles))
         return placed.withColumn(every, F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
 
+    left, right = spread(left, "_row", "_column"), spread(right, "_column", "_row")
+    if same_rows:
+        left, right = _folded(left, "_row", "_left"), _folded(right, "_column", "_right")
     # A broadcast would leave the tiles where they are, so the join is made to shuffle.
-    return (
-        spread(left, "_row", "_column")
-        .join(spread(right, "_column", "_row").hint("merge"), [*key, "_row", "_column"])
-        .drop("_row", "_column")
+    met = left.join(right.hint("merge"), [*key, "_row", "_column"])
+    if same_rows:
+        met = met.filter("_left != _right OR _row = _column").drop("_left", "_right")
+    return met.drop("_row", "_column")
+
+
+def _folded(rows: DataFrame, own: str, name: str) -> DataFrame:
+    """Fold the grid along its diagonal, and keep each row's `own` coordinate under `name`."""
+    return rows.select(
+        *rows.drop("_row", "_column").columns,
+        F.col(own).alias(name),
+        F.least("_row", "_column").alias("_row"),
+        F.greatest("_row", "_column").alias("_column"),
     )

@@ -23,13 +23,15 @@ def _roster_spots(batting: DataFrame) -> DataFrame:
 def lasting_pairs(stints: DataFrame, min_seasons: int = 5) -> DataFrame:
     """Pairs of players who shared a roster in at least `min_seasons` different years."""
     shared = shared_groups(_roster_spots(stints), "playerid", ROSTER, min_seasons)
+    # The rows arrive by roster, so partial sets would be as many as the rows, and larger.
     return (
-        shared.groupBy(F.col("first").alias("player_a"), F.col("second").alias("player_b"))
+        shared.repartition("first", "second")
+        .groupBy(F.col("first").alias("player_a"), F.col("second").alias("player_b"))
         .agg(
             F.size(F.collect_set("yearid")).alias("seasons"),
             F.min("yearid").alias("first_year"),
             F.max("yearid").alias("last_year"),
-            F.countDistinct("teamid").cast("int").alias("teams"),
+            F.size(F.collect_set("teamid")).alias("teams"),
         )
         .filter(F.col("seasons") >= min_seasons)
     )

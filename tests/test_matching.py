@@ -16,8 +16,9 @@ from batledger.operators.neighbours import nearest_neighbours
 from batledger.operators.overlaps import shared_groups
 from batledger.operators.patches import valid_patches
 from batledger.operators.spelling import similar_spellings
+from batledger.plans.networks.teammates import lasting_pairs
 from batledger.schemas import DOUBLE, INT, TEXT, layout
-from tests.support import assert_matches_sql, frame, tuples
+from tests.support import assert_matches_sql, frame, plan_of, session_settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -78,6 +79,47 @@ def test_shared_groups_with_crowded_groups_and_a_member_of_all(spark, k):
     assert tuples(shared_groups(memberships, "who", ["club"], k)) == sorted(wanted)
 
 
+def stints(spark, rows):
+    schema = layout((TEXT, "playerid"), (INT, "yearid"), (TEXT, "teamid"))
+    return frame(spark, schema, [dict(zip(schema.names, row)) for row in rows])
+
+
+@pytest.mark.parametrize("longest_list", [3, 14, 100])
+def test_teammates_count_repeats_once_and_leave_out_nulls(spark, monkeypatch, longest_list):
+    monkeypatch.setattr(overlaps, "LONGEST_LIST", longest_list)
+    rows = [(player, year, "X") for player in ("a", "b", "", None) for year in range(2000, 2006)]
+    rows += [("a", year, "X") for year in range(2000, 2006)] * 2
+    rows += [(player, 2000, "Y") for player in "abc"]
+    # Five shared rosters in four years are too few, however often they are listed.
+    rows += [("c", year, "X") for year in range(2000, 2004)] * 2
+    rows += [(player, *roster) for player in "abc" for roster in ((1999, None), (None, "X"))]
+    assert tuples(lasting_pairs(stints(spark, rows))) == [
+        ("", "a", 6, 2000, 2005, 1),
+        ("", "b", 6, 2000, 2005, 1),
+        ("a", "b", 6, 2000, 2005, 2),
+    ]
+    assert lasting_pairs(stints(spark, [])).isEmpty()
+
+
+def test_teammates_shuffle_their_lists_once_and_sum_pairs_in_one_shuffle(spark):
+    rows = [(player, year, "X") for player in "abcdefghi" for year in range(2000, 2008)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        pairs = lasting_pairs(stints(spark, rows))
+        shuffles = [line for line in plan_of(pairs).splitlines() if "- Exchange" in line]
+        assert tuples(pairs, "seasons") == [(8,)] * 36
+    assert sum("_row" in line for line in shuffles) == 1
+    assert sum("first" in line for line in shuffles) == 1
+
+
+@pytest.mark.parametrize("size", [1, 4, 5, 30])
+def test_tiled_join_of_the_same_rows_meets_every_pair_once(spark, size):
+    rows = spark.range(size).select("id", F.lit("key"), F.lit(size))
+    left, right = (rows.toDF(side, "key", "size") for side in "ab")
+    met = tiling.tiled_join(left, right, ["key"], "size", same_rows=True)
+    assert tuples(met) == [("key", a, b) for a in range(size) for b in range(size)]
+
+
 def test_conflicts_of_a_hot_cell_are_the_same_when_tiled(awkward_data, awkward_dir):
     conflicts = new_conflicts(valid_patches(awkward_data.patches).distinct(), is_new=F.lit(True))
     assert_matches_sql(conflicts, "stream_patch_conflicts", awkward_dir)
