Cut the passes of each column write in rate_column_writes

Symptom: rate_column_writes read 54.0 million rows to apply five writes to 1.1 million seasons.
Evidence: Each write passed over its rows eleven times. It looked up the patch's years twice, counted the patch apart from checking its keys, and read table and patch at full width only to sample bounds for the range shuffle.
Fix: Gather years and row counts in passes that run anyway, and cut the merge's tasks from the counts per year instead of from a sample. A crowded year is spread by key hash, and tasks still grow in number with the rows.
Effect: at 1 GB of input CPU 1269 -> 1186 s, shuffle 5.81 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.06 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5322 -> 5100 s, shuffle 34.45 -> 34.81 GB, spill 0.00 -> 0.00 GB, read 26.71 -> 17.86 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1313 -> 1426 s, shuffle 5.79 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.06 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -40,10 +40,12 @@ def write_rate_column(
     if column not in RATE_COLUMNS:
         raise ValueError(f"Expected one of {', '.join(RATE_COLUMNS)}, not {column!r}.")
     table = warehouse.seasons
+    values = patch.select(*SEASON_KEY, F.col(column).cast("double"))
     # The patch may come from the table itself, so it is fixed before that changes.
-    with snapshot(patch.select(*SEASON_KEY, F.col(column).cast("double"))) as cells:
+    with snapshot(values, years=F.collect_set(table.partition())) as cells:
         table.fold()
-        effect = _effect(table.scan_partitions(cells.rows), cells.rows, column)
+        stored = table.scan_partitions(cells.rows, cells.measured["years"])
+        effect = _effect(stored, cells.rows, column)
         with warehouse.journal(_LOG).logging_ahead(write_id, effect) as logged:
             table.upsert_columns(cells.rows)
     return logged

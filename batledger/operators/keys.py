@@ -1,5 +1,6 @@
 """Choosing and checking rows by key."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,8 +72,12 @@ def require_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.filter(check.isNull())
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise if any key occurs twice."""
-    repeated = rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key).first()
-    if repeated:
+def require_unique(rows: DataFrame, key: Sequence[str], per: Column | None = None) -> Counter:
+    """Raise if any key occurs twice. The same pass counts the rows `per` coarse part of the key."""
+    keys = rows.groupBy(*key).count()
+    parts = keys.groupBy(F.lit(per).alias("part"))
+    found = parts.agg(F.count("*").alias("rows"), F.max("count").alias("copies")).collect()
+    if any(row.copies > 1 for row in found):
+        repeated = keys.filter(F.col("count") > 1).select(*key).first()
         raise ValueError(f"A key occurs more than once: {repeated.asDict()}")
+    return Counter({row.part: row.rows for row in found})

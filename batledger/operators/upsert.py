@@ -9,19 +9,43 @@ one shuffle also brings both sides together, and takes the place of the joins.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batledger.functions.columns import all_present
+from batledger.functions.columns import all_present, or_zero
 
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Asks for a result in `count` tasks, sorted by the key's columns in the given `order`."""
+    """Asks for a result in `count` tasks, each sorted by the key's columns in the given `order`.
+
+    Given the `sizes`, in rows, of the values of the first column, a task takes a range of those.
+    """
 
     order: list[str]
     count: int
+    sizes: Mapping[object, int] | None = None
+
+    def task(self) -> Column:
+        """The number of a row's task, found without the sampling pass of `repartitionByRange`.
+
+        The values are laid end to end and cut into equal shares. A row's place within its value
+        comes from its key's hash, so a large value is spread over as many tasks as it fills.
+        """
+        scattered = F.xxhash64(*self.order)
+        values = sorted(value for value in self.sizes or () if value is not None)
+        if not values:
+            return F.pmod(scattered, self.count).cast("int")
+
+        def own(numbers: list[int]) -> Column:
+            return F.map_from_arrays(F.lit(values), F.lit(numbers))[F.col(self.order[0])]
+
+        sizes = [self.sizes[value] for value in values]
+        *starts, total = accumulate(sizes, initial=0)
+        place = or_zero(own(starts) + F.pmod(scattered, own(sizes)))
+        return F.floor(place * self.count / total).cast("int")
 
 
 def upsert_rows(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -88,12 +112,13 @@ def _sorted_together(stored: DataFrame, patch: DataFrame, ranges: KeyRanges) ->
         return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(side))
 
     both = packed(stored, "_old").unionByName(packed(patch, "_new"), allowMissingColumns=True)
+    same_key = Window.partitionBy(*key, "_task")
     # As in a join, a key with a null in it matches nothing.
-    same_key = Window.partitionBy(*key)
     matched = all_present(key) & (F.count("*").over(same_key) > 1)
     change = F.when(matched, F.first("_new", ignorenulls=True).over(same_key))
     return (
-        both.repartitionByRange(ranges.count, *key)
+        both.withColumn("_task", ranges.task())
+        .repartitionById(ranges.count, "_task")
         .select(*key, "_old", F.coalesce("_new", change).alias("_new"), matched.alias("_matched"))
         .filter(F.col("_old").isNotNull() | ~F.col("_matched"))
         .select(*key, "_old.*", "_new.*")

@@ -16,7 +16,8 @@ writer from a busy one; a scan is refused until the overwrite is finished.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -133,16 +134,27 @@ class KeyedTable:
         has_files = any(self.location.names())
         return not (has_files or self._open_amendments().entries() or self._unfinished())
 
-    def scan_partitions(self, changes: DataFrame) -> DataFrame:
-        """The rows of the partitions in which `changes` has rows; no others are read."""
+    def scan_partitions(self, changes: DataFrame, known: Collection | None = None) -> DataFrame:
+        """The rows of the partitions in which `changes` has rows; no others are read.
+
+        If those partitions are already `known`, `changes` is not read either.
+        """
         rows, column = self.scan(), self.spec.partition_by
         if self.is_empty():
             return rows.limit(0)
-        return rows.filter(F.col(column).isin(self.partitions_of(changes))) if column else rows
+        if not column:
+            return rows
+        touched = self.partitions_of(changes) if known is None else known
+        return rows.filter(F.col(column).isin([value for value in touched if value is not None]))
 
-    def partitions_of(self, changes: DataFrame) -> list:
-        """The partition values in `changes`: as many as the catalog lists folders, at most."""
-        return changes.agg(F.collect_set(self.spec.partition_by)).first()[0]
+    def partitions_of(self, rows: DataFrame) -> Counter:
+        """How many of the rows fall into each partition: one entry per folder that they touch."""
+        return Counter(dict(rows.groupBy(self.partition().alias("part")).count().collect()))
+
+    def partition(self) -> Column:
+        """A row's partition value. It is null for all rows of a table without partitions."""
+        column = self.spec.partition_by
+        return F.col(column).cast(self.spec.schema[column].dataType) if column else F.lit(None)
 
     def fill(self, rows: DataFrame) -> None:
         """Copy already keyed rows into the empty table."""
@@ -169,10 +181,10 @@ class KeyedTable:
         A null clears its cell and an unknown key adds a row. Null or repeated keys fail the write.
         """
         key = self.spec.key
-        require_unique(patch, key)
+        sizes = require_unique(patch, key, per=self.partition())
         checked = require_keys(patch, key)
         self.merge_in_ranges(
-            patch, lambda stored, ranges: upsert.upsert_columns(stored, checked, key, ranges)
+            patch, lambda stored, ranges: upsert.upsert_columns(stored, checked, key, ranges), sizes
         )
 
     def update(self, columns: Mapping[str, Column]) -> None:
@@ -193,18 +205,23 @@ class KeyedTable:
             self._publish(self.clustered(transform(self.scan_partitions(changes))))
 
     def merge_in_ranges(
-        self, changes: DataFrame, transform: Callable[[DataFrame, upsert.KeyRanges], DataFrame]
+        self,
+        changes: DataFrame,
+        transform: Callable[[DataFrame, upsert.KeyRanges], DataFrame],
+        known: Counter | None = None,
     ) -> None:
         """Like `merge`, for a `transform` that delivers its rows in the key ranges it is given.
 
         The ranges follow the partitions, so they are written as they are, without a second shuffle.
+        Where `partitions_of(changes)` is already `known`, passing it saves a pass over them.
         """
         self.fold()
-        stored = self.scan_partitions(changes)
+        changed = self.partitions_of(changes) if known is None else known
+        stored = self.scan_partitions(changes, changed)
         order = sorted(self.spec.key, key=lambda name: name != self.spec.partition_by)
-        rows = stored.count() + changes.count()
-        tasks = task_count(self.spark, rows, MERGED_PER_TASK, _WORTH_A_TASK)
-        self._publish(transform(stored, upsert.KeyRanges(order, tasks)))
+        sizes = self.partitions_of(stored) + changed
+        tasks = task_count(self.spark, sizes.total(), MERGED_PER_TASK, _WORTH_A_TASK)
+        self._publish(transform(stored, upsert.KeyRanges(order, tasks, sizes)))
 
     def amend(self, rows: DataFrame) -> None:
         """Add or replace whole rows of unique keys, without reading or writing any others."""

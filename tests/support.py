@@ -1,7 +1,7 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -73,6 +73,30 @@ def stopping(owner: type, method: str, call: int = 1, after: bool = False) -> It
         yield
 
 
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the work reads from Parquet files, by the metrics of the plans that it runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def next_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    first, rows = next_execution(), 0
+    work()
+    for execution in range(first, next_execution()):
+        values, nodes = store.executionMetrics(execution), store.planGraph(execution).allNodes()
+        counts = {pair._1(): pair._2() for pair in items(values.toList())}
+        for scan in (node for node in items(nodes) if node.name().startswith("Scan parquet")):
+            for metric in items(scan.metrics()):
+                if metric.name() == "number of output rows":
+                    rows += int(counts.get(metric.accumulatorId(), "0").replace(",", ""))
+    return rows
+
+
 def local_path(location: Location) -> Path:
     """The folder behind a location on the local disk."""
     return Path(location.path.removeprefix("file:"))

@@ -16,7 +16,16 @@ from batledger.sources.warehouse import Warehouse
 from batledger.sql_definitions import sql_definition
 from batledger.streaming import totals
 from batledger.streaming.runtime import await_all, replay
-from tests.support import assert_matches_sql, day, frame, local_path, run_sql, stopping, tuples
+from tests.support import (
+    assert_matches_sql,
+    day,
+    frame,
+    local_path,
+    rows_scanned,
+    run_sql,
+    stopping,
+    tuples,
+)
 
 REJECT = layout((LONG, "line_id"), (TEXT, "file_name raw_line reason"))
 
@@ -223,6 +232,31 @@ def test_column_writes_resume_with_the_same_log_and_touch_no_other_column(
         column_writes.write_rate_column(warehouse, seasons, "hits")
 
 
+def hundred_seasons(spark, schema, **figures):
+    keys = ({"playerid": f"p{number}", "yearid": 2000 + number % 2} for number in range(100))
+    return frame(spark, schema, [key | figures for key in keys])
+
+
+def test_a_column_write_passes_over_its_rows_five_times_at_most(spark):
+    seasons = hundred_seasons(spark, BATTING)
+    warehouse, patch = Warehouse.temporary(spark, seasons), seasons.withColumn("slg", F.lit(0.5))
+    read = rows_scanned(spark, lambda: column_writes.write_rate_column(warehouse, patch, "slg"))
+    assert 0 < read <= 5 * 100
+    assert tuples(warehouse.seasons.scan(), "slg") == [(0.5,)] * 100
+
+
+def test_column_writes_keep_stored_rows_with_null_or_repeated_keys(spark):
+    keys = [(None, 2000), ("a", None), ("a", 2000), ("a", 2000), ("b", 2001)]
+    seasons = frame(spark, BATTING, [{"playerid": who, "yearid": year} for who, year in keys])
+    warehouse = Warehouse.temporary(spark, seasons)
+    patch = spark.sql("SELECT 'a' AS playerid, 2000L AS yearid, 0.5 AS slg")
+    assert column_writes.write_rate_column(warehouse, patch.limit(0), "slg").isEmpty()
+    effect = column_writes.write_rate_column(warehouse, patch, "slg")
+    assert tuples(effect, "yearid", "cells", "filled") == [(2000, 1, 1)]
+    wanted = [(*key, 0.5 if key == ("a", 2000) else None) for key in keys]
+    assert tuples(warehouse.seasons.scan(), "playerid", "yearid", "slg") == wanted
+
+
 def test_history_table_holds_all_batting_columns(awkward_data, tmp_path):
     written = history.write_history(awkward_data.records, str(tmp_path))
     columns = ["record_id", *BATTING.names]

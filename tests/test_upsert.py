@@ -2,6 +2,7 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from batledger.operators.keys import latest
 from batledger.operators.upsert import (
@@ -70,6 +71,17 @@ def test_merge_in_ranges_equals_the_join_on_null_and_repeated_keys(spark):
     assert tuples(merged) == tuples(upsert_columns(stored, patch, ["key"]))
 
 
+def test_ranges_spread_a_crowded_year_evenly_and_keep_the_others_together(spark):
+    stored = spark.range(8000).selectExpr("id", "if(id < 4000, 2010, 1900 + id % 40) year", "0 x")
+    ranges = KeyRanges(["year", "id"], 8, dict(tuples(stored.groupBy("year").count())))
+    merged = upsert_columns(stored, stored.withColumn("x", F.lit(1)), ["id", "year"], ranges)
+    placed = merged.filter("x = 1").withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in tuples(placed.groupBy("task").count())]
+    assert sum(sizes) == 8000 and max(sizes) < 1100
+    assert placed.select("year", "task").distinct().count() < 41 + 8
+    assert "rangepartitioning" not in plan_of(merged)
+
+
 def test_classification_treats_null_as_a_value(spark):
     stored = table_frame(spark, {"same": (None, 1), "one": (1, None), "both": (1, 1)})
     rows = {"same": (None, 1), "one": (1, 0), "both": (None, 2), "new": (None, None)}
