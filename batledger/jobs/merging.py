@@ -57,9 +57,11 @@ def _merge_and_log(
     """Read only the partitions that the rows name, and write only those in which a row differs."""
     key, log = table.spec.key, warehouse.journal(f"{table.spec.name}_merges")
     table.recover()
+    with snapshot(rows, partitions=F.collect_set(table.partition())) as new:
+        before = table.scan_partitions(new.rows, new.measured["partitions"])
+        judged = snapshot(upsert.classify_rows(before, new.rows, key))
     with (
-        snapshot(rows) as new,
-        snapshot(upsert.classify_rows(table.scan_partitions(new.rows), new.rows, key)) as judged,
+        judged,
         log.logging_ahead(load_id, judged.rows.select(*key, *_OUTCOME)) as outcomes,
     ):
         changes = judged.rows.filter(F.col("outcome") != "unchanged").select(*rows.columns)

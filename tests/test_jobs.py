@@ -257,6 +257,31 @@ def test_column_writes_keep_stored_rows_with_null_or_repeated_keys(spark):
     assert tuples(warehouse.seasons.scan(), "playerid", "yearid", "slg") == wanted
 
 
+def test_a_reload_passes_over_its_rows_seven_times_at_most(spark):
+    warehouse = Warehouse.temporary(spark, hundred_seasons(spark, BATTING, hits=1))
+    records = hundred_seasons(spark, STINT_RECORD, hits=2)
+    read = rows_scanned(spark, lambda: merging.merge_records(warehouse, records, keep_rates=True))
+    assert 0 < read <= 7 * 100
+    assert tuples(warehouse.seasons.scan(), "hits") == [(2,)] * 100
+
+
+def test_reload_of_no_keyless_or_repeated_records_keeps_the_rates(spark):
+    season = {"playerid": "a", "yearid": 2000, "hits": 1}
+    rated = frame(spark, BATTING, [season]).withColumn("slg", F.lit(0.5))
+    warehouse = Warehouse.temporary(spark, rated)
+
+    def reload(*records):
+        delivery = frame(spark, STINT_RECORD, records)
+        return tuples(merging.merge_records(warehouse, delivery, keep_rates=True), "outcome")
+
+    assert reload() == reload(season | {"playerid": None}, season | {"yearid": None}) == []
+    assert reload(season, season) == [("unchanged",)]
+    changes = [season | {"hits": 2}, season | {"yearid": 2001}] * 2
+    assert reload(*changes) == [("inserted",), ("updated",)]
+    stored = tuples(warehouse.seasons.scan(), "yearid", "hits", "slg")
+    assert stored == [(2000, 2, 0.5), (2001, 1, None)]
+
+
 def test_history_table_holds_all_batting_columns(awkward_data, tmp_path):
     written = history.write_history(awkward_data.records, str(tmp_path))
     columns = ["record_id", *BATTING.names]
